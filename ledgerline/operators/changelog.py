@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.sources.tables import dedupe_positions
+from ledgerline.sources.tables import drop_copies
 
 
 def compact_by_key(log: DataFrame, keys=("topic", "key"), order=("offset", "partition")) -> DataFrame:
@@ -30,4 +30,4 @@ def deduplicate_deliveries(log: DataFrame) -> DataFrame:
     Records at different positions are never merged, even when key and value are
     identical: a producer resend is a separate event.
     """
-    return dedupe_positions(log)
+    return drop_copies(log)

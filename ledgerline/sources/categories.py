@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.codec import utf8_text
 from ledgerline.functions.timefn import epoch_ms
-from ledgerline.sources.tables import dedupe_positions
+from ledgerline.sources.tables import drop_copies
 
 # Order of category records: broker time, then offset (partition only breaks exact ties).
 CATEGORY_ORDER = ["log_time", "offset", "partition"]
@@ -23,7 +23,7 @@ def category_records(log: DataFrame) -> DataFrame:
     Columns: code, label (null = deletion), log_time, partition, offset.
     Codes and labels are kept byte for byte (no trimming or case folding).
     """
-    rows = dedupe_positions(log.where(F.col("key").isNotNull()))
+    rows = drop_copies(log.where(F.col("key").isNotNull()))
     return rows.select(
         utf8_text(F.col("key")).alias("code"),
         utf8_text(F.col("value")).alias("label"),
@@ -36,7 +36,7 @@ def replay_category_log(log: DataFrame) -> DataFrame:
 
     Columns: partition, offset, code, label, log_time.
     """
-    return dedupe_positions(log).select(
+    return drop_copies(log).select(
         "partition", "offset",
         utf8_text(F.col("key")).alias("code"),
         utf8_text(F.col("value")).alias("label"),
@@ -125,7 +125,7 @@ def read_change_feed(changes: DataFrame) -> DataFrame:
     none. Inserts, updates and replaces carry the looked-up label; deletes a null one.
     Columns: offset, cluster_time, operationType, code, label.
     """
-    events = dedupe_positions(changes, keys=("offset",)).where(F.col("documentKey").isNotNull())
+    events = drop_copies(changes).where(F.col("documentKey").isNotNull())
     label = F.when(F.col("operationType") == "delete", F.lit(None).cast("string")).otherwise(
         F.col("fullDocument.label")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.codec import be8_to_long, utf8_text
 from ledgerline.functions.timefn import WINDOW_MS
-from ledgerline.sources.tables import dedupe_positions
+from ledgerline.sources.tables import drop_copies
 
 TOTALS_TOPIC = "customer-total-topic"
 ROLLING_TOTALS_TOPIC = "customer-rolling-total-topic"
@@ -19,7 +19,7 @@ def replay_as_text(log: DataFrame) -> DataFrame:
     No JSON parsing, trimming or normalisation. Columns: partition, offset, key_text,
     value_text, log_time.
     """
-    return dedupe_positions(log).select(
+    return drop_copies(log).select(
         "partition", "offset",
         utf8_text(F.col("key")).alias("key_text"),
         utf8_text(F.col("value")).alias("value_text"),
@@ -34,7 +34,7 @@ def replay_totals(total_log: DataFrame, topic: str = TOTALS_TOPIC) -> DataFrame:
     not 8 bytes long (``tombstone`` false). Columns: partition, offset, customer,
     total, tombstone, log_time.
     """
-    rows = dedupe_positions(total_log.where(F.col("topic") == topic), keys=("partition", "offset"))
+    rows = drop_copies(total_log.where(F.col("topic") == topic))
     return rows.select(
         "partition", "offset",
         utf8_text(F.col("key")).alias("customer"),
@@ -51,7 +51,7 @@ def replay_windowed_totals(total_log: DataFrame, topic: str = ROLLING_TOTALS_TOP
     The key is the UTF-8 customer followed by the 8-byte window start. Columns:
     partition, offset, customer, window_start, window_end, total, tombstone.
     """
-    rows = dedupe_positions(total_log.where(F.col("topic") == topic), keys=("partition", "offset"))
+    rows = drop_copies(total_log.where(F.col("topic") == topic))
     n = F.octet_length(F.col("key"))
     customer = F.when(n >= 8, utf8_text(F.substring(F.col("key"), F.lit(1), n - 8)))
     start = F.when(n >= 8, be8_to_long(F.substring(F.col("key"), n - 7, F.lit(8))))

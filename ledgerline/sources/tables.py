@@ -21,10 +21,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def dedupe_positions(df: DataFrame, keys=("partition", "offset")) -> DataFrame:
-    """One row per log position. Rows at one position are copies (a consumer re-read),
-    so which copy survives does not matter. Planned as a partial aggregate on the map
-    side (repeats that land in one task collapse before the shuffle) and a final
-    aggregate after a shuffle on the position, which spreads evenly whatever the key
-    skew of the payloads."""
-    return df.dropDuplicates(list(keys))
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row per log position, where all rows at a position are exact copies
+    (a consumer re-read), so removing equal rows is removing repeated positions.
+
+    Planned as a hash aggregate on all columns: repeats that land in one task
+    collapse before the shuffle, and the shuffle spreads rows by their whole content,
+    evenly whatever the key skew of the payloads. Callers project first, so only the
+    columns they use are compared and shuffled. The aggregate also keeps a later
+    filter from being pushed below it into an expensive projection.
+    """
+    return df.distinct()

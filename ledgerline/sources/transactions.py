@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import codec
 from ledgerline.functions.timefn import event_time
-from ledgerline.sources.tables import dedupe_positions
 
 POSITION = ["partition", "offset"]
 FIELDS = ["customer", "amount", "category", "occurred"]
@@ -32,16 +31,44 @@ def with_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
+def classify(log: DataFrame, value_col: str = "value", keys=POSITION, keep=()) -> DataFrame:
+    """Every record with ``_ok``, the four decoded fields, the raw payload and a reason.
+
+    The payload is parsed once per record. Callers remove repeats by ``keys`` before
+    filtering on ``_ok`` (see :func:`first_per_key`): a filter placed directly on
+    this projection would be pushed below it by the optimizer and repeat the parse
+    for every reference.
+    """
+    parsed = with_payload(log, value_col)
+    fields = codec.payload_fields(F.col("_parsed"))
+    return parsed.select(
+        *keys, *keep, "_ok",
+        *[fields[f].alias(f) for f in FIELDS],
+        F.col(value_col).alias("payload"),
+        codec.payload_reason(F.col(value_col), F.col("_parsed")).alias("reason"),
+    )
+
+
+def first_per_key(df: DataFrame) -> DataFrame:
+    """One row per group of copies, with ``_ok`` carried as an aggregate result.
+
+    Grouping on every other column removes the copies (a hash aggregate with a
+    map-side step). ``_ok`` is the same for all copies; taking it as ``max`` makes a
+    later filter on it an aggregate-output filter, which the optimizer cannot push
+    below the aggregate into the parsing projection (where it would repeat the parse).
+    """
+    keys = [c for c in df.columns if c != "_ok"]
+    return df.groupBy(*keys).agg(F.max("_ok").alias("_ok"))
+
+
 def decode_all(log: DataFrame, keep=("log_time", "key")) -> DataFrame:
     """Decoded transactions of every log record whose value decodes, repeats included.
 
     Columns: partition, offset, customer, amount, category, occurred, plus ``keep``.
+    For streams, where state removes the repeats later.
     """
-    parsed = with_payload(log)
-    fields = codec.payload_fields(F.col("_parsed"))
-    return parsed.where(F.col("_ok")).select(
-        *POSITION, *[fields[f].alias(f) for f in FIELDS], *keep
-    )
+    rows = classify(log, keep=keep)
+    return rows.where(F.col("_ok")).select(*POSITION, *FIELDS, *keep)
 
 
 def decode_transactions(log: DataFrame, keep=()) -> DataFrame:
@@ -49,20 +76,16 @@ def decode_transactions(log: DataFrame, keep=()) -> DataFrame:
 
     Columns: partition, offset, customer, amount, category, occurred, plus ``keep``.
     """
-    return dedupe_positions(decode_all(log, keep=keep))
+    rows = classify(log, keep=keep).select(*POSITION, *keep, "_ok", *FIELDS)
+    return first_per_key(rows).where(F.col("_ok")).select(*POSITION, *FIELDS, *keep)
 
 
 def quarantine_malformed(log: DataFrame) -> DataFrame:
     """One row per distinct log position whose value does not decode, with the raw
     bytes and a reason. Together with :func:`decode_transactions` it partitions the
     distinct positions of the log."""
-    parsed = with_payload(log)
-    bad = parsed.where(~F.col("_ok")).select(
-        *POSITION,
-        F.col("value").alias("payload"),
-        codec.payload_reason(F.col("value"), F.col("_parsed")).alias("reason"),
-    )
-    return dedupe_positions(bad)
+    rows = classify(log).select(*POSITION, "_ok", "payload", "reason")
+    return first_per_key(rows).where(~F.col("_ok")).select(*POSITION, "payload", "reason")
 
 
 def with_event_time(tx: DataFrame, occurred: str = "occurred") -> DataFrame:
@@ -82,16 +105,17 @@ def read_transactions(log: DataFrame) -> DataFrame:
     )
 
 
-def decode_payload_table(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_payload_table(rows: DataFrame, splits: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed transactions and rejects of a relational table of JSON payloads.
 
-    The row id is kept and serves as the arrival order. Returns ``(good, rejects)``,
-    rejects holding ``id, payload, reason``.
+    The table is split into id ranges (as a database read by id ranges would be),
+    one row is kept per id, and the id is kept as the arrival order. Returns
+    ``(good, rejects)``, rejects holding ``id, payload, reason``.
     """
-    parsed = with_payload(rows, value_col="payload")
-    fields = codec.payload_fields(F.col("_parsed"))
-    good = parsed.where(F.col("_ok")).select("id", *[fields[f].alias(f) for f in FIELDS])
-    rejects = parsed.where(~F.col("_ok")).select(
-        "id", "payload", codec.payload_reason(F.col("payload"), F.col("_parsed")).alias("reason")
-    )
+    ranged = rows.repartitionByRange(splits, "id") if splits else rows.repartitionByRange("id")
+    # ids are unique, so removing equal rows keeps every row and only marks the
+    # step after which the good/reject filters run on the parsed columns.
+    classified = first_per_key(classify(ranged, value_col="payload", keys=["id"]))
+    good = classified.where(F.col("_ok")).select("id", *FIELDS)
+    rejects = classified.where(~F.col("_ok")).select("id", "payload", "reason")
     return good, rejects

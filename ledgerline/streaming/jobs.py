@@ -50,15 +50,22 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def decoded(log_stream: DataFrame) -> DataFrame:
-    """Decoded transactions of a log stream (repeats still present), with log_time."""
-    return transactions.decode_all(log_stream, keep=("log_time",))
+def classified(log_stream: DataFrame) -> DataFrame:
+    """Every record of a log stream with ``_ok`` and its decoded fields (repeats still present)."""
+    return transactions.classify(log_stream, keep=("log_time",)).select(
+        *POSITION, "log_time", "_ok", *transactions.FIELDS
+    )
+
+
+def decoded_once(log_stream: DataFrame) -> DataFrame:
+    """Decoded transactions of a log stream, each position passed on once (state per position)."""
+    return classified(log_stream).dropDuplicates(POSITION).where(F.col("_ok")).drop("_ok")
 
 
 def customer_totals_log(log_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Balance after every record, written as the customer totals log
     (key = UTF-8 customer, value = 8-byte total) with the source position."""
-    updates = stream_totals.stream_running_totals(decoded(log_stream))
+    updates = stream_totals.stream_running_totals(classified(log_stream))
     records = updates.withColumn("key", F.encode("customer", "UTF-8")).withColumn("value", long_to_be8(F.col("total")))
     return _start(records, out, checkpoint, "customer_totals_log", available_now)
 
@@ -67,7 +74,7 @@ def windowed_totals_log(log_stream: DataFrame, out: str, checkpoint: str, latene
                         available_now: bool = True) -> StreamingQuery:
     """Window total after every record, written as the rolling totals log
     (key = customer + 8-byte window start, value = 8-byte total)."""
-    updates = stream_totals.stream_running_window_totals(decoded(log_stream), lateness=lateness)
+    updates = stream_totals.stream_running_window_totals(classified(log_stream), lateness=lateness)
     records = updates.withColumn("key", windowed_key(F.col("customer"), F.col("window_start"))).withColumn(
         "value", long_to_be8(F.col("total"))
     )
@@ -93,16 +100,11 @@ def ingest(log_stream: DataFrame, table: str, quarantine: str, checkpoints: str,
            available_now: bool = True) -> list[StreamingQuery]:
     """Typed transaction table and quarantine from a log stream, one query and
     checkpoint per output; a position repeated later is written once."""
-    parsed = transactions.with_payload(log_stream)
-    fields = transactions.codec.payload_fields(F.col("_parsed"))
-    good = parsed.where(F.col("_ok")).select(
-        *POSITION, *[fields[f].alias(f) for f in transactions.FIELDS], "log_time"
-    ).dropDuplicates(POSITION)
-    good = transactions.with_event_time(good).select(*TX_COLUMNS, "event_time", "log_time")
-    bad = parsed.where(~F.col("_ok")).select(
-        *POSITION, F.col("value").alias("payload"),
-        transactions.codec.payload_reason(F.col("value"), F.col("_parsed")).alias("reason"),
-    ).dropDuplicates(POSITION)
+    rows = transactions.classify(log_stream, keep=("log_time",))
+    good = rows.select(*POSITION, "_ok", *transactions.FIELDS, "log_time").dropDuplicates(POSITION)
+    good = transactions.with_event_time(good.where(F.col("_ok"))).select(*TX_COLUMNS, "event_time", "log_time")
+    bad = rows.select(*POSITION, "_ok", "payload", "reason").dropDuplicates(POSITION)
+    bad = bad.where(~F.col("_ok")).drop("_ok")
     return [
         _start(good, table, f"{checkpoints}/transactions", "ingest_transactions", available_now),
         _start(bad, quarantine, f"{checkpoints}/quarantine", "ingest_quarantine", available_now),
@@ -114,7 +116,7 @@ def enrich(log_stream: DataFrame, lookup: Callable[[], DataFrame], out: str, che
     """Enriched transactions log: each micro-batch re-reads the category table
     through ``lookup()`` so label changes apply from the next batch on; one folder per
     batch id, overwritten if the batch is replayed."""
-    tx = decoded(log_stream).dropDuplicates(POSITION)
+    tx = decoded_once(log_stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         labels = bounded_broadcast(lookup())

@@ -66,6 +66,7 @@ def _after(pdf: pd.DataFrame, us: int, partition: int, offset: int) -> pd.Series
 def _advance(state: GroupState, pdfs: Iterator[pd.DataFrame], out_cols: list[str],
              window_end: int | None = None) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(pdfs), ignore_index=True)
+    pdf = pdf[pdf["_ok"].astype(bool)]
     if state.exists:
         total, us, part, off = state.get
         pdf = pdf[_after(pdf, us, part, off)]
@@ -110,9 +111,11 @@ def _window_step_evicting(key, pdfs, state: GroupState):
 def stream_running_totals(tx: DataFrame) -> DataFrame:
     """One update per decoded transaction: the customer's balance after it.
 
-    ``tx`` is a stream of decoded transactions with partition, offset, log_time.
+    ``tx`` is a stream of classified log records: partition, offset, log_time, ``_ok``
+    and the decoded fields. Undecodable records (``_ok`` false) are dropped inside the
+    stateful step, so no filter repeats the payload parse.
     """
-    rows = tx.select("partition", "offset", "log_time", "customer", "amount",
+    rows = tx.select("partition", "offset", "log_time", "customer", "amount", "_ok",
                      F.unix_micros("log_time").alias("_us"))
     return rows.groupBy("customer").applyInPandasWithState(
         _customer_step, TOTALS_OUT, _STATE, "append", GroupStateTimeout.NoTimeout
@@ -128,7 +131,7 @@ def stream_running_window_totals(tx: DataFrame, size_ms: int = WINDOW_MS,
     event time; too-late records are dropped and ended windows are evicted.
     """
     rows = tx.select(
-        "partition", "offset", "log_time", "customer", "amount",
+        "partition", "offset", "log_time", "customer", "amount", "_ok",
         F.unix_micros("log_time").alias("_us"),
         window_start(F.col("occurred"), size_ms).alias("window_start"),
         event_time(F.col("occurred")).alias("event_time"),
