@@ -13,9 +13,11 @@ micro-batches following arrival order (no record precedes one of an earlier
 batch). The state is bounded by the number of keys; a batch's rows of one key are
 bounded by the trigger size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``).
 
-With a lateness bound, the key is (customer, window); the stream carries an
-event-time watermark, records of windows that ended before the watermark are
-dropped, and a window's state is evicted once the watermark passes its end.
+Window totals keep one state row per customer holding the totals of its windows,
+so a micro-batch costs one Python call per customer, not per window. With a
+lateness bound the stream carries an event-time watermark: records of windows
+that ended before the watermark are dropped, ended windows leave the state, and a
+customer's state goes once the watermark passes the end of its last window.
 """
 
 from __future__ import annotations
@@ -63,8 +65,7 @@ def _after(pdf: pd.DataFrame, us: int, partition: int, offset: int) -> pd.Series
     return (t > us) | ((t == us) & ((p > partition) | ((p == partition) & (o > offset))))
 
 
-def _advance(state: GroupState, pdfs: Iterator[pd.DataFrame], out_cols: list[str],
-             window_end: int | None = None) -> Iterator[pd.DataFrame]:
+def _advance(state: GroupState, pdfs: Iterator[pd.DataFrame], out_cols: list[str]) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(pdfs), ignore_index=True)
     pdf = pdf[pdf["_ok"].astype(bool)]
     if state.exists:
@@ -72,18 +73,12 @@ def _advance(state: GroupState, pdfs: Iterator[pd.DataFrame], out_cols: list[str
         pdf = pdf[_after(pdf, us, part, off)]
     else:
         total = 0
-    if window_end is not None:
-        wm = state.getCurrentWatermarkMs()
-        if wm > 0 and window_end <= wm:
-            return
     pdf = pdf.drop_duplicates(["partition", "offset"]).sort_values(["_us", "partition", "offset"])
     if pdf.empty:
         return
     totals = _checked_cumsum(int(total), pdf["amount"].to_numpy(dtype=np.int64))
     last = pdf.iloc[-1]
     state.update((int(totals[-1]), int(last["_us"]), int(last["partition"]), int(last["offset"])))
-    if window_end is not None:
-        state.setTimeoutTimestamp(int(window_end))
     yield pdf.assign(total=totals)[out_cols]
 
 
@@ -91,21 +86,45 @@ def _customer_step(key, pdfs, state: GroupState):
     yield from _advance(state, pdfs, ["partition", "offset", "log_time", "customer", "total"])
 
 
-def _window_step(key, pdfs, state: GroupState):
-    yield from _advance(
-        state, pdfs, ["partition", "offset", "log_time", "customer", "window_start", "window_end", "total"]
-    )
+_WINDOW_STATE = (
+    "starts array<long>, totals array<long>, last_us long, last_partition int, last_offset long"
+)
 
 
-def _window_step_evicting(key, pdfs, state: GroupState):
-    if state.hasTimedOut:
+def _window_advance(state: GroupState, pdfs: Iterator[pd.DataFrame], size_ms: int,
+                    evict: bool) -> Iterator[pd.DataFrame]:
+    """Per customer: running totals of each window, all of the customer's windows in one state row."""
+    if evict and state.hasTimedOut:
         state.remove()
         return
-    _customer, _start, end = key
-    yield from _advance(
-        state, pdfs, ["partition", "offset", "log_time", "customer", "window_start", "window_end", "total"],
-        window_end=int(end),
-    )
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    pdf = pdf[pdf["_ok"].astype(bool)]
+    windows: dict[int, int] = {}
+    if state.exists:
+        starts, sums, us, part, off = state.get
+        windows = dict(zip((int(x) for x in starts), (int(x) for x in sums)))
+        pdf = pdf[_after(pdf, us, part, off)]
+    wm = state.getCurrentWatermarkMs() if evict else 0
+    if evict and wm > 0:
+        windows = {w: t for w, t in windows.items() if w + size_ms > wm}
+        pdf = pdf[pdf["window_start"] + size_ms > wm]
+    pdf = pdf.drop_duplicates(["partition", "offset"]).sort_values(["_us", "partition", "offset"])
+    if pdf.empty:
+        return
+    totals = np.empty(len(pdf), dtype=np.int64)
+    positions = np.arange(len(pdf))
+    for start, idx in pdf.groupby("window_start", sort=False).indices.items():
+        run = _checked_cumsum(windows.get(int(start), 0), pdf["amount"].to_numpy(dtype=np.int64)[idx])
+        totals[positions[idx]] = run
+        windows[int(start)] = int(run[-1])
+    last = pdf.iloc[-1]
+    keys = sorted(windows)
+    state.update((keys, [windows[k] for k in keys], int(last["_us"]), int(last["partition"]), int(last["offset"])))
+    if evict:
+        state.setTimeoutTimestamp(int(max(keys) + size_ms))
+    yield pdf.assign(total=totals)[
+        ["partition", "offset", "log_time", "customer", "window_start", "window_end", "total"]
+    ]
 
 
 def stream_running_totals(tx: DataFrame) -> DataFrame:
@@ -137,10 +156,17 @@ def stream_running_window_totals(tx: DataFrame, size_ms: int = WINDOW_MS,
         event_time(F.col("occurred")).alias("event_time"),
     ).withColumn("window_end", F.col("window_start") + F.lit(size_ms))
     if lateness is None:
-        return rows.groupBy("customer", "window_start", "window_end").applyInPandasWithState(
-            _window_step, WINDOW_TOTALS_OUT, _STATE, "append", GroupStateTimeout.NoTimeout
+        def step(key, pdfs, state):
+            yield from _window_advance(state, pdfs, size_ms, evict=False)
+
+        return rows.groupBy("customer").applyInPandasWithState(
+            step, WINDOW_TOTALS_OUT, _WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
         )
+
+    def evicting_step(key, pdfs, state):
+        yield from _window_advance(state, pdfs, size_ms, evict=True)
+
     rows = rows.withWatermark("event_time", lateness)
-    return rows.groupBy("customer", "window_start", "window_end").applyInPandasWithState(
-        _window_step_evicting, WINDOW_TOTALS_OUT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    return rows.groupBy("customer").applyInPandasWithState(
+        evicting_step, WINDOW_TOTALS_OUT, _WINDOW_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
