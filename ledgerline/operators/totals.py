@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from ledgerline.functions.codec import checked_long
 from ledgerline.functions.timefn import WINDOW_MS, epoch_ms, utc_month, window_start
 
-# Width of the time buckets that split a key's rows for prefix sums: one hour.
-BUCKET_MS = 3_600_000
+# Width of the time buckets that split a key's rows for prefix sums: one minute.
+# A key's rows in one bucket are sorted by one task, and a key has at most
+# (time span / width) buckets in the carry table, whatever its volume.
+BUCKET_MS = 60_000
 
 ARRIVAL = ["log_time", "partition", "offset"]
 
@@ -88,7 +90,10 @@ def prefix_sum(
     has the columns of ``df`` plus ``out``.
     """
     keys, order = list(keys), list(order)
-    rows = df.withColumn("_bucket", bucket)
+    # A non-null bucket keeps the optimizer from adding a not-null filter to one
+    # branch only; both branches then share one plan for ``df`` and Spark computes
+    # its shuffle once and reuses it.
+    rows = df.withColumn("_bucket", F.coalesce(bucket, F.lit(0).cast("long")))
     block = rows.groupBy(*keys, "_bucket").agg(F.try_sum(F.col(value)).alias("_bsum"))
     block = block.withColumn("_bsum", checked_long(F.col("_bsum"), f"{out} of one bucket"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -108,37 +113,39 @@ def prefix_sum(
 
 
 def arrival_bucket(bucket_ms: int = BUCKET_MS) -> Column:
-    """Hour of broker time: never decreases along arrival order (log_time, partition, offset)."""
+    """Broker time in buckets: never decreases along arrival order (log_time, partition, offset)."""
     return F.floor(epoch_ms(F.col("log_time")) / F.lit(bucket_ms)).cast("long")
 
 
-def running_totals(tx: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
+def running_totals(tx: DataFrame, bucket_ms: int = BUCKET_MS, keep=()) -> DataFrame:
     """Balance of the customer after every transaction in arrival order.
 
-    ``tx`` holds distinct positions with log_time. Columns: partition, offset, customer, total.
+    ``tx`` holds distinct positions with log_time. Columns: partition, offset,
+    customer, total, plus ``keep`` (columns of ``tx``).
     """
     out = prefix_sum(tx, ["customer"], ARRIVAL, arrival_bucket(bucket_ms), "amount")
-    return out.select("partition", "offset", "customer", "total")
+    return out.select("partition", "offset", "customer", "total", *keep)
 
 
-def running_windowed_totals(tx: DataFrame, size_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
+def running_windowed_totals(tx: DataFrame, size_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS,
+                            keep=()) -> DataFrame:
     """Window total after every transaction, restarting in each tumbling window.
 
-    Columns: partition, offset, customer, window_start, window_end, total.
+    Columns: partition, offset, customer, window_start, window_end, total, plus ``keep``.
     """
     rows = with_window(tx, size_ms)
     out = prefix_sum(rows, ["customer", "window_start", "window_end"], ARRIVAL,
                      arrival_bucket(bucket_ms), "amount")
-    return out.select("partition", "offset", "customer", "window_start", "window_end", "total")
+    return out.select("partition", "offset", "customer", "window_start", "window_end", "total", *keep)
 
 
-def latest_window_per_customer(running: DataFrame, tx: DataFrame) -> DataFrame:
+def latest_window_per_customer(running: DataFrame) -> DataFrame:
     """Per customer, the window and window total of its last transaction in arrival order.
 
-    ``running`` is :func:`running_windowed_totals`; ``tx`` supplies log_time by position.
+    ``running`` is :func:`running_windowed_totals` keeping ``log_time``. The aggregate
+    is partial on the map side, so a hot customer costs one candidate row per task.
     """
-    arrival = tx.select("partition", "offset", "log_time")
-    rows = running.join(arrival, ["partition", "offset"])
+    rows = running
     last = F.max_by(
         F.struct("window_start", "window_end", "total"),
         F.struct("log_time", "partition", "offset"),
@@ -155,12 +162,13 @@ def trailing_totals(tx: DataFrame, range_ms: int = WINDOW_MS, bucket_ms: int = B
     own time. All transactions sharing a time get the same total.
     Columns: partition, offset, customer, occurred, total.
     """
-    enter = tx.select("customer", F.col("occurred").alias("t"), F.col("amount").alias("d"))
-    # An exit beyond the last representable millisecond can never be reached.
-    leave = tx.select(
-        "customer", F.try_add(F.col("occurred"), F.lit(range_ms)).alias("t"), (-F.col("amount")).alias("d")
-    ).where(F.col("t").isNotNull())
-    deltas = enter.unionByName(leave).groupBy("customer", "t").agg(F.try_sum("d").alias("d"))
+    # Both events of a transaction come from one pass over ``tx``; an exit beyond
+    # the last representable millisecond can never be reached and is dropped.
+    events = tx.select("customer", F.explode(F.array(
+        F.struct(F.col("occurred").alias("t"), F.col("amount").alias("d")),
+        F.struct(F.try_add(F.col("occurred"), F.lit(range_ms)).alias("t"), (-F.col("amount")).alias("d")),
+    )).alias("e")).select("customer", "e.t", "e.d").where(F.col("t").isNotNull())
+    deltas = events.groupBy("customer", "t").agg(F.try_sum("d").alias("d"))
     deltas = deltas.withColumn("d", checked_long(F.col("d"), "trailing total change"))
     bucket = F.floor(F.col("t") / F.lit(bucket_ms)).cast("long")
     level = prefix_sum(deltas, ["customer"], ["t"], bucket, "d", out="total")

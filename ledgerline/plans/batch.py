@@ -8,6 +8,7 @@ document snapshots) write to fresh folders under the session's shared folder
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,11 +66,15 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     overwrites what an earlier run wrote.
     """
     log = _log(spark, tables_dir)
-    tx = transactions.decode_transactions(log, keep=("log_time",))
-    typed = transactions.with_event_time(tx).select(*TX_COLUMNS, "event_time", "log_time")
+    decoded = transactions.decode_once(log, keep=("log_time",)).persist(StorageLevel.DISK_ONLY)
+    typed = transactions.with_event_time(decoded.where(F.col("_ok"))).select(*TX_COLUMNS, "event_time", "log_time")
+    quarantine = decoded.where(~F.col("_ok")).select("partition", "offset", "payload", "reason")
     out = fresh_dir(spark, "ingest_transactions")
-    typed.write.parquet(f"{out}/transactions")
-    transactions.quarantine_malformed(log).write.parquet(f"{out}/quarantine")
+    try:
+        typed.write.parquet(f"{out}/transactions")
+        quarantine.write.parquet(f"{out}/quarantine")
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{out}/transactions")
 
 
@@ -81,10 +86,13 @@ def ingest_payload_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     numPartitions)``), and the id is kept as the arrival order.
     """
     rows = read_table(spark, tables_dir, "payload_rows")
-    good, rejects = transactions.decode_payload_table(rows)
+    decoded = transactions.decode_payload_rows(rows).persist(StorageLevel.DISK_ONLY)
     out = fresh_dir(spark, "ingest_payload_table")
-    good.write.parquet(f"{out}/transactions")
-    rejects.write.parquet(f"{out}/rejects")
+    try:
+        decoded.where(F.col("_ok")).select("id", *transactions.FIELDS).write.parquet(f"{out}/transactions")
+        decoded.where(~F.col("_ok")).select("id", "payload", "reason").write.parquet(f"{out}/rejects")
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{out}/transactions")
 
 
@@ -208,8 +216,7 @@ def trailing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_total_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer, its most recently updated window and that window's total."""
     tx = clean_transactions(spark, tables_dir, keep=("log_time",))
-    running = totals.running_windowed_totals(tx)
-    return totals.latest_window_per_customer(running, tx)
+    return totals.latest_window_per_customer(totals.running_windowed_totals(tx, keep=("log_time",)))
 
 
 # --- logs -------------------------------------------------------------------
@@ -234,16 +241,14 @@ def publish_enriched_transactions(spark: SparkSession, tables_dir: str) -> DataF
 def publish_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the balance after every transaction to the compacted customer totals log."""
     tx = clean_transactions(spark, tables_dir, keep=("log_time",))
-    running = totals.running_totals(tx).join(tx.select("partition", "offset", "log_time"), ["partition", "offset"])
+    running = totals.running_totals(tx, keep=("log_time",))
     return _published(spark, logs.total_records(running), "customer_total_log")
 
 
 def publish_windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write window totals after every transaction to the compacted rolling totals log."""
     tx = clean_transactions(spark, tables_dir, keep=("log_time",))
-    running = totals.running_windowed_totals(tx).join(
-        tx.select("partition", "offset", "log_time"), ["partition", "offset"]
-    )
+    running = totals.running_windowed_totals(tx, keep=("log_time",))
     return _published(spark, logs.windowed_total_records(running), "customer_rolling_total_log")
 
 

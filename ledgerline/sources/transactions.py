@@ -71,6 +71,18 @@ def decode_all(log: DataFrame, keep=("log_time", "key")) -> DataFrame:
     return rows.where(F.col("_ok")).select(*POSITION, *FIELDS, *keep)
 
 
+def decode_once(log: DataFrame, keep=()) -> DataFrame:
+    """One row per distinct log position with ``_ok``, the decoded fields and, for
+    records that do not decode, the raw ``payload`` and ``reason`` (null otherwise).
+    Both the typed table and the quarantine are filters of it."""
+    rows = classify(log, keep=keep).select(
+        *POSITION, *keep, "_ok", *FIELDS,
+        F.when(~F.col("_ok"), F.col("payload")).alias("payload"),
+        F.when(~F.col("_ok"), F.col("reason")).alias("reason"),
+    )
+    return first_per_key(rows)
+
+
 def decode_transactions(log: DataFrame, keep=()) -> DataFrame:
     """One row per distinct log position whose value decodes.
 
@@ -105,17 +117,26 @@ def read_transactions(log: DataFrame) -> DataFrame:
     )
 
 
-def decode_payload_table(rows: DataFrame, splits: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Typed transactions and rejects of a relational table of JSON payloads.
+def decode_payload_rows(rows: DataFrame, splits: int | None = None) -> DataFrame:
+    """Classified rows of a relational table of JSON payloads: ``id, _ok``, the
+    decoded fields, and ``payload, reason`` for rows that do not decode.
 
-    The table is split into id ranges (as a database read by id ranges would be),
-    one row is kept per id, and the id is kept as the arrival order. Returns
-    ``(good, rejects)``, rejects holding ``id, payload, reason``.
+    The table is split into id ranges (as a database read by id ranges would be);
+    the id is kept as the arrival order. Ids are unique, so :func:`first_per_key`
+    keeps every row; it marks the step after which filters on ``_ok`` run.
     """
     ranged = rows.repartitionByRange(splits, "id") if splits else rows.repartitionByRange("id")
-    # ids are unique, so removing equal rows keeps every row and only marks the
-    # step after which the good/reject filters run on the parsed columns.
-    classified = first_per_key(classify(ranged, value_col="payload", keys=["id"]))
-    good = classified.where(F.col("_ok")).select("id", *FIELDS)
-    rejects = classified.where(~F.col("_ok")).select("id", "payload", "reason")
+    classified = classify(ranged, value_col="payload", keys=["id"]).select(
+        "id", "_ok", *FIELDS,
+        F.when(~F.col("_ok"), F.col("payload")).alias("payload"),
+        F.when(~F.col("_ok"), F.col("reason")).alias("reason"),
+    )
+    return first_per_key(classified)
+
+
+def decode_payload_table(rows: DataFrame, splits: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed transactions and rejects (``id, payload, reason``) of a payload table."""
+    decoded = decode_payload_rows(rows, splits)
+    good = decoded.where(F.col("_ok")).select("id", *FIELDS)
+    rejects = decoded.where(~F.col("_ok")).select("id", "payload", "reason")
     return good, rejects
