@@ -58,6 +58,21 @@ def _is_text_or_null(v: Column) -> Column:
     return v.isNull() | F.schema_of_variant(v).isin("STRING", "VOID")
 
 
+# Inside one JSON object, a closing brace is followed by a comma, another closing
+# bracket or the end; "}" then white space then "{" outside string literals means a
+# second top-level object follows the first.
+_OBJECT_AFTER_OBJECT = r"\}[ \t\r\n]*\{"
+_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+
+
+def _second_object(text: Column) -> Column:
+    """True when a second object follows the first (the JSON parser stops after the first).
+    The cheap pattern test runs first; string literals are blanked only when it hits."""
+    return text.rlike(_OBJECT_AFTER_OBJECT) & F.regexp_replace(
+        text, F.lit(_STRING_LITERAL), F.lit('""')
+    ).rlike(_OBJECT_AFTER_OBJECT)
+
+
 def _payload_checks(raw: Column, text: Column):
     """(present, framed) conditions checked before the JSON parser runs."""
     present = raw.isNotNull() & (F.octet_length(raw) > 0)
@@ -65,6 +80,7 @@ def _payload_checks(raw: Column, text: Column):
         F.is_valid_utf8(text)
         & F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
         & F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
+        & ~_second_object(text)
     )
     return present, framed
 

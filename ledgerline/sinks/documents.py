@@ -14,6 +14,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.schemas import DOCUMENTS
+
 DOC_FIELDS = ["customer", "amount", "category", "occurred"]
 
 
@@ -86,11 +88,18 @@ def shape_documents(
     return docs.select(*out)
 
 
-def write_collection(collection: DataFrame, path: str) -> str:
-    """Write a complete snapshot of a collection to a new folder and return the path."""
-    collection.write.mode("errorifexists").parquet(path)
+def write_collection(collection: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write a complete snapshot of a collection to a new folder and return the path.
+
+    ``fmt`` is any file format Spark writes ("parquet", "json", ...); a document-store
+    connector can be substituted by its format name and options.
+    """
+    collection.write.mode("errorifexists").format(fmt).save(path)
     return path
 
 
-def read_collection(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_collection(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    reader = spark.read.format(fmt)
+    if fmt != "parquet":
+        reader = reader.schema(DOCUMENTS)
+    return reader.load(path)
