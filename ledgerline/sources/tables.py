@@ -21,6 +21,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan yields fewer splits than that.
+
+    A few large unsplittable files (or one Parquet row group) would otherwise leave the
+    per-row parse to a handful of tasks. With many input files, the usual case at
+    scale, the scan already has more splits than cores and nothing changes.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def drop_copies(df: DataFrame) -> DataFrame:
     """One row per log position, where all rows at a position are exact copies
     (a consumer re-read), so removing equal rows is removing repeated positions.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import codec
 from ledgerline.functions.timefn import event_time
+from ledgerline.sources.tables import spread
 
 POSITION = ["partition", "offset"]
 FIELDS = ["customer", "amount", "category", "occurred"]
@@ -39,6 +40,8 @@ def classify(log: DataFrame, value_col: str = "value", keys=POSITION, keep=()) -
     this projection would be pushed below it by the optimizer and repeat the parse
     for every reference.
     """
+    if not log.isStreaming:
+        log = spread(log)
     parsed = with_payload(log, value_col)
     fields = codec.payload_fields(F.col("_parsed"))
     return parsed.select(
