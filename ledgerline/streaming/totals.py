@@ -22,10 +22,12 @@ customer's state goes once the watermark passes the end of its last window.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -33,6 +35,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerline.functions.codec import LONG_MAX, LONG_MIN
 from ledgerline.functions.timefn import WINDOW_MS, event_time, window_start
 
+# The stateful steps below run in Python workers. Pickling this module's functions by
+# value ships them with the job, so executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STATE = "total long, last_us long, last_partition int, last_offset long"
 
 TOTALS_OUT = "partition int, offset long, log_time timestamp, customer string, total long"
@@ -60,26 +66,43 @@ def _checked_cumsum(start: int, amounts: np.ndarray) -> np.ndarray:
     return np.array(out, dtype=np.int64)
 
 
-def _after(pdf: pd.DataFrame, us: int, partition: int, offset: int) -> pd.Series:
-    t, p, o = pdf["_us"], pdf["partition"], pdf["offset"]
-    return (t > us) | ((t == us) & ((p > partition) | ((p == partition) & (o > offset))))
+def _batch_rows(pdfs: Iterator[pd.DataFrame], last: tuple | None) -> tuple[pd.DataFrame, np.ndarray]:
+    """The key's rows of this batch and the indices of the ones to count, in arrival order.
+
+    Undecodable rows, rows at or before the stored arrival position ``last`` (re-reads of
+    earlier batches) and repeated positions within the batch are left out.
+    """
+    chunks = list(pdfs)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    us = pdf["_us"].to_numpy(dtype=np.int64)
+    part = pdf["partition"].to_numpy(dtype=np.int64)
+    off = pdf["offset"].to_numpy(dtype=np.int64)
+    keep = pdf["_ok"].to_numpy(dtype=bool)
+    if last is not None:
+        lu, lp, lo = last
+        keep = keep & ((us > lu) | ((us == lu) & ((part > lp) | ((part == lp) & (off > lo)))))
+    idx = np.flatnonzero(keep)
+    idx = idx[np.lexsort((off[idx], part[idx], us[idx]))]
+    if len(idx) > 1:
+        # Copies of one position share its broker time, so they sit next to each other.
+        repeat = (part[idx][1:] == part[idx][:-1]) & (off[idx][1:] == off[idx][:-1])
+        idx = idx[np.concatenate(([True], ~repeat))]
+    return pdf, idx
 
 
 def _advance(state: GroupState, pdfs: Iterator[pd.DataFrame], out_cols: list[str]) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf[pdf["_ok"].astype(bool)]
+    total, last = 0, None
     if state.exists:
         total, us, part, off = state.get
-        pdf = pdf[_after(pdf, us, part, off)]
-    else:
-        total = 0
-    pdf = pdf.drop_duplicates(["partition", "offset"]).sort_values(["_us", "partition", "offset"])
-    if pdf.empty:
+        last = (us, part, off)
+    pdf, idx = _batch_rows(pdfs, last)
+    if len(idx) == 0:
         return
-    totals = _checked_cumsum(int(total), pdf["amount"].to_numpy(dtype=np.int64))
-    last = pdf.iloc[-1]
-    state.update((int(totals[-1]), int(last["_us"]), int(last["partition"]), int(last["offset"])))
-    yield pdf.assign(total=totals)[out_cols]
+    totals = _checked_cumsum(int(total), pdf["amount"].to_numpy(dtype=np.int64)[idx])
+    rows = pdf.iloc[idx]
+    tail = rows.iloc[-1]
+    state.update((int(totals[-1]), int(tail["_us"]), int(tail["partition"]), int(tail["offset"])))
+    yield rows.assign(total=totals)[out_cols]
 
 
 def _customer_step(key, pdfs, state: GroupState):
@@ -97,32 +120,35 @@ def _window_advance(state: GroupState, pdfs: Iterator[pd.DataFrame], size_ms: in
     if evict and state.hasTimedOut:
         state.remove()
         return
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf[pdf["_ok"].astype(bool)]
     windows: dict[int, int] = {}
+    last = None
     if state.exists:
         starts, sums, us, part, off = state.get
         windows = dict(zip((int(x) for x in starts), (int(x) for x in sums)))
-        pdf = pdf[_after(pdf, us, part, off)]
+        last = (us, part, off)
+    pdf, idx = _batch_rows(pdfs, last)
     wm = state.getCurrentWatermarkMs() if evict else 0
+    starts_all = pdf["window_start"].to_numpy(dtype=np.int64)
     if evict and wm > 0:
         windows = {w: t for w, t in windows.items() if w + size_ms > wm}
-        pdf = pdf[pdf["window_start"] + size_ms > wm]
-    pdf = pdf.drop_duplicates(["partition", "offset"]).sort_values(["_us", "partition", "offset"])
-    if pdf.empty:
+        idx = idx[starts_all[idx] + size_ms > wm]
+    if len(idx) == 0:
         return
-    totals = np.empty(len(pdf), dtype=np.int64)
-    positions = np.arange(len(pdf))
-    for start, idx in pdf.groupby("window_start", sort=False).indices.items():
-        run = _checked_cumsum(windows.get(int(start), 0), pdf["amount"].to_numpy(dtype=np.int64)[idx])
-        totals[positions[idx]] = run
+    starts = starts_all[idx]
+    amounts = pdf["amount"].to_numpy(dtype=np.int64)[idx]
+    totals = np.empty(len(idx), dtype=np.int64)
+    for start in np.unique(starts):
+        sel = np.flatnonzero(starts == start)
+        run = _checked_cumsum(windows.get(int(start), 0), amounts[sel])
+        totals[sel] = run
         windows[int(start)] = int(run[-1])
-    last = pdf.iloc[-1]
+    rows = pdf.iloc[idx]
+    tail = rows.iloc[-1]
     keys = sorted(windows)
-    state.update((keys, [windows[k] for k in keys], int(last["_us"]), int(last["partition"]), int(last["offset"])))
+    state.update((keys, [windows[k] for k in keys], int(tail["_us"]), int(tail["partition"]), int(tail["offset"])))
     if evict:
         state.setTimeoutTimestamp(int(max(keys) + size_ms))
-    yield pdf.assign(total=totals)[
+    yield rows.assign(total=totals)[
         ["partition", "offset", "log_time", "customer", "window_start", "window_end", "total"]
     ]
 
