@@ -40,8 +40,6 @@ def classify(log: DataFrame, value_col: str = "value", keys=POSITION, keep=()) -
     this projection would be pushed below it by the optimizer and repeat the parse
     for every reference.
     """
-    if not log.isStreaming:
-        log = spread(log)
     parsed = with_payload(log, value_col)
     fields = codec.payload_fields(F.col("_parsed"))
     return parsed.select(
@@ -78,7 +76,7 @@ def decode_once(log: DataFrame, keep=()) -> DataFrame:
     """One row per distinct log position with ``_ok``, the decoded fields and, for
     records that do not decode, the raw ``payload`` and ``reason`` (null otherwise).
     Both the typed table and the quarantine are filters of it."""
-    rows = classify(log, keep=keep).select(
+    rows = classify(spread(log), keep=keep).select(
         *POSITION, *keep, "_ok", *FIELDS,
         F.when(~F.col("_ok"), F.col("payload")).alias("payload"),
         F.when(~F.col("_ok"), F.col("reason")).alias("reason"),
@@ -91,7 +89,7 @@ def decode_transactions(log: DataFrame, keep=()) -> DataFrame:
 
     Columns: partition, offset, customer, amount, category, occurred, plus ``keep``.
     """
-    rows = classify(log, keep=keep).select(*POSITION, *keep, "_ok", *FIELDS)
+    rows = classify(spread(log), keep=keep).select(*POSITION, *keep, "_ok", *FIELDS)
     return first_per_key(rows).where(F.col("_ok")).select(*POSITION, *FIELDS, *keep)
 
 
@@ -99,7 +97,7 @@ def quarantine_malformed(log: DataFrame) -> DataFrame:
     """One row per distinct log position whose value does not decode, with the raw
     bytes and a reason. Together with :func:`decode_transactions` it partitions the
     distinct positions of the log."""
-    rows = classify(log).select(*POSITION, "_ok", "payload", "reason")
+    rows = classify(spread(log)).select(*POSITION, "_ok", "payload", "reason")
     return first_per_key(rows).where(~F.col("_ok")).select(*POSITION, "payload", "reason")
 
 
