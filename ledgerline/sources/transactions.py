@@ -62,16 +62,6 @@ def first_per_key(df: DataFrame) -> DataFrame:
     return df.groupBy(*keys).agg(F.max("_ok").alias("_ok"))
 
 
-def decode_all(log: DataFrame, keep=("log_time", "key")) -> DataFrame:
-    """Decoded transactions of every log record whose value decodes, repeats included.
-
-    Columns: partition, offset, customer, amount, category, occurred, plus ``keep``.
-    For streams, where state removes the repeats later.
-    """
-    rows = classify(log, keep=keep)
-    return rows.where(F.col("_ok")).select(*POSITION, *FIELDS, *keep)
-
-
 def decode_once(log: DataFrame, keep=()) -> DataFrame:
     """One row per distinct log position with ``_ok``, the decoded fields and, for
     records that do not decode, the raw ``payload`` and ``reason`` (null otherwise).

@@ -1,6 +1,5 @@
 """Log replays, compaction, encoders and the keyed-log writer."""
 
-import json
 import struct
 
 import model
