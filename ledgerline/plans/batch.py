@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import changelog, enrich, totals
-from ledgerline.session import fresh_dir
+from ledgerline.session import ensure_checkpoint_dir, fresh_dir
 from ledgerline.sinks import documents, logs
 from ledgerline.sources import categories, transactions
 from ledgerline.sources import logs as replays
@@ -221,7 +221,13 @@ def rolling_total_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- logs -------------------------------------------------------------------
 
-def _published(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
+def _published(spark: SparkSession, records: DataFrame, name: str, materialize: bool = False) -> DataFrame:
+    """Write records as a keyed log. With ``materialize`` the records are checkpointed
+    first: numbering them reads them in two branches, and a computed update log would
+    otherwise be computed twice."""
+    if materialize:
+        ensure_checkpoint_dir(spark)
+        records = records.checkpoint()
     path = logs.write_log(records, fresh_dir(spark, name))
     return logs.read_log(spark, path).select("src_partition", "src_offset", "key", "value")
 
@@ -242,14 +248,14 @@ def publish_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the balance after every transaction to the compacted customer totals log."""
     tx = clean_transactions(spark, tables_dir, keep=("log_time",))
     running = totals.running_totals(tx, keep=("log_time",))
-    return _published(spark, logs.total_records(running), "customer_total_log")
+    return _published(spark, logs.total_records(running), "customer_total_log", materialize=True)
 
 
 def publish_windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write window totals after every transaction to the compacted rolling totals log."""
     tx = clean_transactions(spark, tables_dir, keep=("log_time",))
     running = totals.running_windowed_totals(tx, keep=("log_time",))
-    return _published(spark, logs.windowed_total_records(running), "customer_rolling_total_log")
+    return _published(spark, logs.windowed_total_records(running), "customer_rolling_total_log", materialize=True)
 
 
 def replay_total_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the context a reliable checkpoint folder in the shared folder if it has none,
+    so ``DataFrame.checkpoint()`` can cut long lineages."""
+    base = shared_dir(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, never-used folder for one run of a job (so a run never overwrites what it reads)."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
