@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.codec import long_to_be8, transaction_json
 from ledgerline.operators.enrich import enrich_categories
 from ledgerline.operators.joins import bounded_broadcast
+from ledgerline.sinks.documents import appended_id, as_documents
 from ledgerline.sinks.logs import windowed_key
 from ledgerline.sources import transactions
 from ledgerline.streaming import totals as stream_totals
@@ -129,6 +130,23 @@ def enrich(log_stream: DataFrame, lookup: Callable[[], DataFrame], out: str, che
     return _start_batches(tx, write_batch, checkpoint, "enriched_transactions_log", available_now)
 
 
+def enriched_documents(log_stream: DataFrame, lookup: Callable[[], DataFrame], out: str, checkpoint: str,
+                       fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
+    """Append every enriched transaction as a document: one folder per batch id, written
+    in overwrite mode, so a batch replayed after a failure replaces its own documents.
+    Ids come from the log position ("e:<partition>:<offset>"), so a retry never adds a
+    second document; ``fmt`` picks the file format (or a connector's format name)."""
+    tx = decoded_once(log_stream)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        labels = bounded_broadcast(lookup())
+        rows = enrich_categories(batch.select(*TX_COLUMNS), labels, checked=labels)
+        docs = as_documents(rows, appended_id(F.col("partition"), F.col("offset")))
+        docs.write.mode("overwrite").format(fmt).save(f"{out}/batch_id={batch_id}")
+
+    return _start_batches(tx, write_batch, checkpoint, "enriched_documents", available_now)
+
+
 def compacted(total_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Live compacted view of a changelog: the state store keeps the last record per
     (topic, key) by (offset, partition); each micro-batch writes the keys it changed

@@ -41,9 +41,12 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: Struct
 
 
 def kafka_log_stream(spark: SparkSession, servers: str, topic: str,
-                     max_offsets_per_trigger: int | None = None) -> DataFrame:
+                     max_offsets_per_trigger: int | None = None,
+                     min_partitions: int | None = None) -> DataFrame:
     """Stream of a Kafka topic from its earliest offset with the log columns.
 
+    ``min_partitions`` splits the offset ranges of a micro-batch over at least that many
+    tasks (no shuffle), so a topic with few partitions still spreads the payload parse.
     Needs the Spark Kafka connector on the class path.
     """
     reader = (
@@ -54,6 +57,8 @@ def kafka_log_stream(spark: SparkSession, servers: str, topic: str,
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select(
         "partition", "offset", "key", "value", F.col("timestamp").alias("log_time")
     )

@@ -172,3 +172,20 @@ def test_enrichment_sees_label_changes_between_batches(spark, tmp_path):
     rows = spark.read.parquet(f"{run}/out").orderBy("offset").select("amount", "category").collect()
     assert [tuple(r) for r in rows] == [(100, "Groceries"), (5, "CG02"), (7, "Rent")]
     assert spark.read.parquet(f"{run}/out").where(F.col("key").isNull()).count() == 0
+
+
+def test_enriched_documents_stream_is_idempotent_per_position(spark, tmp_path):
+    """Documents get position ids; rerunning over the same log adds nothing new."""
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+
+    def lookup():
+        return spark.createDataFrame([("CG01", "Groceries")], "code string, label string")
+
+    _deliver(spark, src, [_record(0, 0, "dean", 100, T, 1, "CG01"), _record(0, 0, "dean", 100, T, 1, "CG01"),
+                          _record(0, 1, "dean", 5, T, 2, "CG02")])
+    jobs.await_all([jobs.enriched_documents(file_log_stream(spark, f"{src}/*"), lookup, f"{run}/docs", f"{run}/ckpt",
+                                            fmt="json")])
+    docs = spark.read.schema("_id string, customer string, amount long, category string, occurred long").json(
+        f"{run}/docs")
+    assert sorted((r._id, r.category, r.amount) for r in docs.collect()) == [
+        ("e:0:0", "Groceries", 100), ("e:0:1", "CG02", 5)]
