@@ -1,4 +1,4 @@
-"""The batch jobs against their DuckDB reference SQL over the same tables."""
+"""The batch jobs against DuckDB SQL stating the same results over the same tables."""
 
 import datetime
 import os
@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from ledgerline.plans import batch
-from ledgerline.plans import reference_sql as sql
+from ledgerline.plans import duckdb_sql as sql
 
 TABLES = ["txn_log", "category_log", "category_lines", "category_changes", "payload_rows",
           "total_log", "document_store"]
@@ -64,7 +64,7 @@ def duck(tables):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables, duck, name):
+def test_job_matches_duckdb_sql(spark, tables, duck, name):
     got = getattr(batch, name)(spark, tables)
     exp = duck.execute(CASES[name])
     assert [c.lower() for c in got.columns] == [d[0].lower() for d in exp.description]

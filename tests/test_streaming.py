@@ -69,6 +69,7 @@ def test_reprocess_from_start_equals_customer_totals(spark, odd):
 # --- small logs built here, delivered file by file -----------------------------
 
 def _record(partition, offset, customer, amount, occurred, seconds, category=""):
+    """A log record made up for the test."""
     value = json.dumps({"customer": customer, "amount": amount, "category": category, "occurred": occurred})
     log_time = datetime.datetime(2026, 1, 1, tzinfo=UTC) + datetime.timedelta(seconds=seconds)
     return (partition, offset, customer.encode(), value.encode(), log_time)
@@ -92,7 +93,7 @@ def _updates(spark, run, cols=("total",)):
     return [tuple(getattr(r, c) for c in cols) for r in rows]
 
 
-def test_reference_total_example_across_restarts(spark, tmp_path):
+def test_total_example_across_restarts(spark, tmp_path):
     """dean 150, alice 6, dean 100: one update per record, state kept across restarts;
     a re-read of the first record in a later batch adds nothing."""
     src, run = str(tmp_path / "src"), str(tmp_path / "run")
