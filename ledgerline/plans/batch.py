@@ -43,6 +43,11 @@ def quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transactions.quarantine_malformed(_log(spark, tables_dir))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined log records per day of broker time and reason."""
+    return transactions.quarantine_summary(_log(spark, tables_dir))
+
+
 def with_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded transactions with event time from the payload and broker time beside it."""
     tx = clean_transactions(spark, tables_dir, keep=("log_time",))

@@ -91,6 +91,22 @@ def quarantine_malformed(log: DataFrame) -> DataFrame:
     return first_per_key(rows).where(~F.col("_ok")).select(*POSITION, "payload", "reason")
 
 
+def quarantine_summary(log: DataFrame) -> DataFrame:
+    """Quarantined records per UTC day of broker time and reason, with the first and
+    last broker time seen: a daily view of producer faults.
+
+    Columns: day, reason, records, first_log_time, last_log_time.
+    """
+    rows = classify(spread(log), keep=("log_time",)).select(*POSITION, "log_time", "_ok", "reason")
+    bad = first_per_key(rows).where(~F.col("_ok"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("log_time") / F.lit(86_400)).cast("int"))
+    return bad.groupBy(day.alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("log_time").alias("first_log_time"),
+        F.max("log_time").alias("last_log_time"),
+    )
+
+
 def with_event_time(tx: DataFrame, occurred: str = "occurred") -> DataFrame:
     """Adds ``event_time``: the UTC instant taken from the payload, never the broker clock."""
     return tx.withColumn("event_time", event_time(F.col(occurred)))

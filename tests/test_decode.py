@@ -81,3 +81,22 @@ def test_read_transactions_keeps_record_key(spark, tables):
     for r in got:
         k = keys[(r.partition, r.offset)]
         assert r.key == (None if k is None else k.decode("utf-8", "replace"))
+
+
+def test_quarantine_summary_counts_each_bad_position_once(spark, tables):
+    import datetime
+    log_rows = rows_of(tables, "txn_log")
+    seen, per_day = set(), {}
+    for r in log_rows:
+        pos = (r["partition"], r["offset"])
+        if pos in seen:
+            continue
+        seen.add(pos)
+        if model.decode_value(r["value"]) is None:
+            day = r["log_time"].astimezone(datetime.timezone.utc).date()
+            per_day[day] = per_day.get(day, 0) + 1
+    got = {}
+    for r in batch.quarantine_summary(spark, tables).collect():
+        got[r.day] = got.get(r.day, 0) + r.records
+        assert r.reason and r.first_log_time <= r.last_log_time
+    assert got == per_day
