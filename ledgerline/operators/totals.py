@@ -7,10 +7,10 @@ of the shuffle.
 
 Running totals need an order within a customer, which a plain window function
 would satisfy by sending each customer to one task. :func:`prefix_sum` instead
-splits each key's rows into time buckets, sums each bucket (partially
-aggregated), carries the earlier buckets' sums with a window over the small
-bucket table, and numbers rows only within a (key, bucket) group. A hot key is
-thus spread over as many tasks as it has buckets.
+splits each key's rows into nested time buckets (hour, second), sums each bucket
+(partially aggregated), carries the earlier buckets' sums with windows over the
+small bucket tables, and sums rows only within a (key, second) group. A hot key
+is thus spread over as many tasks as it has active seconds.
 
 Every sum is checked: a total outside signed 64 bits raises an error instead of
 wrapping, whatever the session's ANSI setting.
@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from ledgerline.functions.codec import checked_long
 from ledgerline.functions.timefn import WINDOW_MS, epoch_ms, utc_month, window_start
 
-# Width of the time buckets that split a key's rows for prefix sums: one minute.
-# A key's rows in one bucket are sorted by one task, and a key has at most
-# (time span / width) buckets in the carry table, whatever its volume.
-BUCKET_MS = 60_000
+# Widths of the two levels of time buckets that split a key's rows for prefix sums:
+# an hour, then a second. A key's rows in one second are summed by one task; the
+# carry windows see at most 3,600 seconds of one hour, or the hours of the span.
+BUCKET_MS = 3_600_000
+FINE_BUCKET_MS = 1_000
 
 ARRIVAL = ["log_time", "partition", "offset"]
 
@@ -79,63 +80,84 @@ def prefix_sum(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    buckets: Sequence[Column],
     value: str,
     out: str = "total",
 ) -> DataFrame:
     """Running sum of ``value`` per ``keys`` in ``order``, inclusive of the current row.
 
-    ``bucket`` must be a long that never decreases along ``order`` (for example a
-    time truncated to an hour); ``order`` must be unique within a key. The result
+    ``buckets`` are longs from coarse to fine (for example hour, then second of a
+    time) that never decrease along ``order``; ``order`` must be unique within a key.
+    Sums per finest bucket are aggregated (partially, on the map side), each level's
+    carry (the sum of all earlier buckets) is a window over a small block table
+    partitioned by the coarser levels, and rows are summed only within their finest
+    bucket. No task sees more than one finest bucket of one key, or more than the
+    buckets of one coarser bucket, so a hot key spreads over many tasks. The result
     has the columns of ``df`` plus ``out``.
     """
     keys, order = list(keys), list(order)
-    # A non-null bucket keeps the optimizer from adding a not-null filter to one
-    # branch only; both branches then share one plan for ``df`` and Spark computes
-    # its shuffle once and reuses it.
-    rows = df.withColumn("_bucket", F.coalesce(bucket, F.lit(0).cast("long")))
-    block = rows.groupBy(*keys, "_bucket").agg(F.try_sum(F.col(value)).alias("_bsum"))
-    block = block.withColumn("_bsum", checked_long(F.col("_bsum"), f"{out} of one bucket"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = block.select(
-        *keys, "_bucket",
-        F.coalesce(F.sum(F.col("_bsum").cast("decimal(38,0)")).over(earlier), F.lit(0)).alias("_carry"),
-    )
+    names = [f"_b{i}" for i in range(len(buckets))]
+    rows = df
+    for name, bucket in zip(names, buckets):
+        # A non-null bucket keeps the optimizer from adding a not-null filter to one
+        # branch only; all branches then share one plan for ``df`` and Spark computes
+        # its shuffle once and reuses it.
+        rows = rows.withColumn(name, F.coalesce(bucket, F.lit(0).cast("long")))
+    finest = rows.groupBy(*keys, *names).agg(F.try_sum(F.col(value)).alias("_s"))
+    finest = finest.withColumn("_s", checked_long(F.col("_s"), f"{out} of one bucket").cast("decimal(38,0)"))
+    carry = None
+    for level in range(len(names)):
+        outer, here = names[:level], names[level]
+        blocks = finest if level == len(names) - 1 else finest.groupBy(*keys, *outer, here).agg(
+            F.sum("_s").alias("_s"))
+        earlier = Window.partitionBy(*keys, *outer).orderBy(here).rowsBetween(Window.unboundedPreceding, -1)
+        step = blocks.select(*keys, *outer, here,
+                             F.coalesce(F.sum("_s").over(earlier), F.lit(0).cast("decimal(38,0)")).alias("_c"))
+        if carry is not None:
+            step = step.join(carry, on=[*keys, *outer]).select(
+                *keys, *outer, here, (F.col("_c") + F.col("_carry")).alias("_c"))
+        carry = step.withColumnRenamed("_c", "_carry")
     upto = (
-        Window.partitionBy(*keys, "_bucket").orderBy(*order)
+        Window.partitionBy(*keys, *names).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     within = rows.withColumn("_within", F.try_sum(F.col(value)).over(upto))
     within = within.withColumn("_within", checked_long(F.col("_within"), out))
-    joined = within.join(carry, on=[*keys, "_bucket"], how="inner")
+    joined = within.join(carry, on=[*keys, *names], how="inner")
     total = F.col("_carry").cast("decimal(38,0)") + F.col("_within").cast("decimal(38,0)")
-    return joined.withColumn(out, checked_long(total, out)).drop("_bucket", "_carry", "_within")
+    return joined.withColumn(out, checked_long(total, out)).drop(*names, "_carry", "_within")
+
+
+def time_buckets(ms: Column) -> list[Column]:
+    """Hour and second of an epoch-millisecond time: the bucket levels of :func:`prefix_sum`."""
+    return [
+        F.floor(ms / F.lit(BUCKET_MS)).cast("long"),
+        F.floor(ms / F.lit(FINE_BUCKET_MS)).cast("long"),
+    ]
 
 
-def arrival_bucket(bucket_ms: int = BUCKET_MS) -> Column:
+def arrival_buckets() -> list[Column]:
     """Broker time in buckets: never decreases along arrival order (log_time, partition, offset)."""
-    return F.floor(epoch_ms(F.col("log_time")) / F.lit(bucket_ms)).cast("long")
+    return time_buckets(epoch_ms(F.col("log_time")))
 
 
-def running_totals(tx: DataFrame, bucket_ms: int = BUCKET_MS, keep=()) -> DataFrame:
+def running_totals(tx: DataFrame, keep=()) -> DataFrame:
     """Balance of the customer after every transaction in arrival order.
 
     ``tx`` holds distinct positions with log_time. Columns: partition, offset,
     customer, total, plus ``keep`` (columns of ``tx``).
     """
-    out = prefix_sum(tx, ["customer"], ARRIVAL, arrival_bucket(bucket_ms), "amount")
+    out = prefix_sum(tx, ["customer"], ARRIVAL, arrival_buckets(), "amount")
     return out.select("partition", "offset", "customer", "total", *keep)
 
 
-def running_windowed_totals(tx: DataFrame, size_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS,
-                            keep=()) -> DataFrame:
+def running_windowed_totals(tx: DataFrame, size_ms: int = WINDOW_MS, keep=()) -> DataFrame:
     """Window total after every transaction, restarting in each tumbling window.
 
     Columns: partition, offset, customer, window_start, window_end, total, plus ``keep``.
     """
     rows = with_window(tx, size_ms)
-    out = prefix_sum(rows, ["customer", "window_start", "window_end"], ARRIVAL,
-                     arrival_bucket(bucket_ms), "amount")
+    out = prefix_sum(rows, ["customer", "window_start", "window_end"], ARRIVAL, arrival_buckets(), "amount")
     return out.select("partition", "offset", "customer", "window_start", "window_end", "total", *keep)
 
 
@@ -153,7 +175,7 @@ def latest_window_per_customer(running: DataFrame) -> DataFrame:
     return rows.groupBy("customer").agg(last.alias("_w")).select("customer", "_w.*")
 
 
-def trailing_totals(tx: DataFrame, range_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
+def trailing_totals(tx: DataFrame, range_ms: int = WINDOW_MS) -> DataFrame:
     """Spend of the customer over (occurred - range, occurred] at each transaction.
 
     Each amount enters the range at ``occurred`` and leaves it at ``occurred + range``.
@@ -170,8 +192,7 @@ def trailing_totals(tx: DataFrame, range_ms: int = WINDOW_MS, bucket_ms: int = B
     )).alias("e")).select("customer", "e.t", "e.d").where(F.col("t").isNotNull())
     deltas = events.groupBy("customer", "t").agg(F.try_sum("d").alias("d"))
     deltas = deltas.withColumn("d", checked_long(F.col("d"), "trailing total change"))
-    bucket = F.floor(F.col("t") / F.lit(bucket_ms)).cast("long")
-    level = prefix_sum(deltas, ["customer"], ["t"], bucket, "d", out="total")
+    level = prefix_sum(deltas, ["customer"], ["t"], time_buckets(F.col("t")), "d", out="total")
     picked = tx.select("partition", "offset", "customer", "occurred").join(
         level.select("customer", F.col("t").alias("occurred"), "total"), ["customer", "occurred"]
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codec import long_to_be8, transaction_json
-from ledgerline.operators.totals import arrival_bucket, prefix_sum
+from ledgerline.operators.totals import arrival_buckets, prefix_sum
 
 # Partitions of a written log.
 LOG_PARTITIONS = 12
@@ -59,7 +59,7 @@ def assign_positions(records: DataFrame, partitions: int = LOG_PARTITIONS) -> Da
     rows = rows.withColumn("_one", F.lit(1).cast("long"))
     numbered = prefix_sum(
         rows.withColumnRenamed("partition", "_p"),
-        ["_p"], ["log_time", "src_partition", "src_offset"], arrival_bucket(), "_one", out="_n",
+        ["_p"], ["log_time", "src_partition", "src_offset"], arrival_buckets(), "_one", out="_n",
     )
     return numbered.select(
         F.col("_p").alias("partition"), (F.col("_n") - 1).alias("offset"),
