@@ -22,8 +22,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from ledgerline.functions.codec import checked_long
+from ledgerline.functions.codec import LONG_MAX, checked_long
 from ledgerline.functions.timefn import WINDOW_MS, epoch_ms, utc_month, window_start
 
 # Widths of the two levels of time buckets that split a key's rows for prefix sums:
@@ -96,6 +97,9 @@ def prefix_sum(
     has the columns of ``df`` plus ``out``.
     """
     keys, order = list(keys), list(order)
+    # Long values are summed as longs (checked); decimal values are summed exactly and
+    # only the resulting totals are range-checked.
+    exact = isinstance(df.schema[value].dataType, DecimalType)
     names = [f"_b{i}" for i in range(len(buckets))]
     rows = df
     for name, bucket in zip(names, buckets):
@@ -103,8 +107,11 @@ def prefix_sum(
         # branch only; all branches then share one plan for ``df`` and Spark computes
         # its shuffle once and reuses it.
         rows = rows.withColumn(name, F.coalesce(bucket, F.lit(0).cast("long")))
-    finest = rows.groupBy(*keys, *names).agg(F.try_sum(F.col(value)).alias("_s"))
-    finest = finest.withColumn("_s", checked_long(F.col("_s"), f"{out} of one bucket").cast("decimal(38,0)"))
+    if exact:
+        finest = rows.groupBy(*keys, *names).agg(F.sum(F.col(value)).cast("decimal(38,0)").alias("_s"))
+    else:
+        finest = rows.groupBy(*keys, *names).agg(F.try_sum(F.col(value)).alias("_s"))
+        finest = finest.withColumn("_s", checked_long(F.col("_s"), f"{out} of one bucket").cast("decimal(38,0)"))
     carry = None
     for level in range(len(names)):
         outer, here = names[:level], names[level]
@@ -121,8 +128,11 @@ def prefix_sum(
         Window.partitionBy(*keys, *names).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within = rows.withColumn("_within", F.try_sum(F.col(value)).over(upto))
-    within = within.withColumn("_within", checked_long(F.col("_within"), out))
+    if exact:
+        within = rows.withColumn("_within", F.sum(F.col(value)).over(upto))
+    else:
+        within = rows.withColumn("_within", F.try_sum(F.col(value)).over(upto))
+        within = within.withColumn("_within", checked_long(F.col("_within"), out))
     joined = within.join(carry, on=[*keys, *names], how="inner")
     total = F.col("_carry").cast("decimal(38,0)") + F.col("_within").cast("decimal(38,0)")
     return joined.withColumn(out, checked_long(total, out)).drop(*names, "_carry", "_within")
@@ -186,12 +196,13 @@ def trailing_totals(tx: DataFrame, range_ms: int = WINDOW_MS) -> DataFrame:
     """
     # Both events of a transaction come from one pass over ``tx``; an exit beyond
     # the last representable millisecond can never be reached and is dropped.
+    # Changes are exact decimals, so negating any 64-bit amount cannot overflow.
+    amount = F.col("amount").cast("decimal(20,0)")
     events = tx.select("customer", F.explode(F.array(
-        F.struct(F.col("occurred").alias("t"), F.col("amount").alias("d")),
-        F.struct(F.try_add(F.col("occurred"), F.lit(range_ms)).alias("t"), (-F.col("amount")).alias("d")),
+        F.struct(F.col("occurred").alias("t"), amount.alias("d")),
+        F.struct(F.try_add(F.col("occurred"), F.lit(range_ms)).alias("t"), (-amount).alias("d")),
     )).alias("e")).select("customer", "e.t", "e.d").where(F.col("t").isNotNull())
-    deltas = events.groupBy("customer", "t").agg(F.try_sum("d").alias("d"))
-    deltas = deltas.withColumn("d", checked_long(F.col("d"), "trailing total change"))
+    deltas = events.groupBy("customer", "t").agg(F.sum("d").alias("d"))
     level = prefix_sum(deltas, ["customer"], ["t"], time_buckets(F.col("t")), "d", out="total")
     picked = tx.select("partition", "offset", "customer", "occurred").join(
         level.select("customer", F.col("t").alias("occurred"), "total"), ["customer", "occurred"]
@@ -204,7 +215,10 @@ def late_transactions(tx: DataFrame, lateness_ms: int = 86_400_000) -> DataFrame
 
     Columns: partition, offset, customer, occurred, log_time, lag_ms.
     """
-    lag = epoch_ms(F.col("log_time")) - F.col("occurred")
-    return tx.withColumn("lag_ms", lag).where(F.col("lag_ms") > F.lit(lateness_ms)).select(
-        "partition", "offset", "customer", "occurred", "log_time", "lag_ms"
+    # Exact difference: an extreme event time can neither overflow nor wrap the lag.
+    lag = epoch_ms(F.col("log_time")).cast("decimal(20,0)") - F.col("occurred").cast("decimal(20,0)")
+    late = tx.withColumn("_lag", lag).where(F.col("_lag") > F.lit(lateness_ms))
+    return late.select(
+        "partition", "offset", "customer", "occurred", "log_time",
+        F.when(F.col("_lag") <= F.lit(LONG_MAX), F.col("_lag").cast("long")).alias("lag_ms"),
     )

@@ -142,3 +142,13 @@ def test_compaction_tombstone_and_reread(spark):
     got = [(r.key, r.value, r.offset) for r in changelog.compact_by_key(df).collect()]
     assert got == [(b"alice", b"\x00" * 7 + b"\x06", 2)]
     assert len(spark.range(1).select(key.alias("k")).first().k) == len(b"dean") + 8
+
+
+def test_extreme_amounts_and_times_stay_exact(spark):
+    """The smallest 64-bit amount and an event time near the smallest long neither
+    overflow nor wrap."""
+    low = -(2**63)
+    tx = _tx(spark, [("d", low, "", T), ("d", 5, "", T + 1), ("e", 1, "", low + 5)])
+    assert [r.total for r in totals.trailing_totals(tx).orderBy("offset").collect()] == [low, low + 5, 1]
+    late = totals.late_transactions(tx).collect()
+    assert [(r.customer, r.occurred, r.lag_ms) for r in late] == [("e", low + 5, None)]
