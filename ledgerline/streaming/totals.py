@@ -90,6 +90,13 @@ def _batch_rows(pdfs: Iterator[pd.DataFrame], last: tuple | None) -> tuple[pd.Da
     return pdf, idx
 
 
+def _take(pdf: pd.DataFrame, idx: np.ndarray, cols: list[str], totals: np.ndarray) -> pd.DataFrame:
+    """Output rows ``idx`` of ``pdf`` with their totals, built column by column."""
+    data = {c: pdf[c].array.take(idx) for c in cols if c != "total"}
+    data["total"] = totals
+    return pd.DataFrame(data, columns=cols)
+
+
 def _advance(state: GroupState, pdfs: Iterator[pd.DataFrame], out_cols: list[str]) -> Iterator[pd.DataFrame]:
     total, last = 0, None
     if state.exists:
@@ -99,10 +106,11 @@ def _advance(state: GroupState, pdfs: Iterator[pd.DataFrame], out_cols: list[str
     if len(idx) == 0:
         return
     totals = _checked_cumsum(int(total), pdf["amount"].to_numpy(dtype=np.int64)[idx])
-    rows = pdf.iloc[idx]
-    tail = rows.iloc[-1]
-    state.update((int(totals[-1]), int(tail["_us"]), int(tail["partition"]), int(tail["offset"])))
-    yield rows.assign(total=totals)[out_cols]
+    out = _take(pdf, idx, out_cols, totals)
+    last = idx[-1]
+    state.update((int(totals[-1]), int(pdf["_us"].iat[last]), int(pdf["partition"].iat[last]),
+                  int(pdf["offset"].iat[last])))
+    yield out
 
 
 def _customer_step(key, pdfs, state: GroupState):
@@ -142,15 +150,15 @@ def _window_advance(state: GroupState, pdfs: Iterator[pd.DataFrame], size_ms: in
         run = _checked_cumsum(windows.get(int(start), 0), amounts[sel])
         totals[sel] = run
         windows[int(start)] = int(run[-1])
-    rows = pdf.iloc[idx]
-    tail = rows.iloc[-1]
+    out = _take(pdf, idx, ["partition", "offset", "log_time", "customer", "window_start", "window_end", "total"],
+                totals)
+    last = idx[-1]
     keys = sorted(windows)
-    state.update((keys, [windows[k] for k in keys], int(tail["_us"]), int(tail["partition"]), int(tail["offset"])))
+    state.update((keys, [windows[k] for k in keys], int(pdf["_us"].iat[last]), int(pdf["partition"].iat[last]),
+                  int(pdf["offset"].iat[last])))
     if evict:
         state.setTimeoutTimestamp(int(max(keys) + size_ms))
-    yield rows.assign(total=totals)[
-        ["partition", "offset", "log_time", "customer", "window_start", "window_end", "total"]
-    ]
+    yield out
 
 
 def stream_running_totals(tx: DataFrame) -> DataFrame:
