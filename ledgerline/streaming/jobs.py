@@ -72,13 +72,16 @@ def customer_totals_log(log_stream: DataFrame, out: str, checkpoint: str, availa
 
 
 def windowed_totals_log(log_stream: DataFrame, out: str, checkpoint: str, lateness: str | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, customer_key: bool = False) -> StreamingQuery:
     """Window total after every record, written as the rolling totals log
-    (key = customer + 8-byte window start, value = 8-byte total)."""
+    (key = customer + 8-byte window start, value = 8-byte total).
+
+    With ``customer_key`` the key is the customer alone, so compacting the log keeps
+    only each customer's most recently updated window.
+    """
     updates = stream_totals.stream_running_window_totals(classified(log_stream), lateness=lateness)
-    records = updates.withColumn("key", windowed_key(F.col("customer"), F.col("window_start"))).withColumn(
-        "value", long_to_be8(F.col("total"))
-    )
+    key = F.encode(F.col("customer"), "UTF-8") if customer_key else windowed_key(F.col("customer"), F.col("window_start"))
+    records = updates.withColumn("key", key).withColumn("value", long_to_be8(F.col("total")))
     return _start(records, out, checkpoint, "windowed_totals_log", available_now)
 
 

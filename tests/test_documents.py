@@ -54,3 +54,17 @@ def test_shape_documents(spark, tables):
     assert rows and list(rows[0].asDict()) == ["_id", "customer", "amount", "label"]
     old = _old(tables)
     assert {r._id: (r.customer, r.amount, r.label) for r in rows} == {k: (v[0], v[1], v[2]) for k, v in old.items()}
+
+
+def test_shape_allowlist_and_regex_rename(spark):
+    from ledgerline.sinks.documents import shape_documents
+    # Documents made up for the test, with a null field kept as it is.
+    docs = spark.createDataFrame([("1", "C1", 5, None, 7)],
+                                 "_id string, customer string, amount long, category string, occurred long")
+    kept = shape_documents(docs, "allowlist", ["amount"])
+    assert kept.columns == ["_id", "amount"]
+    renamed = shape_documents(docs, "none", rename={"amount": "value"}, rename_regex=[(r"^cat", "kind_")])
+    assert renamed.columns == ["_id", "customer", "value", "kind_egory", "occurred"]
+    assert renamed.first().kind_egory is None
+    unchanged = shape_documents(docs)
+    assert unchanged.collect() == docs.collect()

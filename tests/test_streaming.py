@@ -190,3 +190,22 @@ def test_enriched_documents_stream_is_idempotent_per_position(spark, tmp_path):
         f"{run}/docs")
     assert sorted((r._id, r.category, r.amount) for r in docs.collect()) == [
         ("e:0:0", "Groceries", 100), ("e:0:1", "CG02", 5)]
+
+
+def test_dedupe_with_lateness_bound_drops_repeats_within_it(spark, tmp_path):
+    """A repeat arriving within the lateness bound, in a later micro-batch, is dropped."""
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    first = _record(0, 0, "dean", 1, T, 1)
+    _deliver(spark, src, [first, _record(0, 1, "dean", 2, T, 2)])
+    _deliver(spark, src, [first, _record(0, 2, "dean", 3, T, 3)])
+    stream = file_log_stream(spark, f"{src}/*", max_files_per_trigger=1)
+    jobs.await_all([jobs.deduplicated(stream, f"{run}/out", f"{run}/ckpt", lateness="1 hour")])
+    assert sorted(r.offset for r in spark.read.parquet(f"{run}/out").collect()) == [0, 1, 2]
+
+
+def test_rolling_totals_log_keyed_by_customer(spark, tmp_path):
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    _deliver(spark, src, [_record(0, 0, "dean", 1, T, 1), _record(0, 1, "dean", 2, T + model.WINDOW_MS, 2)])
+    stream = file_log_stream(spark, f"{src}/*")
+    jobs.await_all([jobs.windowed_totals_log(stream, f"{run}/out", f"{run}/ckpt", customer_key=True)])
+    assert {r.key for r in spark.read.parquet(f"{run}/out").collect()} == {b"dean"}
