@@ -209,3 +209,28 @@ def test_rolling_totals_log_keyed_by_customer(spark, tmp_path):
     stream = file_log_stream(spark, f"{src}/*")
     jobs.await_all([jobs.windowed_totals_log(stream, f"{run}/out", f"{run}/ckpt", customer_key=True)])
     assert {r.key for r in spark.read.parquet(f"{run}/out").collect()} == {b"dean"}
+
+
+def test_batch_cuts_do_not_change_the_update_log(spark, odd, tmp_path):
+    """The log split at random points in arrival order, one file per micro-batch,
+    gives the same per-record totals as one batch over everything."""
+    import random
+
+    rows = rows_of(odd, "txn_log")
+    rows.sort(key=lambda r: (r["log_time"], r["partition"], r["offset"]))
+    rng = random.Random(7)
+    cuts = sorted(rng.sample(range(1, len(rows)), 5))
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    for lo, hi in zip([0, *cuts], [*cuts, len(rows)]):
+        chunk = [(r["partition"], r["offset"], r["key"], r["value"], r["log_time"]) for r in rows[lo:hi]]
+        _deliver(spark, src, chunk)
+    clean = model.clean_rows(rows)
+    stream = file_log_stream(spark, f"{src}/*", max_files_per_trigger=1)
+    jobs.await_all([jobs.customer_totals_log(stream, f"{run}/totals", f"{run}/ckpt_totals")])
+    got = {(r.partition, r.offset): (r.customer, r.total) for r in spark.read.parquet(f"{run}/totals").collect()}
+    assert got == model.running_totals(clean)
+    stream = file_log_stream(spark, f"{src}/*", max_files_per_trigger=1)
+    jobs.await_all([jobs.windowed_totals_log(stream, f"{run}/windows", f"{run}/ckpt_windows")])
+    got = {(r.partition, r.offset): (r.customer, r.window_start, r.window_end, r.total)
+           for r in spark.read.parquet(f"{run}/windows").collect()}
+    assert got == model.running_windowed_totals(clean)
