@@ -107,6 +107,8 @@ def prefix_sum(
         # branch only; all branches then share one plan for ``df`` and Spark computes
         # its shuffle once and reuses it.
         rows = rows.withColumn(name, F.coalesce(bucket, F.lit(0).cast("long")))
+    # One shuffle by finest bucket serves both the bucket sums and the row sums.
+    rows = rows.repartition(*keys, *names)
     if exact:
         finest = rows.groupBy(*keys, *names).agg(F.sum(F.col(value)).cast("decimal(38,0)").alias("_s"))
     else:
