@@ -234,3 +234,26 @@ def test_batch_cuts_do_not_change_the_update_log(spark, odd, tmp_path):
     got = {(r.partition, r.offset): (r.customer, r.window_start, r.window_end, r.total)
            for r in spark.read.parquet(f"{run}/windows").collect()}
     assert got == model.running_windowed_totals(clean)
+
+
+def test_streaming_application_fans_out_to_three_logs(spark, data_root):
+    import struct
+
+    tables = os.path.join(data_root, "sf0.001")
+    clean = model.clean_rows(rows_of(tables, "txn_log"))
+    out = streams.run_streaming_application(spark, tables).collect()
+    by_sink = {}
+    for r in out:
+        by_sink.setdefault(r.sink, []).append(r)
+    totals = {(r.partition, r.offset): (r.key.decode(), struct.unpack(">q", r.value)[0])
+              for r in by_sink["customer-total-topic"]}
+    assert totals == model.running_totals(clean)
+    rolling = {(r.partition, r.offset): (r.key[:-8].decode(), struct.unpack(">q", r.key[-8:])[0],
+                                         struct.unpack(">q", r.value)[0])
+               for r in by_sink["customer-rolling-total-topic"]}
+    assert rolling == {k: (c, s, t) for k, (c, s, _e, t) in model.running_windowed_totals(clean).items()}
+    enriched = {(r.partition, r.offset): tuple(json.loads(r.value).values())
+                for r in by_sink["enhanced-transaction-topic"]}
+    exp = {(r.partition, r.offset): (r.customer, r.amount, r.category, r.occurred)
+           for r in batch.enrich_categories(spark, tables).collect()}
+    assert enriched == exp
