@@ -290,7 +290,8 @@ def write_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = enriched_transactions(spark, tables_dir)
     new = documents.as_documents(docs, documents.appended_id(F.col("partition"), F.col("offset")))
     old = read_table(spark, tables_dir, "document_store")
-    return _snapshot(spark, documents.append_documents(old, new), "documents")
+    appended = documents.append_documents(old, new, id_prefix=documents.APPENDED_PREFIX)
+    return _snapshot(spark, appended, "documents")
 
 
 def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

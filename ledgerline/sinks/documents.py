@@ -24,10 +24,14 @@ def position_id(partition: Column, offset: Column) -> Column:
     return F.concat(partition.cast("string"), F.lit(":"), offset.cast("string"))
 
 
+# Prefix of the ids of appended documents.
+APPENDED_PREFIX = "e:"
+
+
 def appended_id(partition: Column, offset: Column) -> Column:
     """Id of a document appended for a log position ("e:4:17"); it cannot clash with
     position ids ("4:17") or 24-digit object ids."""
-    return F.concat(F.lit("e:"), position_id(partition, offset))
+    return F.concat(F.lit(APPENDED_PREFIX), position_id(partition, offset))
 
 
 def as_documents(tx: DataFrame, id_col: Column) -> DataFrame:
@@ -35,10 +39,17 @@ def as_documents(tx: DataFrame, id_col: Column) -> DataFrame:
     return tx.select(id_col.alias("_id"), *DOC_FIELDS)
 
 
-def append_documents(collection: DataFrame, docs: DataFrame) -> DataFrame:
+def append_documents(collection: DataFrame, docs: DataFrame, id_prefix: str | None = None) -> DataFrame:
     """The collection with ``docs`` added; a document whose id is already present is
-    not added again, so appending the same rows twice is harmless."""
-    new = docs.join(collection.select("_id"), "_id", "left_anti")
+    not added again, so appending the same rows twice is harmless.
+
+    When all new ids start with ``id_prefix``, only existing ids with that prefix can
+    clash; the check then reads just those (the prefix filter reaches the scan).
+    """
+    existing = collection.select("_id")
+    if id_prefix is not None:
+        existing = existing.where(F.col("_id").startswith(id_prefix))
+    new = docs.join(existing, "_id", "left_anti")
     return collection.select("_id", *DOC_FIELDS).unionByName(new.select("_id", *DOC_FIELDS))
 
 

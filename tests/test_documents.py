@@ -68,3 +68,15 @@ def test_shape_allowlist_and_regex_rename(spark):
     assert renamed.first().kind_egory is None
     unchanged = shape_documents(docs)
     assert unchanged.collect() == docs.collect()
+
+
+def test_appending_twice_adds_nothing(spark):
+    from ledgerline.sinks.documents import APPENDED_PREFIX, append_documents
+    # Documents made up for the test.
+    old = spark.createDataFrame([("4:17", "C1", 1, "CG01", 5), ("e:0:1", "C2", 2, "Rent", 6)],
+                                "_id string, customer string, amount long, category string, occurred long")
+    new = spark.createDataFrame([("e:0:1", "C2", 2, "Rent", 6), ("e:0:2", "C3", 3, "", 7)], old.schema)
+    once = append_documents(old, new, id_prefix=APPENDED_PREFIX)
+    assert sorted(r._id for r in once.collect()) == ["4:17", "e:0:1", "e:0:2"]
+    twice = append_documents(once, new, id_prefix=APPENDED_PREFIX)
+    assert sorted(r._id for r in twice.collect()) == ["4:17", "e:0:1", "e:0:2"]
