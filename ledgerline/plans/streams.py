@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.schemas import TOTAL_LOG
+from ledgerline.schemas import ENHANCED_TRANSACTIONS_TOPIC, ROLLING_TOTALS_TOPIC, TOTAL_LOG, TOTALS_TOPIC
 from ledgerline.session import fresh_dir
 from ledgerline.sources import categories
 from ledgerline.sources.tables import read_table
@@ -115,10 +115,10 @@ def run_streaming_application(spark: SparkSession, tables_dir: str) -> DataFrame
     ])
     cols = ["partition", "offset", "key", "value"]
     return (
-        spark.read.parquet(f"{run}/customer_totals").select(F.lit("customer-total-topic").alias("sink"), *cols)
+        spark.read.parquet(f"{run}/customer_totals").select(F.lit(TOTALS_TOPIC).alias("sink"), *cols)
         .unionByName(spark.read.parquet(f"{run}/rolling_totals").select(
-            F.lit("customer-rolling-total-topic").alias("sink"), *cols))
+            F.lit(ROLLING_TOTALS_TOPIC).alias("sink"), *cols))
         .unionByName(spark.read.parquet(f"{run}/enriched").select(
-            F.lit("enhanced-transaction-topic").alias("sink"), *cols))
+            F.lit(ENHANCED_TRANSACTIONS_TOPIC).alias("sink"), *cols))
     )
 

@@ -51,6 +51,13 @@ DOCUMENTS = T.StructType([
     T.StructField("occurred", T.LongType()),
 ])
 
+# Names of the logs (topics) the application reads and writes.
+TRANSACTIONS_TOPIC = "transaction-topic"
+CATEGORIES_TOPIC = "category-topic"
+ENHANCED_TRANSACTIONS_TOPIC = "enhanced-transaction-topic"
+TOTALS_TOPIC = "customer-total-topic"
+ROLLING_TOTALS_TOPIC = "customer-rolling-total-topic"
+
 # Table name -> declared schema, for the tables read by name from a folder.
 TABLES = {
     "txn_log": LOG,

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.codec import be8_to_long, utf8_text
 from ledgerline.functions.timefn import WINDOW_MS
+from ledgerline.schemas import ROLLING_TOTALS_TOPIC, TOTALS_TOPIC
 from ledgerline.sources.tables import drop_copies
 
-TOTALS_TOPIC = "customer-total-topic"
-ROLLING_TOTALS_TOPIC = "customer-rolling-total-topic"
-
 
 def replay_as_text(log: DataFrame) -> DataFrame:
     """One row per position, key and value as UTF-8 text (invalid sequences as U+FFFD).
