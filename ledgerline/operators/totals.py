@@ -72,6 +72,35 @@ def monthly_totals(tx: DataFrame) -> DataFrame:
     )
 
 
+def window_activity(tx: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Per customer and tumbling window: transactions, spend and the first and last
+    event time, for statements. Columns: customer, window_start, window_end,
+    transactions, total, first_occurred, last_occurred."""
+    return (
+        with_window(tx, size_ms)
+        .groupBy("customer", "window_start", "window_end")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            _sum_checked("amount", "window total").alias("total"),
+            F.min("occurred").alias("first_occurred"),
+            F.max("occurred").alias("last_occurred"),
+        )
+    )
+
+
+def late_share(tx: DataFrame, lateness_ms: int = 86_400_000) -> DataFrame:
+    """Per log partition and UTC day of broker time: transactions, how many trail broker
+    time by more than ``lateness_ms``, and their share, for watching producers.
+    Columns: partition, day, transactions, late, late_share."""
+    lag = epoch_ms(F.col("log_time")).cast("decimal(20,0)") - F.col("occurred").cast("decimal(20,0)")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("log_time") / F.lit(86_400)).cast("int"))
+    counts = tx.groupBy("partition", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count(F.when(lag > F.lit(lateness_ms), F.lit(1))).alias("late"),
+    )
+    return counts.withColumn("late_share", F.col("late") / F.col("transactions"))
+
+
 def category_totals(tx: DataFrame) -> DataFrame:
     """Spend per customer and category text. Columns: customer, category, total."""
     return tx.groupBy("customer", "category").agg(_sum_checked("amount", "category total").alias("total"))

@@ -198,6 +198,16 @@ def windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.windowed_totals(clean_transactions(spark, tables_dir))
 
 
+def customer_window_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer and 30-day window: count, spend, first and last event time."""
+    return totals.window_activity(clean_transactions(spark, tables_dir))
+
+
+def late_share_by_partition(spark: SparkSession, tables_dir: str, lateness_ms: int = 86_400_000) -> DataFrame:
+    """Per log partition and day: share of transactions more than a day late."""
+    return totals.late_share(clean_transactions(spark, tables_dir, keep=("log_time",)), lateness_ms)
+
+
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per customer per UTC calendar month."""
     return totals.monthly_totals(clean_transactions(spark, tables_dir))

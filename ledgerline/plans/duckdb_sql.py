@@ -229,3 +229,25 @@ WHERE d._id NOT IN (SELECT _id FROM docs) AND d._id NOT IN (SELECT _id FROM gone
 
 UPSERTED_DOCUMENTS = _UPSERTED.replace("{deletes}", "FALSE")
 UPSERTED_DOCUMENTS_WITH_DELETES = _UPSERTED.replace("{deletes}", "TRUE")
+
+CUSTOMER_WINDOW_ACTIVITY = f"""
+WITH {_CLEAN_TRANSACTIONS},
+w AS (SELECT customer, amount, occurred,
+             occurred - (((occurred % 2592000000) + 2592000000) % 2592000000) AS window_start
+      FROM clean)
+SELECT customer, window_start, window_start + 2592000000 AS window_end,
+       count(*) AS transactions, CAST(sum(amount) AS BIGINT) AS total,
+       min(occurred) AS first_occurred, max(occurred) AS last_occurred
+FROM w GROUP BY customer, window_start
+"""
+
+LATE_SHARE_BY_PARTITION = f"""
+WITH {_CLEAN_TRANSACTIONS},
+d AS (SELECT "partition",
+             DATE '1970-01-01' + CAST(floor(epoch_us(log_time) / 86400000000) AS INTEGER) AS day,
+             (epoch_us(log_time) // 1000) - occurred > 86400000 AS is_late
+      FROM clean)
+SELECT "partition", day, count(*) AS transactions, count(*) FILTER (WHERE is_late) AS late,
+       count(*) FILTER (WHERE is_late) / count(*) AS late_share
+FROM d GROUP BY "partition", day
+"""

@@ -17,6 +17,8 @@ CASES = {
     "customer_totals": sql.CUSTOMER_TOTALS,
     "windowed_totals": sql.WINDOWED_TOTALS,
     "monthly_totals": sql.MONTHLY_TOTALS,
+    "customer_window_activity": sql.CUSTOMER_WINDOW_ACTIVITY,
+    "late_share_by_partition": sql.LATE_SHARE_BY_PARTITION,
     "running_totals": sql.RUNNING_TOTALS,
     "running_windowed_totals": sql.RUNNING_WINDOWED_TOTALS,
     "rolling_total_by_customer": sql.ROLLING_TOTAL_BY_CUSTOMER,

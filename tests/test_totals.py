@@ -1,5 +1,7 @@
 """Totals and running totals against plain-Python versions of the same rules."""
 
+import datetime
+
 import model
 from conftest import rows_of
 
@@ -83,3 +85,26 @@ def test_late_transactions(spark, tables):
     got = {(r.partition, r.offset): (r.customer, r.occurred, r.lag_ms)
            for r in batch.late_transactions(spark, tables).collect()}
     assert got == exp
+
+
+def test_customer_window_activity(spark, tables):
+    clean = _clean(tables)
+    exp = {}
+    for c, a, _k, o, _t in clean.values():
+        key = (c, o - o % model.WINDOW_MS)
+        n, s, lo, hi = exp.get(key, (0, 0, o, o))
+        exp[key] = (n + 1, s + a, min(lo, o), max(hi, o))
+    got = {(r.customer, r.window_start): (r.transactions, r.total, r.first_occurred, r.last_occurred)
+           for r in batch.customer_window_activity(spark, tables).collect()}
+    assert got == exp
+
+
+def test_late_share_by_partition(spark, tables):
+    clean = _clean(tables)
+    exp = {}
+    for (p, _o), (_c, _a, _k, occ, t) in clean.items():
+        key = (p, t.astimezone(datetime.timezone.utc).date())
+        n, late = exp.get(key, (0, 0))
+        exp[key] = (n + 1, late + (model._ms(t) - occ > 86_400_000))
+    got = {(r.partition, r.day): (r.transactions, r.late) for r in batch.late_share_by_partition(spark, tables).collect()}
+    assert got == exp
