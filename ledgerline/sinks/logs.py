@@ -76,3 +76,11 @@ def write_log(records: DataFrame, path: str, partitions: int = LOG_PARTITIONS) -
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a log written by :func:`write_log`."""
     return spark.read.parquet(path)
+
+
+def publish_to_kafka(records: DataFrame, servers: str, topic: str) -> None:
+    """Send records (``key``, ``value`` binary columns) to a Kafka topic; the producer
+    partitions by key, so records of one key share a partition in the order sent.
+    Needs the Spark Kafka connector on the class path."""
+    (records.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())

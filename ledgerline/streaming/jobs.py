@@ -43,6 +43,20 @@ def _start_batches(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
+def to_kafka(records: DataFrame, servers: str, topic: str, checkpoint: str, name: str,
+             available_now: bool = True) -> StreamingQuery:
+    """Stream records (``key``, ``value``) to a Kafka topic instead of a file log; the
+    Kafka sink is at-least-once, so readers deduplicate by source position.
+    Needs the Spark Kafka connector on the class path."""
+    writer = (
+        records.select("key", "value").writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers).option("topic", topic)
+        .option("checkpointLocation", checkpoint).queryName(name)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with an available-now trigger; re-raise a failure."""
     for q in queries:
