@@ -8,6 +8,7 @@ per batch id in overwrite mode, which makes a replayed batch replace itself.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -26,11 +27,16 @@ POSITION = ["partition", "offset"]
 TX_COLUMNS = ["partition", "offset", "customer", "amount", "category", "occurred"]
 
 
+def _unique(name: str) -> str:
+    """A query name that cannot clash with another active query of the same job."""
+    return f"{name}-{uuid.uuid4().hex[:8]}"
+
+
 def _start(df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool = True,
            mode: str = "append") -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet").outputMode(mode)
-        .option("path", path).option("checkpointLocation", checkpoint).queryName(name)
+        .option("path", path).option("checkpointLocation", checkpoint).queryName(_unique(name))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -38,7 +44,10 @@ def _start(df: DataFrame, path: str, checkpoint: str, name: str, available_now:
 
 def _start_batches(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, name: str,
                    available_now: bool = True, mode: str = "append") -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(fn).outputMode(mode).option("checkpointLocation", checkpoint).queryName(name)
+    writer = (
+        df.writeStream.foreachBatch(fn).outputMode(mode)
+        .option("checkpointLocation", checkpoint).queryName(_unique(name))
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -51,7 +60,7 @@ def to_kafka(records: DataFrame, servers: str, topic: str, checkpoint: str, name
     writer = (
         records.select("key", "value").writeStream.format("kafka")
         .option("kafka.bootstrap.servers", servers).option("topic", topic)
-        .option("checkpointLocation", checkpoint).queryName(name)
+        .option("checkpointLocation", checkpoint).queryName(_unique(name))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
