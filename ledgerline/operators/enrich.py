@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.codec import checked_long
 from ledgerline.operators.joins import bounded_broadcast
 
 
@@ -27,15 +28,7 @@ def enrich_categories(tx: DataFrame, categories: DataFrame, checked: DataFrame |
     return joined.select(*[label.alias(c) if c == "category" else F.col(c) for c in tx.columns])
 
 
-def enrich_categories_asof(tx: DataFrame, periods: DataFrame) -> DataFrame:
-    """Label in force at each transaction's event time ``occurred``.
-
-    ``periods`` holds ``code, label, from_ms, to_ms`` with disjoint half-open periods
-    per code (label null for a deletion, to_ms null when open). The join is an
-    equi-join on the code with a range condition; the period table is broadcast
-    behind a size check, so each transaction probes only the periods of its code.
-    A deletion or a time before the code's first record keeps the code.
-    """
+def _asof_joined(tx: DataFrame, periods: DataFrame) -> DataFrame:
     lookup = bounded_broadcast(periods.select("code", "label", "from_ms", "to_ms"))
     lookup = lookup.select(
         F.col("code").alias("_code"), F.col("label").alias("_label"),
@@ -46,6 +39,30 @@ def enrich_categories_asof(tx: DataFrame, periods: DataFrame) -> DataFrame:
         & (lookup["_from"] <= tx["occurred"])
         & (lookup["_to"].isNull() | (tx["occurred"] < lookup["_to"]))
     )
-    joined = tx.join(lookup, cond, "left")
+    return tx.join(lookup, cond, "left")
+
+
+def unknown_codes(tx: DataFrame, periods: DataFrame) -> DataFrame:
+    """Transactions whose code had no label in force at their event time, per UTC day
+    of event time and code: codes missing from the lookup, deleted, or used before
+    their first label. Columns: day, code, transactions, total."""
+    joined = _asof_joined(tx, periods).where(F.col("_label").isNull())
+    days = ((F.col("occurred") - F.pmod(F.col("occurred"), F.lit(86_400_000))) / F.lit(86_400_000)).cast("int")
+    return joined.groupBy(F.date_from_unix_date(days).alias("day"), F.col("category").alias("code")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        checked_long(F.try_sum("amount"), "unknown-code total").alias("total"),
+    )
+
+
+def enrich_categories_asof(tx: DataFrame, periods: DataFrame) -> DataFrame:
+    """Label in force at each transaction's event time ``occurred``.
+
+    ``periods`` holds ``code, label, from_ms, to_ms`` with disjoint half-open periods
+    per code (label null for a deletion, to_ms null when open). The join is an
+    equi-join on the code with a range condition; the period table is broadcast
+    behind a size check, so each transaction probes only the periods of its code.
+    A deletion or a time before the code's first record keeps the code.
+    """
+    joined = _asof_joined(tx, periods)
     label = F.coalesce(F.col("_label"), F.col("category"))
     return joined.select(*[label.alias(c) if c == "category" else F.col(c) for c in tx.columns])

@@ -181,6 +181,13 @@ def enrich_categories_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.enrich_categories_asof(tx, periods).select(*TX_COLUMNS)
 
 
+def unknown_category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day and code, transactions whose code had no label in force then."""
+    tx = clean_transactions(spark, tables_dir)
+    periods = categories.label_periods(_log(spark, tables_dir, "category_log"))
+    return enrich.unknown_codes(tx, periods)
+
+
 def label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per customer and category after enrichment."""
     return totals.category_totals(enriched_transactions(spark, tables_dir))

@@ -120,3 +120,20 @@ def test_enrich_json_round_trip(spark, tables):
     got = {(r.src_partition, r.src_offset): tuple(json.loads(r.value.decode()).values()) for r in out}
     assert got == enriched
     assert all(r.key == json.loads(r.value.decode())["customer"].encode() for r in out)
+
+
+def test_unknown_category_codes(spark, tables):
+    import datetime
+    clean = model.clean_rows(rows_of(tables, "txn_log"))
+    recs = model.category_records(rows_of(tables, "category_log"))
+    by_code = {}
+    for r in recs:
+        by_code.setdefault(r[0], []).append(r)
+    exp = {}
+    for c, a, k, o, _t in clean.values():
+        if model.label_at(by_code.get(k, []), k, o) is None:
+            day = (datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=o)).date()
+            n, s = exp.get((day, k), (0, 0))
+            exp[(day, k)] = (n + 1, s + a)
+    got = {(r.day, r.code): (r.transactions, r.total) for r in batch.unknown_category_codes(spark, tables).collect()}
+    assert got == exp
