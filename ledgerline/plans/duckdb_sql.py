@@ -251,3 +251,19 @@ SELECT "partition", day, count(*) AS transactions, count(*) FILTER (WHERE is_lat
        count(*) FILTER (WHERE is_late) / count(*) AS late_share
 FROM d GROUP BY "partition", day
 """
+
+UNKNOWN_CATEGORY_CODES = f"""
+WITH {_CLEAN_TRANSACTIONS}, {_CATEGORY_TABLE},
+periods AS (
+  SELECT code, label, epoch_us(log_time) // 1000 AS from_ms,
+         epoch_us(lead(log_time) OVER (PARTITION BY code ORDER BY log_time, "offset", "partition")) // 1000 AS to_ms
+  FROM cat_records),
+misses AS (
+  SELECT t.category, t.amount, t.occurred
+  FROM clean t LEFT JOIN periods p
+    ON t.category = p.code AND p.from_ms <= t.occurred AND (p.to_ms IS NULL OR t.occurred < p.to_ms)
+  WHERE p.label IS NULL)
+SELECT DATE '1970-01-01' + CAST(floor(occurred / 86400000.0) AS INTEGER) AS day, category AS code,
+       count(*) AS transactions, CAST(sum(amount) AS BIGINT) AS total
+FROM misses GROUP BY 1, 2
+"""

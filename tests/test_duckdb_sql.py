@@ -31,6 +31,7 @@ CASES = {
     "enrich_categories": sql.ENRICHED_TRANSACTIONS,
     "enrich_categories_asof": sql.ENRICHED_TRANSACTIONS_ASOF,
     "label_totals": sql.LABEL_TOTALS,
+    "unknown_category_codes": sql.UNKNOWN_CATEGORY_CODES,
     "compact_by_key": sql.COMPACTED_TOTAL_LOGS,
     "load_category_lines": sql.CATEGORY_LINE_RECORDS,
     "seed_category_table": sql.SEEDED_CATEGORY_TABLE,
