@@ -43,8 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     conf = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        conf = jdir.get() if jdir.isDefined() else None
+        conf = spark.sparkContext.getCheckpointDir()
     if conf:
         return conf.rstrip("/")
     if not _is_local(spark):
@@ -61,7 +60,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give the context a reliable checkpoint folder in the shared folder if it has none,
     so ``DataFrame.checkpoint()`` can cut long lineages."""
     base = shared_dir(spark)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
 
 
