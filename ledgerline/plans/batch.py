@@ -68,7 +68,9 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch ingest: write the typed transaction table and the quarantine; return the table.
 
     Both are written to new folders, so a rerun gives equal tables and never
-    overwrites what an earlier run wrote.
+    overwrites what an earlier run wrote. The log is parsed and its copies removed
+    once; the result is kept on executor disk for the two writes (a lost executor's
+    blocks are recomputed from the lineage) and released afterwards.
     """
     log = _log(spark, tables_dir)
     decoded = transactions.decode_once(log, keep=("log_time",)).persist(StorageLevel.DISK_ONLY)

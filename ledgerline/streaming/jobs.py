@@ -2,8 +2,9 @@
 
 Every query has its own checkpoint (state and progress), so a stopped job resumes
 where it left off. Outputs are written with the file sink, whose commit log makes
-each micro-batch land exactly once, or with ``foreachBatch`` writing one folder
-per batch id in overwrite mode, which makes a replayed batch replace itself.
+each micro-batch land exactly once, or with ``foreachBatch`` writing its own folder
+per batch id in overwrite mode: a batch replayed after a failure carries the same
+input, and replaces the output its earlier attempt left in that folder.
 """
 
 from __future__ import annotations
