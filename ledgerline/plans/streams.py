@@ -79,6 +79,18 @@ def stream_enrich_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out").select(*TX_COLUMNS)
 
 
+def stream_label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live spend per customer and label, the lookup re-read for every micro-batch.
+    Returns the current totals (customer, category, total)."""
+    run = fresh_dir(spark, "stream_label_totals")
+
+    def lookup() -> DataFrame:
+        return categories.category_table(read_table(spark, tables_dir, "category_log"))
+
+    jobs.await_all([jobs.label_totals(_txn_stream(spark, tables_dir), lookup, f"{run}/out", f"{run}/checkpoint")])
+    return jobs.read_label_totals(spark, f"{run}/out")
+
+
 def stream_compact_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live compacted view of the totals changelogs."""
     run = fresh_dir(spark, "stream_compact_totals")

@@ -12,11 +12,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.codec import long_to_be8, transaction_json
+from ledgerline.functions.codec import checked_long, long_to_be8, transaction_json
 from ledgerline.operators.enrich import enrich_categories
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.sinks.documents import appended_id, as_documents
@@ -174,6 +174,45 @@ def enriched_documents(log_stream: DataFrame, lookup: Callable[[], DataFrame], o
     return _start_batches(tx, write_batch, checkpoint, "enriched_documents", available_now)
 
 
+def label_totals(log_stream: DataFrame, lookup: Callable[[], DataFrame], out: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Live spend per customer and label. Each micro-batch is enriched with the lookup
+    as it is when the batch runs, summed per (customer, label) and written as that
+    batch's changes to its own folder; :func:`read_label_totals` and
+    :func:`read_label_total_updates` fold them. Only Spark operators, no Python state."""
+    tx = decoded_once(log_stream)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        labels = bounded_broadcast(lookup())
+        rows = enrich_categories(batch.select(*TX_COLUMNS), labels, checked=labels)
+        changes = rows.groupBy("customer", "category").agg(
+            F.count(F.lit(1)).alias("transactions"),
+            checked_long(F.try_sum("amount"), "label total change").alias("change"),
+        )
+        changes.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return _start_batches(tx, write_batch, checkpoint, "label_totals", available_now)
+
+
+def read_label_totals(spark, out: str) -> DataFrame:
+    """Current spend per customer and label: the sum of all batches' changes."""
+    changes = spark.read.parquet(out)
+    return changes.groupBy("customer", "category").agg(
+        checked_long(F.try_sum("change"), "label total").alias("total")
+    )
+
+
+def read_label_total_updates(spark, out: str) -> DataFrame:
+    """The update log: after each batch, the new total of every (customer, label) it touched."""
+    changes = spark.read.parquet(out)
+    upto = Window.partitionBy("customer", "category").orderBy("batch_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return changes.select(
+        "batch_id", "customer", "category",
+        checked_long(F.sum(F.col("change").cast("decimal(38,0)")).over(upto), "label total").alias("total"),
+    )
+
+
 def compacted(total_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Live compacted view of a changelog: the state store keeps the last record per
     (topic, key) by (offset, partition); each micro-batch writes the keys it changed

@@ -257,3 +257,28 @@ def test_streaming_application_fans_out_to_three_logs(spark, data_root):
     exp = {(r.partition, r.offset): (r.customer, r.amount, r.category, r.occurred)
            for r in batch.enrich_categories(spark, tables).collect()}
     assert enriched == exp
+
+
+def test_stream_label_totals_equal_batch(spark, odd):
+    exp = sorted(tuple(r) for r in batch.label_totals(spark, odd).collect())
+    got = sorted(tuple(r) for r in streams.stream_label_totals(spark, odd).collect())
+    assert got == exp
+
+
+def test_label_total_updates_follow_lookup_changes(spark, tmp_path):
+    """A label added between batches applies from the next batch on."""
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    labels = {"CG01": "Rent"}
+
+    def lookup():
+        return spark.createDataFrame(sorted(labels.items()), "code string, label string")
+
+    _deliver(spark, src, [_record(0, 0, "dean", 10, T, 1, "CG01"), _record(0, 1, "dean", 5, T, 2, "CG02")])
+    jobs.await_all([jobs.label_totals(file_log_stream(spark, f"{src}/*"), lookup, f"{run}/out", f"{run}/ckpt")])
+    labels["CG02"] = "Rent"
+    _deliver(spark, src, [_record(0, 2, "dean", 7, T, 3, "CG02")])
+    jobs.await_all([jobs.label_totals(file_log_stream(spark, f"{src}/*"), lookup, f"{run}/out", f"{run}/ckpt")])
+    totals = sorted(tuple(r) for r in jobs.read_label_totals(spark, f"{run}/out").collect())
+    assert totals == [("dean", "CG02", 5), ("dean", "Rent", 17)]
+    updates = sorted((r.batch_id, r.category, r.total) for r in jobs.read_label_total_updates(spark, f"{run}/out").collect())
+    assert updates == [(0, "CG02", 5), (0, "Rent", 10), (1, "Rent", 17)]
