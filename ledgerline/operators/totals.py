@@ -216,6 +216,18 @@ def latest_window_per_customer(running: DataFrame) -> DataFrame:
     return rows.groupBy("customer").agg(last.alias("_w")).select("customer", "_w.*")
 
 
+def daily_closing_balances(running: DataFrame) -> DataFrame:
+    """Each customer's balance at the end of every UTC day of broker time with activity:
+    the running total of its last transaction that day in arrival order.
+
+    ``running`` is :func:`running_totals` keeping ``log_time``. Partial aggregation
+    keeps one candidate per (customer, day) per task. Columns: customer, day, balance.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("log_time") / F.lit(86_400)).cast("int"))
+    last = F.max_by(F.col("total"), F.struct("log_time", "partition", "offset"))
+    return running.groupBy("customer", day.alias("day")).agg(last.alias("balance"))
+
+
 def trailing_totals(tx: DataFrame, range_ms: int = WINDOW_MS) -> DataFrame:
     """Spend of the customer over (occurred - range, occurred] at each transaction.
 

@@ -227,6 +227,12 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.running_totals(clean_transactions(spark, tables_dir, keep=("log_time",)))
 
 
+def daily_closing_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's balance at the end of every day with activity."""
+    tx = clean_transactions(spark, tables_dir, keep=("log_time",))
+    return totals.daily_closing_balances(totals.running_totals(tx, keep=("log_time",)))
+
+
 def running_windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window total after every transaction in arrival order."""
     return totals.running_windowed_totals(clean_transactions(spark, tables_dir, keep=("log_time",)))

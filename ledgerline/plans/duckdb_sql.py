@@ -267,3 +267,16 @@ SELECT DATE '1970-01-01' + CAST(floor(occurred / 86400000.0) AS INTEGER) AS day,
        count(*) AS transactions, CAST(sum(amount) AS BIGINT) AS total
 FROM misses GROUP BY 1, 2
 """
+
+DAILY_CLOSING_BALANCES = f"""
+WITH {_CLEAN_TRANSACTIONS},
+r AS (SELECT customer, log_time, "partition", "offset",
+             DATE '1970-01-01' + CAST(floor(epoch_us(log_time) / 86400000000) AS INTEGER) AS day,
+             sum(amount) OVER (PARTITION BY customer ORDER BY log_time, "partition", "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+      FROM clean),
+last AS (SELECT *, row_number() OVER (PARTITION BY customer, day
+                                      ORDER BY log_time DESC, "partition" DESC, "offset" DESC) AS rn
+         FROM r)
+SELECT customer, day, CAST(total AS BIGINT) AS balance FROM last WHERE rn = 1
+"""

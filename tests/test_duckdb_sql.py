@@ -20,6 +20,7 @@ CASES = {
     "customer_window_activity": sql.CUSTOMER_WINDOW_ACTIVITY,
     "late_share_by_partition": sql.LATE_SHARE_BY_PARTITION,
     "running_totals": sql.RUNNING_TOTALS,
+    "daily_closing_balances": sql.DAILY_CLOSING_BALANCES,
     "running_windowed_totals": sql.RUNNING_WINDOWED_TOTALS,
     "rolling_total_by_customer": sql.ROLLING_TOTAL_BY_CUSTOMER,
     "trailing_totals": sql.TRAILING_TOTALS,

@@ -108,3 +108,14 @@ def test_late_share_by_partition(spark, tables):
         exp[key] = (n + 1, late + (model._ms(t) - occ > 86_400_000))
     got = {(r.partition, r.day): (r.transactions, r.late) for r in batch.late_share_by_partition(spark, tables).collect()}
     assert got == exp
+
+
+def test_daily_closing_balances(spark, tables):
+    clean = _clean(tables)
+    running = model.running_totals(clean)
+    exp = {}
+    for pos, v in sorted(clean.items(), key=lambda kv: (kv[1][4], kv[0][0], kv[0][1])):
+        day = v[4].astimezone(datetime.timezone.utc).date()
+        exp[(v[0], day)] = running[pos][1]
+    got = {(r.customer, r.day): r.balance for r in batch.daily_closing_balances(spark, tables).collect()}
+    assert got == exp
