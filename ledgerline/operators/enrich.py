@@ -66,3 +66,19 @@ def enrich_categories_asof(tx: DataFrame, periods: DataFrame) -> DataFrame:
     joined = _asof_joined(tx, periods)
     label = F.coalesce(F.col("_label"), F.col("category"))
     return joined.select(*[label.alias(c) if c == "category" else F.col(c) for c in tx.columns])
+
+
+def label_edit_impact(tx: DataFrame, categories: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per code, the transactions whose current label differs from the label in force at
+    their event time: what a later label edit rewrote. Both lookups are broadcast
+    behind size checks, so the transactions are not shuffled for them.
+    Columns: code, transactions, total."""
+    rows = tx.select("partition", "offset", "amount", "occurred", "category",
+                     F.col("category").alias("code"))
+    current = enrich_categories(rows, categories).withColumnRenamed("category", "current")
+    both = enrich_categories_asof(current.withColumn("category", F.col("code")), periods)
+    changed = both.where(~F.col("current").eqNullSafe(F.col("category")))
+    return changed.groupBy("code").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        checked_long(F.try_sum("amount"), "label edit total").alias("total"),
+    )

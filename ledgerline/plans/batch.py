@@ -190,6 +190,13 @@ def unknown_category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.unknown_codes(tx, periods)
 
 
+def label_edit_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code, transactions whose current label differs from the one at their event time."""
+    tx = clean_transactions(spark, tables_dir)
+    log = _log(spark, tables_dir, "category_log")
+    return enrich.label_edit_impact(tx, categories.category_table(log), categories.label_periods(log))
+
+
 def label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per customer and category after enrichment."""
     return totals.category_totals(enriched_transactions(spark, tables_dir))

@@ -137,3 +137,20 @@ def test_unknown_category_codes(spark, tables):
             exp[(day, k)] = (n + 1, s + a)
     got = {(r.day, r.code): (r.transactions, r.total) for r in batch.unknown_category_codes(spark, tables).collect()}
     assert got == exp
+
+
+def test_label_edit_impact(spark, tables):
+    clean = model.clean_rows(rows_of(tables, "txn_log"))
+    cats = model.category_table(rows_of(tables, "category_log"))
+    recs = model.category_records(rows_of(tables, "category_log"))
+    by_code = {}
+    for r in recs:
+        by_code.setdefault(r[0], []).append(r)
+    exp = {}
+    for c, a, k, o, _t in clean.values():
+        at = model.label_at(by_code.get(k, []), k, o)
+        if cats.get(k, k) != (k if at is None else at):
+            n, s = exp.get(k, (0, 0))
+            exp[k] = (n + 1, s + a)
+    got = {r.code: (r.transactions, r.total) for r in batch.label_edit_impact(spark, tables).collect()}
+    assert got == exp
