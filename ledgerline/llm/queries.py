@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language_id, near_duplicates, packing, quality, surrogates, tokens, toxicity, url_rules, warc
+from ledgerline.llm import decontamination, language_id, near_duplicates, packing, quality, repeated_text, surrogates, tokens, toxicity, url_rules, warc
 from ledgerline.llm.training import held_out
 from ledgerline.session import fresh_dir
 from ledgerline.sources.tables import table_path
@@ -104,3 +104,10 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> Dat
     """All documents with personal data in their texts replaced by consistent surrogates."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, surrogate_key(spark))
+
+
+def documents_without_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that documents with smaller ids hold."""
+    found = repeated_text.remove_repeated_text(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
