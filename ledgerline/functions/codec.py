@@ -15,12 +15,16 @@ LONG_MAX = 2**63 - 1
 # JSON white space: the only characters allowed around the payload object.
 JSON_WHITESPACE = " \t\n\r"
 
+# The payload is parsed between two marks that carry its hash. Only a text that is exactly one JSON object leaves
+# one object between equal marks; anything after it breaks the frame.
 # customer and category are parsed as variants so their JSON type can be checked
 # (a number or object there must not pass as text); amount and occurred are parsed
 # straight to 64-bit integers, which rejects quoted numbers, decimals, exponents
 # and values beyond 64 bits.
+_MARK = "~mark~"
 _PAYLOAD_SCHEMA = (
-    "customer VARIANT, amount BIGINT, category VARIANT, occurred BIGINT, _corrupt_record STRING"
+    f"framed ARRAY<STRUCT<customer: VARIANT, amount: BIGINT, category: VARIANT, occurred: BIGINT, `{_MARK}`: BIGINT>>, "
+    "_corrupt_record STRING"
 )
 _PAYLOAD_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -58,21 +62,6 @@ def _is_text_or_null(v: Column) -> Column:
     return v.isNull() | F.schema_of_variant(v).isin("STRING", "VOID")
 
 
-# Inside one JSON object, a closing brace is followed by a comma, another closing
-# bracket or the end; "}" then white space then "{" outside string literals means a
-# second top-level object follows the first.
-_OBJECT_AFTER_OBJECT = r"\}[ \t\r\n]*\{"
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
-
-
-def _second_object(text: Column) -> Column:
-    """True when a second object follows the first (the JSON parser stops after the first).
-    The cheap pattern test runs first; string literals are blanked only when it hits."""
-    return text.rlike(_OBJECT_AFTER_OBJECT) & F.regexp_replace(
-        text, F.lit(_STRING_LITERAL), F.lit('""')
-    ).rlike(_OBJECT_AFTER_OBJECT)
-
-
 def _payload_checks(raw: Column, text: Column):
     """(present, framed) conditions checked before the JSON parser runs."""
     present = raw.isNotNull() & (F.octet_length(raw) > 0)
@@ -80,16 +69,31 @@ def _payload_checks(raw: Column, text: Column):
         F.is_valid_utf8(text)
         & F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
         & F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
-        & ~_second_object(text)
     )
     return present, framed
 
 
+def _framed(text: Column) -> Column:
+    """The text as the middle element of an array, between two marks with the text's hash."""
+    mark = F.concat(F.lit(f'{{"{_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    return F.concat(F.lit('{"framed":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+
+
 def parse_payload(raw: Column) -> Column:
     """Parse a JSON transaction payload (binary or string) into a struct; null when it is not framed as an object."""
     text = raw.cast("string")
     present, framed = _payload_checks(raw, text)
-    return F.when(present & framed, F.from_json(text, _PAYLOAD_SCHEMA, _PAYLOAD_OPTIONS))
+    return F.when(present & framed, F.from_json(_framed(text), _PAYLOAD_SCHEMA, _PAYLOAD_OPTIONS))
+
+
+def _transaction(parsed: Column) -> Column:
+    return F.get(parsed["framed"], F.lit(1))
+
+
+def _one_object(parsed: Column) -> Column:
+    """Whether the text was one JSON value: it alone stands between the two marks."""
+    marks = [F.get(parsed["framed"], F.lit(k))[_MARK] for k in (0, 2)]
+    return F.coalesce((F.size(parsed["framed"]) == 3) & (marks[0] == marks[1]), F.lit(False))
 
 
 def payload_ok(parsed: Column) -> Column:
@@ -97,21 +101,31 @@ def payload_ok(parsed: Column) -> Column:
     return (
         parsed.isNotNull()
         & parsed["_corrupt_record"].isNull()
-        & _is_text_or_null(parsed["customer"])
-        & _is_text_or_null(parsed["category"])
+        & _one_object(parsed)
+        & _transaction(parsed).isNotNull()
+        & _is_text_or_null(_transaction(parsed)["customer"])
+        & _is_text_or_null(_transaction(parsed)["category"])
     )
 
 
 def payload_fields(parsed: Column) -> dict[str, Column]:
     """The four decoded fields with their defaults for absent or null values."""
+    fields = _transaction(parsed)
     return {
-        "customer": F.coalesce(F.variant_get(parsed["customer"], "$", "string"), F.lit(DEFAULT_CUSTOMER)),
-        "amount": F.coalesce(parsed["amount"], F.lit(DEFAULT_AMOUNT).cast("long")),
-        "category": F.coalesce(F.variant_get(parsed["category"], "$", "string"), F.lit(DEFAULT_CATEGORY)),
-        "occurred": F.coalesce(parsed["occurred"], F.lit(DEFAULT_OCCURRED).cast("long")),
+        "customer": F.coalesce(F.try_variant_get(fields["customer"], "$", "string"), F.lit(DEFAULT_CUSTOMER)),
+        "amount": F.coalesce(fields["amount"], F.lit(DEFAULT_AMOUNT).cast("long")),
+        "category": F.coalesce(F.try_variant_get(fields["category"], "$", "string"), F.lit(DEFAULT_CATEGORY)),
+        "occurred": F.coalesce(fields["occurred"], F.lit(DEFAULT_OCCURRED).cast("long")),
     }
 
 
+def _one_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value: followed by 0 in an array, it leaves two elements."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    last, more = F.try_variant_get(pair, "$[1]", "int"), F.try_variant_get(pair, "$[2]", "variant")
+    return F.coalesce((last == 0) & more.isNull(), F.lit(False))
+
+
 def payload_reason(raw: Column, parsed: Column) -> Column:
     """Why a payload does not decode; null when it does. Only bad rows reach the later branches."""
     text = raw.cast("string")
@@ -121,10 +135,10 @@ def payload_reason(raw: Column, parsed: Column) -> Column:
         .when(F.octet_length(raw) == 0, F.lit("empty value"))
         .when(~F.is_valid_utf8(text), F.lit("invalid UTF-8"))
         .when(~framed, F.lit("not a JSON object"))
-        .when(F.try_parse_json(text).isNull(), F.lit("malformed JSON"))
+        .when(~_one_value(text), F.lit("malformed JSON"))
         .when(parsed["_corrupt_record"].isNotNull(), F.lit("amount or occurred is not a 64-bit integer"))
-        .when(~_is_text_or_null(parsed["customer"]), F.lit("customer is not a string"))
-        .when(~_is_text_or_null(parsed["category"]), F.lit("category is not a string"))
+        .when(~_is_text_or_null(_transaction(parsed)["customer"]), F.lit("customer is not a string"))
+        .when(~_is_text_or_null(_transaction(parsed)["category"]), F.lit("category is not a string"))
     )
 
 
@@ -140,8 +154,7 @@ def transaction_json(customer: Column, amount: Column, category: Column, occurre
 def checked_long(value: Column, what: str) -> Column:
     """A long-valued total, raising an error instead of wrapping when it left 64 bits.
 
-    ``value`` is null exactly when an overflowing sum (try_sum / try_add) gave up,
-    or it is a wider number (decimal) to be range-checked here.
+    ``value`` is a wider number (decimal) to be range-checked here; it is null when even that overflowed.
     """
     return F.when(
         value.isNotNull() & value.between(F.lit(LONG_MIN), F.lit(LONG_MAX)), value.cast("long")

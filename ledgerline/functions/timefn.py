@@ -13,6 +13,8 @@ WINDOW_MS = 30 * DAY_MS
 # Range of epoch milliseconds that a Spark timestamp (microseconds) can hold.
 _MAX_TS_MS = (2**63 - 1) // 1000
 _MIN_TS_MS = -(2**63) // 1000 + 1
+# Days around the epoch for which calendar dates are worked out: about 290,000 years, as for timestamps.
+_MAX_DAYS = _MAX_TS_MS // DAY_MS
 
 
 def event_time(occurred_ms: Column) -> Column:
@@ -27,17 +29,22 @@ def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
-def floor_to(ms: Column, size_ms: int) -> Column:
-    """Largest multiple of ``size_ms`` not above ``ms`` (floor, also for negative times)."""
-    return ms - F.pmod(ms, F.lit(size_ms))
+def window_index(ms: Column, size_ms: int) -> Column:
+    """Number of the epoch-aligned window of ``size_ms`` that holds ``ms``; defined for every 64-bit time."""
+    size = F.lit(size_ms).cast("long")
+    whole = F.call_function("div", ms, size)
+    return whole - F.when(ms % size < 0, 1).otherwise(0).cast("long")
 
 
 def window_start(occurred_ms: Column, size_ms: int = WINDOW_MS) -> Column:
-    """Start of the epoch-aligned tumbling window of ``size_ms`` that holds ``occurred_ms``."""
-    return floor_to(occurred_ms, size_ms)
+    """Start of the epoch-aligned tumbling window of ``size_ms`` that holds ``occurred_ms``.
+
+    Null where the start lies before the first 64-bit millisecond.
+    """
+    return F.try_multiply(window_index(occurred_ms, size_ms), F.lit(size_ms).cast("long"))
 
 
 def utc_month(occurred_ms: Column) -> Column:
-    """First day of the UTC calendar month holding the instant ``occurred_ms``."""
-    days = ((occurred_ms - F.pmod(occurred_ms, F.lit(DAY_MS))) / F.lit(DAY_MS)).cast("int")
-    return F.trunc(F.date_from_unix_date(days), "month")
+    """First day of the UTC calendar month holding the instant ``occurred_ms``; null beyond the range of dates."""
+    days = window_index(occurred_ms, DAY_MS)
+    return F.trunc(F.date_from_unix_date(F.when(F.abs(days) <= _MAX_DAYS, days).cast("int")), "month")

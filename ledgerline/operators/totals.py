@@ -12,8 +12,8 @@ splits each key's rows into nested time buckets (hour, second), sums each bucket
 small bucket tables, and sums rows only within a (key, second) group. A hot key
 is thus spread over as many tasks as it has active seconds.
 
-Every sum is checked: a total outside signed 64 bits raises an error instead of
-wrapping, whatever the session's ANSI setting.
+Every sum is exact: only a total outside signed 64 bits raises an error, in whatever
+order its amounts come and whatever the session's ANSI setting.
 """
 
 from __future__ import annotations
@@ -22,10 +22,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ledgerline.functions.codec import LONG_MAX, checked_long
-from ledgerline.functions.timefn import WINDOW_MS, epoch_ms, utc_month, window_start
+from ledgerline.functions.timefn import WINDOW_MS, epoch_ms, utc_month, window_index, window_start
 
 # Widths of the two levels of time buckets that split a key's rows for prefix sums:
 # an hour, then a second. A key's rows in one second are summed by one task; the
@@ -36,8 +35,13 @@ FINE_BUCKET_MS = 1_000
 ARRIVAL = ["log_time", "partition", "offset"]
 
 
+def _exact(col: str) -> Column:
+    """A 64-bit amount as a decimal, whose sums can't overflow on the way to a total that fits."""
+    return F.col(col).cast("decimal(20,0)")
+
+
 def _sum_checked(col: str, what: str) -> Column:
-    return checked_long(F.try_sum(F.col(col)), what)
+    return checked_long(F.sum(_exact(col)), what)
 
 
 def customer_totals(tx: DataFrame) -> DataFrame:
@@ -46,9 +50,13 @@ def customer_totals(tx: DataFrame) -> DataFrame:
 
 
 def with_window(tx: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Adds the epoch-aligned tumbling window [window_start, window_end) of ``occurred``."""
+    """Adds the epoch-aligned tumbling window [window_start, window_end) of ``occurred``.
+
+    A bound that 64 bits cannot hold is null; the row stays and counts in that window.
+    """
     start = window_start(F.col("occurred"), size_ms)
-    return tx.withColumn("window_start", start).withColumn("window_end", F.col("window_start") + F.lit(size_ms))
+    end = F.try_multiply(window_index(F.col("occurred"), size_ms) + 1, F.lit(size_ms).cast("long"))
+    return tx.withColumn("window_start", start).withColumn("window_end", end)
 
 
 def windowed_totals(tx: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -126,9 +134,6 @@ def prefix_sum(
     has the columns of ``df`` plus ``out``.
     """
     keys, order = list(keys), list(order)
-    # Long values are summed as longs (checked); decimal values are summed exactly and
-    # only the resulting totals are range-checked.
-    exact = isinstance(df.schema[value].dataType, DecimalType)
     names = [f"_b{i}" for i in range(len(buckets))]
     rows = df
     for name, bucket in zip(names, buckets):
@@ -138,11 +143,7 @@ def prefix_sum(
         rows = rows.withColumn(name, F.coalesce(bucket, F.lit(0).cast("long")))
     # One shuffle by finest bucket serves both the bucket sums and the row sums.
     rows = rows.repartition(*keys, *names)
-    if exact:
-        finest = rows.groupBy(*keys, *names).agg(F.sum(F.col(value)).cast("decimal(38,0)").alias("_s"))
-    else:
-        finest = rows.groupBy(*keys, *names).agg(F.try_sum(F.col(value)).alias("_s"))
-        finest = finest.withColumn("_s", checked_long(F.col("_s"), f"{out} of one bucket").cast("decimal(38,0)"))
+    finest = rows.groupBy(*keys, *names).agg(F.sum(_exact(value)).cast("decimal(38,0)").alias("_s"))
     carry = None
     for level in range(len(names)):
         outer, here = names[:level], names[level]
@@ -159,11 +160,7 @@ def prefix_sum(
         Window.partitionBy(*keys, *names).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    if exact:
-        within = rows.withColumn("_within", F.sum(F.col(value)).over(upto))
-    else:
-        within = rows.withColumn("_within", F.try_sum(F.col(value)).over(upto))
-        within = within.withColumn("_within", checked_long(F.col("_within"), out))
+    within = rows.withColumn("_within", F.sum(_exact(value)).over(upto))
     joined = within.join(carry, on=[*keys, *names], how="inner")
     total = F.col("_carry").cast("decimal(38,0)") + F.col("_within").cast("decimal(38,0)")
     return joined.withColumn(out, checked_long(total, out)).drop(*names, "_carry", "_within")
@@ -197,8 +194,9 @@ def running_windowed_totals(tx: DataFrame, size_ms: int = WINDOW_MS, keep=()) ->
 
     Columns: partition, offset, customer, window_start, window_end, total, plus ``keep``.
     """
-    rows = with_window(tx, size_ms)
-    out = prefix_sum(rows, ["customer", "window_start", "window_end"], ARRIVAL, arrival_buckets(), "amount")
+    # The window's number is never null, unlike its bounds, so it can be a join key.
+    rows = with_window(tx, size_ms).withColumn("_window", window_index(F.col("occurred"), size_ms))
+    out = prefix_sum(rows, ["customer", "_window"], ARRIVAL, arrival_buckets(), "amount")
     return out.select("partition", "offset", "customer", "window_start", "window_end", "total", *keep)
 
 
