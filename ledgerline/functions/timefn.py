@@ -48,3 +48,9 @@ def utc_month(occurred_ms: Column) -> Column:
     """First day of the UTC calendar month holding the instant ``occurred_ms``; null beyond the range of dates."""
     days = window_index(occurred_ms, DAY_MS)
     return F.trunc(F.date_from_unix_date(F.when(F.abs(days) <= _MAX_DAYS, days).cast("int")), "month")
+
+
+def statement_month(occurred_ms: Column) -> Column:
+    """As :func:`utc_month`, but null outside years 1 to 9999, the range of calendar dates in statements."""
+    month = utc_month(occurred_ms)
+    return F.when(month.between(F.lit("0001-01-01").cast("date"), F.lit("9999-12-01").cast("date")), month)

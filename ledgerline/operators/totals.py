@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codec import LONG_MAX, checked_long
-from ledgerline.functions.timefn import WINDOW_MS, epoch_ms, utc_month, window_index, window_start
+from ledgerline.functions.timefn import DAY_MS, WINDOW_MS, epoch_ms, statement_month, utc_month, window_index, window_start
 
 # Widths of the two levels of time buckets that split a key's rows for prefix sums:
 # an hour, then a second. A key's rows in one second are summed by one task; the
@@ -121,6 +121,7 @@ def prefix_sum(
     buckets: Sequence[Column],
     value: str,
     out: str = "total",
+    initial: str | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per ``keys`` in ``order``, inclusive of the current row.
 
@@ -131,7 +132,8 @@ def prefix_sum(
     partitioned by the coarser levels, and rows are summed only within their finest
     bucket. No task sees more than one finest bucket of one key, or more than the
     buckets of one coarser bucket, so a hot key spreads over many tasks. The result
-    has the columns of ``df`` plus ``out``.
+    has the columns of ``df`` plus ``out``. ``initial`` names a column with the key's
+    sum before the first row (null: 0).
     """
     keys, order = list(keys), list(order)
     names = [f"_b{i}" for i in range(len(buckets))]
@@ -163,6 +165,8 @@ def prefix_sum(
     within = rows.withColumn("_within", F.sum(_exact(value)).over(upto))
     joined = within.join(carry, on=[*keys, *names], how="inner")
     total = F.col("_carry").cast("decimal(38,0)") + F.col("_within").cast("decimal(38,0)")
+    if initial:
+        total = total + F.coalesce(F.col(initial), F.lit(0)).cast("decimal(38,0)")
     return joined.withColumn(out, checked_long(total, out)).drop(*names, "_carry", "_within")
 
 
@@ -263,3 +267,47 @@ def late_transactions(tx: DataFrame, lateness_ms: int = 86_400_000) -> DataFrame
         "partition", "offset", "customer", "occurred", "log_time",
         F.when(F.col("_lag") <= F.lit(LONG_MAX), F.col("_lag").cast("long")).alias("lag_ms"),
     )
+
+
+def label_mix(tx: DataFrame) -> DataFrame:
+    """How each customer's spend in a month divides among the categories of ``tx``.
+
+    ``share`` is the part of the customer's spend of that month, null where that is 0.
+    Instants outside years 1 to 9999 share the month null.
+    Columns: customer, month, category, total, share.
+    """
+    parts = tx.groupBy("customer", statement_month(F.col("occurred")).alias("month"), "category").agg(F.sum(_exact("amount")).alias("_part"))
+    whole = F.sum("_part").over(Window.partitionBy("customer", "month"))
+    return parts.withColumn("_whole", checked_long(whole, "monthly sum")).select(
+        "customer", "month", "category", checked_long(F.col("_part"), "label total").alias("total"),
+        F.when(F.col("_whole") != 0, F.col("_part").cast("double") / F.col("_whole")).alias("share"))
+
+
+def restated_months(tx: DataFrame) -> DataFrame:
+    """Monthly totals that changed after the month had ended, because transactions arrived late.
+
+    A transaction is late when its broker time is at or after the first instant of the month after its own.
+    Instants outside years 1 to 9999 are left out.
+    Columns: customer, month, closed_total (without late ones), final_total, late_count.
+    """
+    rows = tx.withColumn("month", statement_month(F.col("occurred"))).where(F.col("month").isNotNull())
+    end_ms = F.unix_date(F.add_months("month", 1)).cast("long") * DAY_MS
+    late = epoch_ms(F.col("log_time")) >= end_ms
+    sums = rows.groupBy("customer", "month").agg(
+        F.coalesce(F.sum(F.when(~late, _exact("amount"))), F.lit(0)).alias("_closed"),
+        F.sum(_exact("amount")).alias("_final"), F.count(F.when(late, 1)).alias("late_count"))
+    return sums.where("late_count > 0").select(
+        "customer", "month", checked_long(F.col("_closed"), "closed total").alias("closed_total"),
+        checked_long(F.col("_final"), "final total").alias("final_total"), "late_count")
+
+
+def repeated_transactions(tx: DataFrame) -> DataFrame:
+    """Transactions with equal content at two or more log positions: payments that may have been sent twice.
+
+    ``surplus`` is the amount of all copies but one.
+    Columns: customer, amount, category, occurred, copies, surplus, first_time, last_time.
+    """
+    content = ["customer", "amount", "category", "occurred"]
+    found = tx.groupBy(*content).agg(F.count(F.lit(1)).alias("copies"), F.min("log_time").alias("first_time"), F.max("log_time").alias("last_time"))
+    surplus = _exact("amount") * (F.col("copies") - 1).cast("decimal(18,0)")
+    return found.where("copies > 1").select(*content, "copies", checked_long(surplus, "surplus").alias("surplus"), "first_time", "last_time")

@@ -8,11 +8,13 @@ document snapshots) write to fresh folders under the session's shared folder
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import changelog, enrich, totals
+from ledgerline.schemas import ROLLING_TOTALS_TOPIC, TOTALS_TOPIC
 from ledgerline.session import ensure_checkpoint_dir, fresh_dir
 from ledgerline.sinks import documents, logs
 from ledgerline.sources import categories, transactions
@@ -68,23 +70,23 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch ingest: write the typed transaction table and the quarantine; return the table.
 
     Both are written to new folders, so a rerun gives equal tables and never
-    overwrites what an earlier run wrote. The log is parsed and its copies removed
-    once; the result is kept on executor disk for the two writes (a lost executor's
-    blocks are recomputed from the lineage) and released afterwards.
+    overwrites what an earlier run wrote. The log is parsed once, into a staging table
+    in the shared folder that is split by whether a record decodes.
     """
-    log = _log(spark, tables_dir)
-    decoded = transactions.decode_once(log, keep=("log_time",)).persist(StorageLevel.DISK_ONLY)
-    typed = transactions.with_event_time(decoded.where(F.col("_ok"))).select(*TX_COLUMNS, "event_time", "log_time")
-    quarantine = decoded.where(~F.col("_ok")).select("partition", "offset", "payload", "reason")
     out = fresh_dir(spark, "ingest_transactions")
-    try:
-        typed.write.parquet(f"{out}/transactions")
-        quarantine.write.parquet(f"{out}/quarantine")
-    finally:
-        decoded.unpersist()
+    decoded = _staged(transactions.decode_once(_log(spark, tables_dir), keep=("log_time",)), f"{out}/staged")
+    typed = transactions.with_event_time(decoded.where(F.col("_ok"))).select(*TX_COLUMNS, "event_time", "log_time")
+    typed.write.parquet(f"{out}/transactions")
+    decoded.where(~F.col("_ok")).select("partition", "offset", "payload", "reason").write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/transactions")
 
 
+def _staged(decoded: DataFrame, path: str) -> DataFrame:
+    """Decoded records written once, split by ``_ok``, so that each later read opens its own half only."""
+    decoded.write.partitionBy("_ok").parquet(path)
+    return decoded.sparkSession.read.schema(decoded.schema).parquet(path)
+
+
 def ingest_payload_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the relational payload table: write typed rows and rejects; return the rows.
 
@@ -92,14 +94,10 @@ def ingest_payload_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     source would use ``spark.read.jdbc(column="id", lowerBound, upperBound,
     numPartitions)``), and the id is kept as the arrival order.
     """
-    rows = read_table(spark, tables_dir, "payload_rows")
-    decoded = transactions.decode_payload_rows(rows).persist(StorageLevel.DISK_ONLY)
     out = fresh_dir(spark, "ingest_payload_table")
-    try:
-        decoded.where(F.col("_ok")).select("id", *transactions.FIELDS).write.parquet(f"{out}/transactions")
-        decoded.where(~F.col("_ok")).select("id", "payload", "reason").write.parquet(f"{out}/rejects")
-    finally:
-        decoded.unpersist()
+    decoded = _staged(transactions.decode_payload_rows(read_table(spark, tables_dir, "payload_rows")), f"{out}/staged")
+    decoded.where(F.col("_ok")).select("id", *transactions.FIELDS).write.parquet(f"{out}/transactions")
+    decoded.where(~F.col("_ok")).select("id", "payload", "reason").write.parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/transactions")
 
 
@@ -158,6 +156,12 @@ def read_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categories.read_change_feed(read_table(spark, tables_dir, "category_changes"))
 
 
+def filter_change_feed(spark: SparkSession, tables_dir: str,
+                       condition: str = "operationType in ('insert', 'update', 'replace')") -> DataFrame:
+    """Change events that meet a condition, as category log rows; by default all that set a label."""
+    return categories.read_change_feed(read_table(spark, tables_dir, "category_changes"), condition)
+
+
 def sync_categories_from_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current category lookup maintained from the change feed."""
     return categories.sync_categories(read_table(spark, tables_dir, "category_changes"))
@@ -229,6 +233,21 @@ def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.monthly_totals(clean_transactions(spark, tables_dir))
 
 
+def monthly_label_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each customer's spend in a month divides among the current labels."""
+    return totals.label_mix(enriched_transactions(spark, tables_dir))
+
+
+def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals that late transactions changed after their month had ended."""
+    return totals.restated_months(clean_transactions(spark, tables_dir, keep=("log_time",)))
+
+
+def repeated_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions recorded at several log positions with equal content, and the amount at stake."""
+    return totals.repeated_transactions(clean_transactions(spark, tables_dir, keep=("log_time",)))
+
+
 def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance after every transaction in arrival order."""
     return totals.running_totals(clean_transactions(spark, tables_dir, keep=("log_time",)))
@@ -310,6 +329,17 @@ def compact_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog.compact_by_key(read_table(spark, tables_dir, "total_log"))
 
 
+def reconcile_total_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of both published totals logs that are missing, unexpected or wrong against the transaction log."""
+    tx = clean_transactions(spark, tables_dir)
+    customer = F.encode(F.col("customer"), "UTF-8")
+    balances = totals.customer_totals(tx).select(F.lit(TOTALS_TOPIC).alias("topic"), customer.alias("key"), "total")
+    windows = totals.windowed_totals(tx).where("window_start is not null").select(
+        F.lit(ROLLING_TOTALS_TOPIC).alias("topic"), logs.windowed_key(F.col("customer"), F.col("window_start")).alias("key"), "total")
+    published = compact_by_key(spark, tables_dir).where(F.col("topic").isin(TOTALS_TOPIC, ROLLING_TOTALS_TOPIC))
+    return changelog.reconcile_totals(published, balances.union(windows))
+
+
 # --- documents --------------------------------------------------------------
 
 def _snapshot(spark: SparkSession, collection: DataFrame, name: str) -> DataFrame:
@@ -320,7 +350,7 @@ def _snapshot(spark: SparkSession, collection: DataFrame, name: str) -> DataFram
 def write_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every enriched transaction to the document collection."""
     docs = enriched_transactions(spark, tables_dir)
-    new = documents.as_documents(docs, documents.appended_id(F.col("partition"), F.col("offset")))
+    new = documents.as_documents(docs, documents.appended_id(F.col("partition"), F.col("offset"), uuid.uuid4().hex))
     old = read_table(spark, tables_dir, "document_store")
     appended = documents.append_documents(old, new, id_prefix=documents.APPENDED_PREFIX)
     return _snapshot(spark, appended, "documents")
@@ -357,5 +387,5 @@ def connector_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookup = categories.sync_categories(read_table(spark, tables_dir, "category_changes"))
     tx = clean_transactions(spark, tables_dir)
     docs = enrich.enrich_categories(tx, lookup)
-    new = documents.as_documents(docs, documents.appended_id(F.col("partition"), F.col("offset")))
+    new = documents.as_documents(docs, documents.appended_id(F.col("partition"), F.col("offset"), uuid.uuid4().hex))
     return _snapshot(spark, new, "enriched_documents")

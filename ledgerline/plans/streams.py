@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.schemas import ENHANCED_TRANSACTIONS_TOPIC, ROLLING_TOTALS_TOPIC, TOTAL_LOG, TOTALS_TOPIC
+from ledgerline.functions.timefn import DAY_MS
+from ledgerline.schemas import ENHANCED_TRANSACTIONS_TOPIC, ROLLING_TOTALS_TOPIC, TABLES, TOTAL_LOG, TOTALS_TOPIC
 from ledgerline.session import fresh_dir
 from ledgerline.sources import categories
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import jobs
-from ledgerline.streaming.sources import table_stream
+from ledgerline.streaming.sources import file_log_stream, table_stream
 
 TX_COLUMNS = ["partition", "offset", "customer", "amount", "category", "occurred"]
 
@@ -101,13 +102,54 @@ def stream_compact_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reprocess_from_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild all totals from the first record with fresh state and fresh outputs,
-    then compact the totals log to the current balance per customer."""
+    then add up the changes of all batches to the current balance per customer."""
     run = fresh_dir(spark, "reprocess_from_start")
-    jobs.await_all([jobs.customer_totals_log(_txn_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint")])
-    log = spark.read.parquet(f"{run}/out")
-    # Compaction keeps each key's last update in arrival order.
-    last = F.max_by(F.col("total"), F.struct("log_time", "partition", "offset"))
-    return log.groupBy("customer").agg(last.alias("total"))
+    jobs.await_all([jobs.balances(_txn_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint")])
+    return jobs.read_balances(spark, f"{run}/out")
+
+
+def stream_late_transactions(spark: SparkSession, tables_dir: str, lateness_ms: int = DAY_MS) -> DataFrame:
+    """Late transactions live: one row per record that trails its own broker time by more than the bound."""
+    run = fresh_dir(spark, "stream_late_transactions")
+    jobs.await_all([jobs.late_transactions(_txn_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint", lateness_ms)])
+    return spark.read.parquet(f"{run}/out").select("partition", "offset", "customer", "occurred", "log_time", "lag_ms")
+
+
+def stream_sync_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category lookup as it follows the collection's change feed, after the feed's last event."""
+    run = fresh_dir(spark, "stream_sync_categories")
+    changes = table_stream(spark, tables_dir, "category_changes", schema=TABLES["category_changes"])
+    jobs.await_all([jobs.category_changes(changes, f"{run}/out", f"{run}/checkpoint")])
+    return jobs.read_categories(spark, f"{run}/out")
+
+
+def stream_write_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document collection with every enriched transaction appended as it arrived."""
+    run = fresh_dir(spark, "stream_write_documents")
+
+    def lookup() -> DataFrame:
+        return categories.category_table(read_table(spark, tables_dir, "category_log"))
+
+    jobs.await_all([jobs.enriched_documents(_txn_stream(spark, tables_dir), lookup, f"{run}/out", f"{run}/checkpoint")])
+    columns = ["_id", "customer", "amount", "category", "occurred"]
+    return read_table(spark, tables_dir, "document_store").select(*columns).union(spark.read.parquet(f"{run}/out").select(*columns))
+
+
+def resume_streaming_after_stop(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+    """The running totals stream, stopped and restarted from its checkpoint between the parts of the log.
+
+    The log is delivered in ``parts`` of equal broker-time shares; the result is the update log over all runs.
+    """
+    run = fresh_dir(spark, "resume_streaming_after_stop")
+    log = read_table(spark, tables_dir, "txn_log")
+    time = F.unix_micros("log_time")
+    cuts = log.agg(F.percentile_approx(time, [k / parts for k in range(1, parts)], 10000).alias("cuts")).first()["cuts"] or []
+    part = sum((F.when(time >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    for k in range(parts):
+        log.where(part == k).write.parquet(f"{run}/source/part-{k:03d}")
+        stream = file_log_stream(spark, f"{run}/source/*")
+        jobs.await_all([jobs.customer_totals_log(stream, f"{run}/out", f"{run}/checkpoint")])
+    return spark.read.parquet(f"{run}/out").select("partition", "offset", "customer", "total")
 
 
 def run_streaming_application(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,4 +175,3 @@ def run_streaming_application(spark: SparkSession, tables_dir: str) -> DataFrame
         .unionByName(spark.read.parquet(f"{run}/enriched").select(
             F.lit(ENHANCED_TRANSACTIONS_TOPIC).alias("sink"), *cols))
     )
-

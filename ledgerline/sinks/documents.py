@@ -28,10 +28,12 @@ def position_id(partition: Column, offset: Column) -> Column:
 APPENDED_PREFIX = "e:"
 
 
-def appended_id(partition: Column, offset: Column) -> Column:
-    """Id of a document appended for a log position ("e:4:17"); it cannot clash with
-    position ids ("4:17") or 24-digit object ids."""
-    return F.concat(F.lit(APPENDED_PREFIX), position_id(partition, offset))
+def appended_id(partition: Column, offset: Column, run: str) -> Column:
+    """Id of a document that an append run adds for a log position ("e:4:17:9f3c").
+
+    A retry within the run gives the same id, another run a new one; neither can clash
+    with position ids ("4:17") or 24-digit object ids."""
+    return F.concat(F.lit(APPENDED_PREFIX), position_id(partition, offset), F.lit(f":{run}"))
 
 
 def as_documents(tx: DataFrame, id_col: Column) -> DataFrame:

@@ -6,7 +6,7 @@ with the transaction volume; still, nothing here collects it to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codec import utf8_text
@@ -118,13 +118,16 @@ def seed_category_table(lines: DataFrame) -> DataFrame:
     return records.groupBy("code").agg(last).select("code", "_last.label", "_last.line_no")
 
 
-def read_change_feed(changes: DataFrame) -> DataFrame:
+def read_change_feed(changes: DataFrame, condition: Column | str | None = None) -> DataFrame:
     """Change events of the category collection as a keyed category log.
 
+    Only events that meet ``condition``, on any of their fields, are passed on.
+
     One row per distinct offset with a document key; drop and invalidate events give
     none. Inserts, updates and replaces carry the looked-up label; deletes a null one.
     Columns: offset, cluster_time, operationType, code, label.
     """
+    changes = changes if condition is None else changes.where(condition)
     events = drop_copies(changes).where(F.col("documentKey").isNotNull())
     label = F.when(F.col("operationType") == "delete", F.lit(None).cast("string")).otherwise(
         F.col("fullDocument.label")

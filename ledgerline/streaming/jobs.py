@@ -9,22 +9,29 @@ input, and replaces the output its earlier attempt left in that folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.codec import checked_long, long_to_be8, transaction_json
+from ledgerline.functions.timefn import DAY_MS
+from ledgerline.operators import totals
 from ledgerline.operators.enrich import enrich_categories
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.sinks.documents import appended_id, as_documents
 from ledgerline.sinks.logs import windowed_key
-from ledgerline.sources import transactions
+from ledgerline.sources import categories, transactions
+from ledgerline.streaming import progress
 from ledgerline.streaming import totals as stream_totals
 
 POSITION = ["partition", "offset"]
+# Further attempts at a failed write of documents.
+RETRIES = 3
 TX_COLUMNS = ["partition", "offset", "customer", "amount", "category", "occurred"]
 
 
@@ -75,24 +82,40 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def classified(log_stream: DataFrame) -> DataFrame:
-    """Every record of a log stream with ``_ok`` and its decoded fields (repeats still present)."""
-    return transactions.classify(log_stream, keep=("log_time",)).select(
-        *POSITION, "log_time", "_ok", *transactions.FIELDS
-    )
+def _start_new(log_stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, name: str,
+               available_now: bool = True) -> StreamingQuery:
+    """Start a job that gets each micro-batch's records whose log position was not passed on before."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fn(progress.unseen(batch, f"{checkpoint}/passed_on", batch_id), batch_id)
 
+    return _start_batches(log_stream, run, checkpoint, name, available_now)
 
-def decoded_once(log_stream: DataFrame) -> DataFrame:
-    """Decoded transactions of a log stream, each position passed on once (state per position)."""
-    return classified(log_stream).dropDuplicates(POSITION).where(F.col("_ok")).drop("_ok")
+
+def _decoded(records: DataFrame) -> DataFrame:
+    """Decoded transactions of a micro-batch with their broker time, each position once."""
+    rows = transactions.classify(records, keep=("log_time",)).select(*POSITION, "log_time", "_ok", *transactions.FIELDS)
+    return transactions.first_per_key(rows).where(F.col("_ok")).drop("_ok")
 
 
 def customer_totals_log(log_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Balance after every record, written as the customer totals log
     (key = UTF-8 customer, value = 8-byte total) with the source position."""
-    updates = stream_totals.stream_running_totals(classified(log_stream))
-    records = updates.withColumn("key", F.encode("customer", "UTF-8")).withColumn("value", long_to_be8(F.col("total")))
-    return _start(records, out, checkpoint, "customer_totals_log", available_now)
+    state = f"{checkpoint}/balances"
+
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        updates = stream_totals.batch_totals(_decoded(records), state, batch_id).select(*POSITION, "log_time", "customer", "total")
+        log = updates.withColumn("key", F.encode("customer", "UTF-8")).withColumn("value", long_to_be8(F.col("total")))
+        stream_totals.keep_totals(_written(log, out, batch_id), state, batch_id)
+
+    return _start_new(log_stream, write_batch, checkpoint, "customer_totals_log", available_now)
+
+
+def _written(rows: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """A batch's rows, written to the batch's own folder of ``out`` and read back."""
+    folder = progress.batch_folder(out, batch_id)
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def windowed_totals_log(log_stream: DataFrame, out: str, checkpoint: str, lateness: str | None = None,
@@ -100,27 +123,60 @@ def windowed_totals_log(log_stream: DataFrame, out: str, checkpoint: str, latene
     """Window total after every record, written as the rolling totals log
     (key = customer + 8-byte window start, value = 8-byte total).
 
-    With ``customer_key`` the key is the customer alone, so compacting the log keeps
-    only each customer's most recently updated window.
+    With ``lateness`` (e.g. "1 day"), records whose window ended that long before their
+    own broker time are dropped. With ``customer_key`` the key is the customer alone, so
+    compacting the log keeps only each customer's most recently updated window.
     """
-    updates = stream_totals.stream_running_window_totals(classified(log_stream), lateness=lateness)
-    key = F.encode(F.col("customer"), "UTF-8") if customer_key else windowed_key(F.col("customer"), F.col("window_start"))
-    records = updates.withColumn("key", key).withColumn("value", long_to_be8(F.col("total")))
-    return _start(records, out, checkpoint, "windowed_totals_log", available_now)
+    state = f"{checkpoint}/balances"
+    late_ms = None if lateness is None else stream_totals.lateness_ms(log_stream.sparkSession, lateness)
+
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        updates = stream_totals.batch_window_totals(_decoded(records), state, batch_id, late_ms=late_ms)
+        key = F.encode(F.col("customer"), "UTF-8") if customer_key else windowed_key(F.col("customer"), F.col("window_start"))
+        log = updates.select(*POSITION, "log_time", "customer", "window", "window_start", "window_end", "total", key.alias("key"),
+                             long_to_be8(F.col("total")).alias("value"))
+        reached = progress.horizon(records.sparkSession, f"{checkpoint}/passed_on", batch_id) if late_ms is not None else None
+        stream_totals.keep_window_totals(_written(log, out, batch_id), state, batch_id, late_ms=late_ms, reached_ms=reached)
+
+    return _start_new(log_stream, write_batch, checkpoint, "windowed_totals_log", available_now)
+
+
+def balances(log_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Each customer's balance, rebuilt batch by batch without an update per record; see :func:`read_balances`."""
+
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        changes = _decoded(records).groupBy("customer").agg(F.sum(F.col("amount").cast("decimal(20,0)")).cast("decimal(38,0)").alias("change"))
+        _written(changes, out, batch_id)
+
+    return _start_new(log_stream, write_batch, checkpoint, "balances", available_now)
+
+
+def read_balances(spark, out: str) -> DataFrame:
+    """Current balance per customer: the sum of all batches' changes."""
+    return spark.read.parquet(out).groupBy("customer").agg(checked_long(F.sum("change"), "customer total").alias("total"))
+
+
+def late_transactions(log_stream: DataFrame, out: str, checkpoint: str, lateness_ms: int = DAY_MS,
+                      available_now: bool = True) -> StreamingQuery:
+    """One row per transaction whose event time trails its own broker time by more than ``lateness_ms``."""
+
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        _written(totals.late_transactions(_decoded(records), lateness_ms), out, batch_id)
+
+    return _start_new(log_stream, write_batch, checkpoint, "late_transactions", available_now)
 
 
 def deduplicated(log_stream: DataFrame, out: str, checkpoint: str, lateness: str | None = None,
                  available_now: bool = True) -> StreamingQuery:
     """Pass each log position on once across batches and restarts.
 
-    Without ``lateness`` the seen positions stay in state for good (a repeat is
-    dropped however late it comes). With it, positions older than the watermark on
-    ``log_time`` are forgotten, bounding state.
+    Without ``lateness`` a repeat is dropped however late it comes; the positions seen take one bit each. With it,
+    positions older than the watermark on ``log_time`` are forgotten.
     """
     if lateness is None:
-        unique = log_stream.dropDuplicates(POSITION)
-    else:
-        unique = log_stream.withWatermark("log_time", lateness).dropDuplicatesWithinWatermark(POSITION)
+        return _start_new(log_stream, lambda records, batch_id: _written(records.distinct(), out, batch_id), checkpoint,
+                          "deduplicated_log", available_now)
+    unique = log_stream.withWatermark("log_time", lateness).dropDuplicatesWithinWatermark(POSITION)
     return _start(unique, out, checkpoint, "deduplicated_log", available_now)
 
 
@@ -128,50 +184,74 @@ def ingest(log_stream: DataFrame, table: str, quarantine: str, checkpoints: str,
            available_now: bool = True) -> list[StreamingQuery]:
     """Typed transaction table and quarantine from a log stream, one query and
     checkpoint per output; a position repeated later is written once."""
-    rows = transactions.classify(log_stream, keep=("log_time",))
-    good = rows.select(*POSITION, "_ok", *transactions.FIELDS, "log_time").dropDuplicates(POSITION)
-    good = transactions.with_event_time(good.where(F.col("_ok"))).select(*TX_COLUMNS, "event_time", "log_time")
-    bad = rows.select(*POSITION, "_ok", "payload", "reason").dropDuplicates(POSITION)
-    bad = bad.where(~F.col("_ok")).drop("_ok")
+
+    def write_good(records: DataFrame, batch_id: int) -> None:
+        _written(transactions.with_event_time(_decoded(records)).select(*TX_COLUMNS, "event_time", "log_time"), table, batch_id)
+
+    def write_bad(records: DataFrame, batch_id: int) -> None:
+        rows = transactions.classify(records).select(*POSITION, "_ok", "payload", "reason")
+        _written(transactions.first_per_key(rows).where(~F.col("_ok")).drop("_ok"), quarantine, batch_id)
+
     return [
-        _start(good, table, f"{checkpoints}/transactions", "ingest_transactions", available_now),
-        _start(bad, quarantine, f"{checkpoints}/quarantine", "ingest_quarantine", available_now),
+        _start_new(log_stream, write_good, f"{checkpoints}/transactions", "ingest_transactions", available_now),
+        _start_new(log_stream, write_bad, f"{checkpoints}/quarantine", "ingest_quarantine", available_now),
     ]
 
 
+def category_changes(change_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each event of the category change feed once to the keyed category log in ``out``, deletions as null
+    labels. :func:`read_categories` gives the lookup at any time."""
+    positioned = change_stream.withColumns({"partition": F.lit(0), "log_time": F.col("cluster_time")})
+
+    def write_batch(events: DataFrame, batch_id: int) -> None:
+        _written(categories.read_change_feed(events.drop("partition", "log_time")), out, batch_id)
+
+    return _start_new(positioned, write_batch, checkpoint, "category_changes", available_now)
+
+
+def read_categories(spark, out: str) -> DataFrame:
+    """The current lookup: per code the event with the highest offset decides; a null label removes the code."""
+    return categories.fold_latest(spark.read.parquet(out).where("code is not null"), ["code"], ["offset"], "label")
+
+
 def enrich(log_stream: DataFrame, lookup: Callable[[], DataFrame], out: str, checkpoint: str,
            available_now: bool = True) -> StreamingQuery:
     """Enriched transactions log: each micro-batch re-reads the category table
     through ``lookup()`` so label changes apply from the next batch on; one folder per
     batch id, overwritten if the batch is replayed."""
-    tx = decoded_once(log_stream)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         labels = bounded_broadcast(lookup())
-        rows = enrich_categories(batch.select(*TX_COLUMNS, "log_time"), labels, checked=labels)
+        rows = enrich_categories(_decoded(batch).select(*TX_COLUMNS, "log_time"), labels, checked=labels)
         rows = rows.withColumn("key", F.encode("customer", "UTF-8")).withColumn(
             "value", transaction_json(F.col("customer"), F.col("amount"), F.col("category"), F.col("occurred"))
         )
         rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return _start_batches(tx, write_batch, checkpoint, "enriched_transactions_log", available_now)
+    return _start_new(log_stream, write_batch, checkpoint, "enriched_transactions_log", available_now)
 
 
 def enriched_documents(log_stream: DataFrame, lookup: Callable[[], DataFrame], out: str, checkpoint: str,
                        fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
     """Append every enriched transaction as a document: one folder per batch id, written
     in overwrite mode, so a batch replayed after a failure replaces its own documents.
-    Ids come from the log position ("e:<partition>:<offset>"), so a retry never adds a
-    second document; ``fmt`` picks the file format (or a connector's format name)."""
-    tx = decoded_once(log_stream)
+    Ids come from the log position and the stream's checkpoint, so a retry or a restart never
+    adds a second document; ``fmt`` picks the file format (or a connector's format name).
+    A failed write is tried up to three times more."""
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         labels = bounded_broadcast(lookup())
-        rows = enrich_categories(batch.select(*TX_COLUMNS), labels, checked=labels)
-        docs = as_documents(rows, appended_id(F.col("partition"), F.col("offset")))
-        docs.write.mode("overwrite").format(fmt).save(f"{out}/batch_id={batch_id}")
+        rows = enrich_categories(_decoded(batch).select(*TX_COLUMNS), labels, checked=labels)
+        docs = as_documents(rows, appended_id(F.col("partition"), F.col("offset"), run))
+        for attempt in range(RETRIES + 1):
+            try:
+                docs.write.mode("overwrite").format(fmt).save(f"{out}/batch_id={batch_id}")
+                return
+            except Py4JError:
+                if attempt == RETRIES:
+                    raise
 
-    return _start_batches(tx, write_batch, checkpoint, "enriched_documents", available_now)
+    return _start_new(log_stream, write_batch, checkpoint, "enriched_documents", available_now)
 
 
 def label_totals(log_stream: DataFrame, lookup: Callable[[], DataFrame], out: str, checkpoint: str,
@@ -180,25 +260,23 @@ def label_totals(log_stream: DataFrame, lookup: Callable[[], DataFrame], out: st
     as it is when the batch runs, summed per (customer, label) and written as that
     batch's changes to its own folder; :func:`read_label_totals` and
     :func:`read_label_total_updates` fold them. Only Spark operators, no Python state."""
-    tx = decoded_once(log_stream)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         labels = bounded_broadcast(lookup())
-        rows = enrich_categories(batch.select(*TX_COLUMNS), labels, checked=labels)
+        rows = enrich_categories(_decoded(batch).select(*TX_COLUMNS), labels, checked=labels)
         changes = rows.groupBy("customer", "category").agg(
             F.count(F.lit(1)).alias("transactions"),
-            checked_long(F.try_sum("amount"), "label total change").alias("change"),
+            F.sum(F.col("amount").cast("decimal(20,0)")).cast("decimal(38,0)").alias("change"),
         )
         changes.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return _start_batches(tx, write_batch, checkpoint, "label_totals", available_now)
+    return _start_new(log_stream, write_batch, checkpoint, "label_totals", available_now)
 
 
 def read_label_totals(spark, out: str) -> DataFrame:
     """Current spend per customer and label: the sum of all batches' changes."""
     changes = spark.read.parquet(out)
     return changes.groupBy("customer", "category").agg(
-        checked_long(F.try_sum("change"), "label total").alias("total")
+        checked_long(F.sum("change"), "label total").alias("total")
     )
 
 
@@ -209,7 +287,7 @@ def read_label_total_updates(spark, out: str) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     return changes.select(
         "batch_id", "customer", "category",
-        checked_long(F.sum(F.col("change").cast("decimal(38,0)")).over(upto), "label total").alias("total"),
+        checked_long(F.sum("change").over(upto), "label total").alias("total"),
     )
 
 

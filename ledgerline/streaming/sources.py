@@ -13,9 +13,8 @@ from pyspark.sql.types import StructType
 
 from ledgerline.schemas import LOG
 
-# Default micro-batch caps. A stateful step gets one key's rows of one micro-batch in
-# one call, so the batch size bounds the largest call even for a hot key, also on a
-# first run over a long history (available-now triggers honour these limits).
+# Default micro-batch caps, so a first run over a long history is cut into batches whose
+# state and output are committed one by one (available-now triggers honour these limits).
 FILES_PER_TRIGGER = 1000
 OFFSETS_PER_TRIGGER = 10_000_000
 
@@ -23,19 +22,11 @@ OFFSETS_PER_TRIGGER = 10_000_000
 def file_log_stream(
     spark: SparkSession,
     folder: str,
-    pattern: str | None = None,
     schema: StructType = LOG,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Stream of the Parquet files in ``folder`` (only names matching ``pattern`` if given).
-
-    ``max_files_per_trigger`` caps a micro-batch, which bounds the rows a stateful
-    step sees per key per batch. Files are taken in modification-time order, so a log
-    written in arrival order is read in arrival order.
-    """
+    """Stream of the Parquet files in ``folder``; ``max_files_per_trigger`` caps a micro-batch."""
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -43,8 +34,9 @@ def file_log_stream(
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType = LOG,
                  max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
-    """Stream of one ``<name>.parquet`` table of a tables folder, from its first record."""
-    return file_log_stream(spark, tables_dir, f"{name}.parquet", schema, max_files_per_trigger)
+    """Stream of one ``<name>.parquet`` table, a single file or a folder of part files, from its first record."""
+    # As a pattern that fits this name only, the path may be a file as well as a folder.
+    return file_log_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger)
 
 
 def kafka_log_stream(spark: SparkSession, servers: str, topic: str,

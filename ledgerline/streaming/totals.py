@@ -1,206 +1,72 @@
-"""Per-record running totals on a stream.
-
-Spark's streaming aggregation in update mode emits one row per key per
-micro-batch, merging the records of a batch; the totals log needs one update per
-record. So the total is kept as user state with ``applyInPandasWithState``: per
-key the state is one total plus the arrival position of the last record counted.
-
-Records of a key in one micro-batch are sorted by arrival order
-``(log_time, partition, offset)`` and summed cumulatively on top of the stored
-total. A record at or before the stored position is a re-read repeat and is
-dropped, so repeats across batches and restarts give no extra row. This relies on
-micro-batches following arrival order (no record precedes one of an earlier
-batch). The state is bounded by the number of keys; a batch's rows of one key are
-bounded by the trigger size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``).
-
-Window totals keep one state row per customer holding the totals of its windows,
-so a micro-batch costs one Python call per customer, not per window. With a
-lateness bound the stream carries an event-time watermark: records of windows
-that ended before the watermark are dropped, ended windows leave the state, and a
-customer's state goes once the watermark passes the end of its last window.
+"""Running totals on a stream: one update per record, with DataFrame operators only.
+
+Each micro-batch is summed like a table: the prefix sum of :mod:`ledgerline.operators.totals` spreads a hot
+customer over many tasks, and the balances that earlier batches left are added. A record counts unless its own log
+position was passed on before, so partitions of the log may advance at different speeds; the total after a record
+then includes what was counted in earlier batches.
+
+With a lateness bound, a record whose window ended that long before the record's own broker time is dropped. No other
+record has a say in it, so neither batch cuts nor event times in the future change the result. Windows that no
+record can reach any more leave the state.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ledgerline.functions.codec import LONG_MAX, LONG_MIN
-from ledgerline.functions.timefn import WINDOW_MS, event_time, window_start
-
-# The stateful steps below run in Python workers. Pickling this module's functions by
-# value ships them with the job, so executors need numpy and pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_STATE = "total long, last_us long, last_partition int, last_offset long"
-
-TOTALS_OUT = "partition int, offset long, log_time timestamp, customer string, total long"
-WINDOW_TOTALS_OUT = (
-    "partition int, offset long, log_time timestamp, customer string, "
-    "window_start long, window_end long, total long"
-)
-
-
-def _checked_cumsum(start: int, amounts: np.ndarray) -> np.ndarray:
-    """``start`` plus the running sum of ``amounts``, raising if any value leaves 64 bits.
-
-    NumPy wraps on overflow, so a float estimate screens for risk and the exact
-    Python-integer sum decides.
-    """
-    est = float(start) + np.cumsum(amounts.astype(np.float64))
-    if len(est) and np.max(np.abs(est)) < 9.0e18:
-        return start + np.cumsum(amounts, dtype=np.int64)
-    out, run = [], start
-    for a in amounts.tolist():
-        run += a
-        if run < LONG_MIN or run > LONG_MAX:
-            raise ArithmeticError("running total is outside signed 64 bits")
-        out.append(run)
-    return np.array(out, dtype=np.int64)
-
-
-def _batch_rows(pdfs: Iterator[pd.DataFrame], last: tuple | None) -> tuple[pd.DataFrame, np.ndarray]:
-    """The key's rows of this batch and the indices of the ones to count, in arrival order.
-
-    Undecodable rows, rows at or before the stored arrival position ``last`` (re-reads of
-    earlier batches) and repeated positions within the batch are left out.
-    """
-    chunks = list(pdfs)
-    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    us = pdf["_us"].to_numpy(dtype=np.int64)
-    part = pdf["partition"].to_numpy(dtype=np.int64)
-    off = pdf["offset"].to_numpy(dtype=np.int64)
-    keep = pdf["_ok"].to_numpy(dtype=bool)
-    if last is not None:
-        lu, lp, lo = last
-        keep = keep & ((us > lu) | ((us == lu) & ((part > lp) | ((part == lp) & (off > lo)))))
-    idx = np.flatnonzero(keep)
-    idx = idx[np.lexsort((off[idx], part[idx], us[idx]))]
-    if len(idx) > 1:
-        # Copies of one position share its broker time, so they sit next to each other.
-        repeat = (part[idx][1:] == part[idx][:-1]) & (off[idx][1:] == off[idx][:-1])
-        idx = idx[np.concatenate(([True], ~repeat))]
-    return pdf, idx
-
-
-def _take(pdf: pd.DataFrame, idx: np.ndarray, cols: list[str], totals: np.ndarray) -> pd.DataFrame:
-    """Output rows ``idx`` of ``pdf`` with their totals, built column by column."""
-    data = {c: pdf[c].array.take(idx) for c in cols if c != "total"}
-    data["total"] = totals
-    return pd.DataFrame(data, columns=cols)
-
-
-def _advance(state: GroupState, pdfs: Iterator[pd.DataFrame], out_cols: list[str]) -> Iterator[pd.DataFrame]:
-    total, last = 0, None
-    if state.exists:
-        total, us, part, off = state.get
-        last = (us, part, off)
-    pdf, idx = _batch_rows(pdfs, last)
-    if len(idx) == 0:
-        return
-    totals = _checked_cumsum(int(total), pdf["amount"].to_numpy(dtype=np.int64)[idx])
-    out = _take(pdf, idx, out_cols, totals)
-    last = idx[-1]
-    state.update((int(totals[-1]), int(pdf["_us"].iat[last]), int(pdf["partition"].iat[last]),
-                  int(pdf["offset"].iat[last])))
-    yield out
-
-
-def _customer_step(key, pdfs, state: GroupState):
-    yield from _advance(state, pdfs, ["partition", "offset", "log_time", "customer", "total"])
-
-
-_WINDOW_STATE = (
-    "starts array<long>, totals array<long>, last_us long, last_partition int, last_offset long"
-)
-
-
-def _window_advance(state: GroupState, pdfs: Iterator[pd.DataFrame], size_ms: int,
-                    evict: bool) -> Iterator[pd.DataFrame]:
-    """Per customer: running totals of each window, all of the customer's windows in one state row."""
-    if evict and state.hasTimedOut:
-        state.remove()
-        return
-    windows: dict[int, int] = {}
-    last = None
-    if state.exists:
-        starts, sums, us, part, off = state.get
-        windows = dict(zip((int(x) for x in starts), (int(x) for x in sums)))
-        last = (us, part, off)
-    pdf, idx = _batch_rows(pdfs, last)
-    wm = state.getCurrentWatermarkMs() if evict else 0
-    starts_all = pdf["window_start"].to_numpy(dtype=np.int64)
-    if evict and wm > 0:
-        windows = {w: t for w, t in windows.items() if w + size_ms > wm}
-        idx = idx[starts_all[idx] + size_ms > wm]
-    if len(idx) == 0:
-        return
-    starts = starts_all[idx]
-    amounts = pdf["amount"].to_numpy(dtype=np.int64)[idx]
-    totals = np.empty(len(idx), dtype=np.int64)
-    for start in np.unique(starts):
-        sel = np.flatnonzero(starts == start)
-        run = _checked_cumsum(windows.get(int(start), 0), amounts[sel])
-        totals[sel] = run
-        windows[int(start)] = int(run[-1])
-    out = _take(pdf, idx, ["partition", "offset", "log_time", "customer", "window_start", "window_end", "total"],
-                totals)
-    last = idx[-1]
-    keys = sorted(windows)
-    state.update((keys, [windows[k] for k in keys], int(pdf["_us"].iat[last]), int(pdf["partition"].iat[last]),
-                  int(pdf["offset"].iat[last])))
-    if evict:
-        state.setTimeoutTimestamp(int(max(keys) + size_ms))
-    yield out
-
-
-def stream_running_totals(tx: DataFrame) -> DataFrame:
-    """One update per decoded transaction: the customer's balance after it.
-
-    ``tx`` is a stream of classified log records: partition, offset, log_time, ``_ok``
-    and the decoded fields. Undecodable records (``_ok`` false) are dropped inside the
-    stateful step, so no filter repeats the payload parse.
-    """
-    rows = tx.select("partition", "offset", "log_time", "customer", "amount", "_ok",
-                     F.unix_micros("log_time").alias("_us"))
-    return rows.groupBy("customer").applyInPandasWithState(
-        _customer_step, TOTALS_OUT, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def stream_running_window_totals(tx: DataFrame, size_ms: int = WINDOW_MS,
-                                 lateness: str | None = None) -> DataFrame:
-    """One update per decoded transaction: its tumbling window's total after it.
-
-    Without ``lateness`` a record however late updates its own window and window
-    state is kept. With ``lateness`` (e.g. "1 day") the stream is watermarked on
-    event time; too-late records are dropped and ended windows are evicted.
-    """
-    rows = tx.select(
-        "partition", "offset", "log_time", "customer", "amount", "_ok",
-        F.unix_micros("log_time").alias("_us"),
-        window_start(F.col("occurred"), size_ms).alias("window_start"),
-        event_time(F.col("occurred")).alias("event_time"),
-    ).withColumn("window_end", F.col("window_start") + F.lit(size_ms))
-    if lateness is None:
-        def step(key, pdfs, state):
-            yield from _window_advance(state, pdfs, size_ms, evict=False)
-
-        return rows.groupBy("customer").applyInPandasWithState(
-            step, WINDOW_TOTALS_OUT, _WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
-        )
-
-    def evicting_step(key, pdfs, state):
-        yield from _window_advance(state, pdfs, size_ms, evict=True)
-
-    rows = rows.withWatermark("event_time", lateness)
-    return rows.groupBy("customer").applyInPandasWithState(
-        evicting_step, WINDOW_TOTALS_OUT, _WINDOW_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+
+from ledgerline.functions.timefn import WINDOW_MS, epoch_ms, window_index
+from ledgerline.operators.totals import ARRIVAL, arrival_buckets, prefix_sum, with_window
+from ledgerline.streaming import progress
+
+BALANCES = "customer string, total long, batch_id long"
+WINDOW_BALANCES = "customer string, window long, total long, batch_id long"
+
+
+def lateness_ms(spark: SparkSession, lateness: str) -> int:
+    """Milliseconds of an interval such as "1 day"."""
+    return spark.range(1).select(F.unix_millis(F.timestamp_seconds(F.lit(0)) + F.expr(f"interval {lateness}"))).first()[0]
+
+
+def _add_batch(rows: DataFrame, keys: list[str], before: DataFrame) -> DataFrame:
+    known = before.withColumnRenamed("total", "_before")
+    return prefix_sum(rows.join(known, keys, "left"), keys, ARRIVAL, arrival_buckets(), "amount", initial="_before").drop("_before")
+
+
+def _last_totals(updates: DataFrame, keys: list[str]) -> DataFrame:
+    return updates.groupBy(*keys).agg(F.max_by("total", F.struct(*ARRIVAL)).alias("total"))
+
+
+def batch_totals(tx: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """The customer's balance after each transaction of a batch."""
+    return _add_batch(tx, ["customer"], progress.carried(tx.sparkSession, state, BALANCES, ["customer"], batch_id))
+
+
+def keep_totals(updates: DataFrame, state: str, batch_id: int) -> None:
+    """Leave the balances after a batch, from its written updates, to later batches."""
+    before = progress.carried(updates.sparkSession, state, BALANCES, ["customer"], batch_id)
+    progress.write_totals(_last_totals(updates, ["customer"]), before, state, ["customer"], batch_id)
+
+
+def batch_window_totals(tx: DataFrame, state: str, batch_id: int, size_ms: int = WINDOW_MS, late_ms: int | None = None) -> DataFrame:
+    """The total of each transaction's own window after it; ``window`` is the window's number."""
+    rows = with_window(tx, size_ms).withColumn("window", window_index(F.col("occurred"), size_ms))
+    if late_ms is not None:
+        lag = epoch_ms(F.col("log_time")).cast("decimal(20,0)") - F.col("window_end")
+        rows = rows.where(F.coalesce(lag < late_ms, F.col("window") > 0))
+    keys = ["customer", "window"]
+    return _add_batch(rows, keys, progress.carried(tx.sparkSession, state, WINDOW_BALANCES, keys, batch_id))
+
+
+def keep_window_totals(updates: DataFrame, state: str, batch_id: int, size_ms: int = WINDOW_MS, late_ms: int | None = None,
+                       reached_ms: int | None = None) -> None:
+    """As :func:`keep_totals`, by window. ``reached_ms`` is the broker time that all log partitions have reached."""
+    keys = ["customer", "window"]
+    before = progress.carried(updates.sparkSession, state, WINDOW_BALANCES, keys, batch_id)
+
+    def reachable(rows: DataFrame) -> DataFrame:
+        if late_ms is None or reached_ms is None:
+            return rows
+        return rows.where(F.col("window") >= (reached_ms - late_ms) // size_ms)
+
+    progress.write_totals(_last_totals(updates, keys), before, state, keys, batch_id, reachable)

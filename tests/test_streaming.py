@@ -127,20 +127,67 @@ def test_window_edges_and_out_of_order(spark, tmp_path):
         (start, 1), (start, 3), (start + size, 4), (start, 8)]
 
 
-def test_lateness_bound_drops_too_late_records(spark, tmp_path):
-    """With a one-day bound, a record far behind the watermark does not touch its ended window."""
-    src, run = str(tmp_path / "src"), str(tmp_path / "run")
-    size = model.WINDOW_MS
+def _at(partition, offset, amount, occurred, log_ms):
+    """A record of dean made up for the test, with its broker time in epoch milliseconds."""
+    *start, _ = _record(partition, offset, "dean", amount, occurred, 0)
+    return (*start, datetime.datetime.fromtimestamp(log_ms / 1000, UTC))
+
+
+def test_lateness_is_judged_by_each_record_alone(spark, tmp_path):
+    """A record counts until its window has ended a day before its own broker time, whatever other records say,
+    in one batch or in four."""
+    size, day = model.WINDOW_MS, 86_400_000
     start = T - T % size
-    _deliver(spark, src, [_record(0, 0, "dean", 150, start, 1)])
-    _deliver(spark, src, [_record(0, 1, "dean", 100, start + 3 * size, 2)])
-    _deliver(spark, src, [_record(0, 2, "dean", 5, start + 1000, 3)])
-    _run_totals(spark, src, run, windowed=True, lateness="1 day")
-    assert _updates(spark, run, ("window_start", "total")) == [(start, 150), (start + 3 * size, 100)]
-    run2 = str(tmp_path / "run2")
-    _run_totals(spark, src, run2, windowed=True)
-    assert _updates(spark, run2, ("window_start", "total")) == [
-        (start, 150), (start + 3 * size, 100), (start, 155)]
+    end = start + size
+    records = [_at(0, 0, 150, start, start + 1), _at(0, 1, 7, start + 40 * size, start + 2),
+               _at(0, 2, 5, start, end + day - 1), _at(0, 3, 9, start, end + day), _at(0, 4, 100, end, end + day + 1)]
+    expected = [(start, 150), (start + 40 * size, 7), (start, 155), (end, 100)]
+    for name, parts in (("one", [records]), ("many", [records[k : k + 1] for k in range(5)])):
+        src, run = str(tmp_path / f"src-{name}"), str(tmp_path / f"run-{name}")
+        for part in parts:
+            _deliver(spark, src, part)
+        _run_totals(spark, src, run, windowed=True, lateness="1 day")
+        assert _updates(spark, run, ("window_start", "total")) == expected
+
+
+def test_unseen_record_of_a_slower_partition_counts(spark, tmp_path):
+    """Partitions advance at different speeds: a later batch may bring an earlier record that is no repeat."""
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    fast, slow = _record(0, 0, "dean", 10, T, 50), _record(1, 0, "dean", 7, T, 20)
+    for part in ([fast], [slow, fast], [_record(0, 1, "dean", 1, T, 60), slow]):
+        _deliver(spark, src, part)
+    _run_totals(spark, src, run)
+    rows = spark.read.parquet(f"{run}/out").collect()
+    assert sorted((r.partition, r.offset, r.total) for r in rows) == [(0, 0, 10), (0, 1, 18), (1, 0, 17)]
+
+
+def test_state_survives_snapshots(spark, tmp_path, monkeypatch):
+    """With a snapshot every two batches, five batches give the same balances, and repeats stay out."""
+    monkeypatch.setattr("ledgerline.streaming.progress.SNAPSHOT_EVERY", 2)
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    records = [_record(0, k, ("dean", "alice")[k % 2], 1, T, k) for k in range(5)]
+    for k, record in enumerate(records):
+        _deliver(spark, src, [record, records[0]][: 2 if k else 1])
+    _run_totals(spark, src, run)
+    assert _updates(spark, run, ("customer", "total")) == [("dean", 1), ("alice", 1), ("dean", 2), ("alice", 2), ("dean", 3)]
+
+
+def test_table_of_part_files_is_read_like_one_file(spark, odd, tmp_path):
+    tables = tmp_path / "tables"
+    spark.read.parquet(f"{odd}/txn_log.parquet").repartition(3).write.parquet(f"{tables}/txn_log.parquet")
+    got = {r.customer: r.total for r in streams.reprocess_from_start(spark, str(tables)).collect()}
+    assert got == model.customer_totals(model.clean_rows(rows_of(odd, "txn_log")))
+
+
+def test_new_streams_equal_their_batch_jobs(spark, odd):
+    for stream, job in ((streams.stream_late_transactions, batch.late_transactions),
+                        (streams.stream_sync_categories, batch.sync_categories_from_change_feed),
+                        (streams.resume_streaming_after_stop, batch.running_totals)):
+        assert sorted(map(str, stream(spark, odd).collect())) == sorted(map(str, job(spark, odd).collect()))
+    columns = ["customer", "amount", "category", "occurred"]
+    live, once = streams.stream_write_documents(spark, odd), batch.write_documents(spark, odd)
+    assert live.select("_id").distinct().count() == live.count()
+    assert sorted(map(str, live.select(*columns).collect())) == sorted(map(str, once.select(*columns).collect()))
 
 
 def test_refund_keeps_zero_total(spark, tmp_path):
@@ -188,7 +235,7 @@ def test_enriched_documents_stream_is_idempotent_per_position(spark, tmp_path):
                                             fmt="json")])
     docs = spark.read.schema("_id string, customer string, amount long, category string, occurred long").json(
         f"{run}/docs")
-    assert sorted((r._id, r.category, r.amount) for r in docs.collect()) == [
+    assert sorted((r._id.rpartition(":")[0], r.category, r.amount) for r in docs.collect()) == [
         ("e:0:0", "Groceries", 100), ("e:0:1", "CG02", 5)]
 
 
