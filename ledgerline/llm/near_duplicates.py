@@ -4,8 +4,8 @@
 2. Each node gets HASHES universal hash minima. Nodes that agree in a whole band of minima meet in a bucket.
 3. Every member of a bucket is compared with one centre, a different one in each band: first by signature, then
    on the full shingle sets. Components of these links swallow large groups of copies in few comparisons.
-4. Members of a bucket that are still in different components are compared with each other, so that no link
-   between different texts that met in a bucket is lost.
+4. Where documents that met directly or through others are still in different components, blocks of them are
+   compared on their full shingle sets, so that no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.staging import staged
 from ledgerline.llm.text import shingle_set
+from ledgerline.operators.joins import bounded_broadcast
 
 SHINGLE_WORDS = 5
 # Two texts at the threshold of 0.8 miss each other in all bands with a chance below 1 in 10,000 (0.85: 1 in 10^6).
@@ -30,6 +31,9 @@ HASHES = BANDS * ROWS
 # Signatures estimate the similarity within 0.02 (one standard error); pairs this far below the threshold are out.
 SLACK = 0.12
 _STEP = 1024
+# Documents in one block of the last comparison, and shingles that it compares at a time.
+BLOCK = 1000
+_COLUMNS = 4096
 _random = np.random.default_rng(20170611)
 _FACTORS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _OFFSETS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32)
@@ -81,22 +85,73 @@ def _shared(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _both_sides(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     """``pairs`` (u, v) with the value of ``table`` for either node, as ``a`` and ``b``."""
-    first = table.select(F.col("node").alias("u"), F.col(value).alias("a"))
-    second = table.select(F.col("node").alias("v"), F.col(value).alias("b"))
-    return pairs.join(first, "u").join(second, "v")
+    pairs = bounded_broadcast(pairs)
+    first, second = (table.join(pairs, table["node"] == pairs[side]).select("u", "v", F.col(value).alias(name)) for side, name in (("u", "a"), ("v", "b")))
+    return first.join(second, ["u", "v"])
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _shingles(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and its full shingle set, for the documents in ``nodes``."""
+    wanted = bounded_broadcast(nodes.select(F.col("node").alias("wanted")).distinct())
+    return docs.join(wanted, docs["doc_id"] == wanted["wanted"], "left_semi").mapInPandas(_sets, "node long, shingles binary")
+
+
+def _links(pairs: DataFrame, minima: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    likely = staged(_both_sides(pairs, nodes, "minima").where(_signature_similarity("a", "b") >= percent / 100 - SLACK).select("u", "v"), "pairs")
-    wanted = likely.select(F.col("u").alias("id")).union(likely.select("v")).distinct()
-    sets = docs.join(wanted, docs["doc_id"] == wanted["id"], "left_semi").mapInPandas(_sets, "node long, shingles binary")
+    likely = staged(_both_sides(pairs, minima, "minima").where(_signature_similarity("a", "b") >= percent / 100 - SLACK).select("u", "v").distinct(), "pairs")
+    sets = staged(_shingles(docs, likely.select(F.col("u").alias("node")).union(likely.select("v"))), "shingles")
     shared, union = F.col("shared"), F.col("total") - F.col("shared")
-    sized = _both_sides(likely, staged(sets, "shingles"), "shingles").select(
+    sized = _both_sides(likely, sets, "shingles").select(
         "u", "v", _shared("a", "b").alias("shared"), ((F.octet_length("a") + F.octet_length("b")) / 8).cast("long").alias("total"))
     return staged(sized.where(shared * 100 >= union * percent).select("u", "v"), "links")
 
 
+def _common(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each set of ``first`` shares with each of ``second``."""
+    sets = [*first, *second]
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(first), len(second)), np.float32)
+    for start in range(0, int(column[-1]) + 1, _COLUMNS):
+        low, high = np.searchsorted(column, [start, start + _COLUMNS])
+        has = np.zeros((len(sets), _COLUMNS), np.float32)
+        has[owner[low:high], column[low:high] - start] = 1
+        total += has[: len(first)] @ has[len(first) :].T
+    return total
+
+
+def _links_of_blocks(percent: int):
+    """Links between two blocks of a family: one for each pair of components that they connect."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        first, second = (group[group["block"] == group[side].iat[0]] for side in ("one", "other"))
+        sets = [[np.frombuffer(x, np.uint64) for x in part["shingles"]] for part in (first, second)]
+        shared = _common(*sets)
+        sizes = [np.array([len(x) for x in own], np.float32) for own in sets]
+        near = shared * 100 >= (sizes[0][:, None] + sizes[1][None, :] - shared) * percent
+        near &= first["component"].to_numpy()[:, None] != second["component"].to_numpy()[None, :]
+        u, v = np.nonzero(near)
+        found = pd.DataFrame({"u": first["node"].to_numpy()[u], "v": second["node"].to_numpy()[v],
+                              "cu": first["component"].to_numpy()[u], "cv": second["component"].to_numpy()[v]})
+        return found.drop_duplicates(["cu", "cv"])[["u", "v"]]
+
+    return compare
+
+
+def _missing_links(families: DataFrame, found: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links between different components of ``found`` within a family, enough to connect all that belong together."""
+    placed = families.select("node", F.col("component").alias("family")).join(found, "node", "left").select(
+        "node", "family", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("family").agg(F.count("*").alias("size"), F.min("component").alias("a"), F.max("component").alias("b")).where(
+        "a != b").select("family", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    rest = staged(placed.join(mixed, "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "unsettled")
+    met = rest.join(_shingles(docs, rest), "node").withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sides = met.select("family", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "block", "node", "component", "shingles")
+    return staged(sides.groupBy("family", "one", "other").applyInPandas(_links_of_blocks(percent), "u long, v long"), "links")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Near-duplicate groups of ``docs`` (``doc_id`` long, ``text``); other columns are ignored.
 
@@ -108,26 +163,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = staged(docs.mapInPandas(_sketches, "doc_id long, n_shingles long, same binary, minima binary, bands array<long>"), "sketches")
     groups = staged(sketches.where("same is not null and doc_id is not null").groupBy("same").agg(F.min("doc_id").alias("node")), "groups")
-    nodes = sketches.join(groups, (sketches["doc_id"] == groups["node"]) & (sketches["same"] == groups["same"]), "left_semi").select(
-        F.col("doc_id").alias("node"), "minima", "bands")
-    members = nodes.select("node", F.explode("bands").alias("band"))
+    minima = sketches.select(F.col("doc_id").alias("node"), "minima")
+    nodes = bounded_broadcast(groups.select("node"))
+    members = sketches.join(nodes, sketches["doc_id"] == nodes["node"], "left_semi").select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
     # The member with the least (id xor band) is a bucket's centre: a different one in each band.
     turned: Column = F.col("node").bitwiseXOR(F.col("band"))
     buckets = members.groupBy("band").agg(F.min(turned).alias("least"), F.count("*").alias("size")).where("size > 1").select(
         F.col("band").alias("bucket"), F.col("least").bitwiseXOR(F.col("band")).alias("centre"))
-    met = staged(members.join(buckets, F.col("band") == F.col("bucket")).select("node", "band", "centre"), "buckets")
-    pairs = met.where("node != centre").select(F.greatest("node", "centre").alias("u"), F.least("node", "centre").alias("v")).distinct()
-    links = _links(pairs, nodes, docs, percent)
-    found = staged(connected_components(links), "components")
-
-    placed = met.join(found, "node", "left").select("node", "band", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("band")
-    rest = staged(placed.join(mixed, "band", "left_semi"), "unsettled")
-    one, other = (rest.select("band", F.col("node").alias(n), F.col("component").alias(c)) for n, c in (("u", "cu"), ("v", "cv")))
-    missing = one.join(other, "band").where("u > v and cu != cv").select("u", "v").distinct().join(pairs, ["u", "v"], "left_anti")
-    more = _links(missing, nodes, docs, percent)
-    if not more.isEmpty():
-        found = staged(connected_components(links.union(more)), "components")
+    met = members.join(buckets, F.col("band") == F.col("bucket")).where("node != centre")
+    pairs = staged(met.select(F.greatest("node", "centre").alias("u"), F.least("node", "centre").alias("v")).distinct(), "met")
+    links = _links(pairs, minima, docs, percent)
+    missing = _missing_links(connected_components(pairs), connected_components(links), docs, percent)
+    found = staged(connected_components(links.union(missing)), "components")
 
     components = groups.join(found, "node", "left").select(F.col("same").alias("set"), F.coalesce("component", "node").alias("reached"))
     return sketches.join(components, F.col("same") == F.col("set"), "left").select(
