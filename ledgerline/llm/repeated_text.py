@@ -101,51 +101,55 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(frame: pd.DataFrame, texts: list[bytes]) -> bytes:
-    columns = [frame[c].to_numpy(t).tobytes() for c, t in (("least", "u8"), ("row", "i8"), ("doc", "i8"), ("start", "i8"), ("size", "i8"))]
-    return zstandard.compress(b"".join([len(frame).to_bytes(8, "little"), *columns, *texts]), 1)
+    """Chunks as one compressed block; sorted documents as differences take little room."""
+    columns = [np.diff(frame["doc"].to_numpy(np.int64), prepend=0), frame["start"].to_numpy(np.uint32), frame["size"].to_numpy(np.uint32)]
+    return zstandard.compress(b"".join([len(frame).to_bytes(8, "little"), *(c.tobytes() for c in columns), *texts]), 3)
 
 
 def _unpack(block: bytes) -> tuple[pd.DataFrame, bytes]:
+    """The chunks of a block with the hash that named their bucket, and their joined text."""
     data = zstandard.decompress(block)
     n = int.from_bytes(data[:8], "little")
-    names = ["least", "row", "doc", "start", "size"]
-    columns = {c: np.frombuffer(data, "u8" if c == "least" else "i8", n, 8 + 8 * n * k) for k, c in enumerate(names)}
-    return pd.DataFrame(columns), data[8 + 40 * n :]
+    start, size = (np.frombuffer(data, np.uint32, n, 8 + at * n).astype(np.int64) for at in (8, 12))
+    text, ends = data[8 + 16 * n :], np.cumsum(size)
+    grams = np.stack([ends - size, ends - GRAM + 1], axis=1).ravel()
+    least = np.minimum.reduceat(np.append(_gram_hashes(np.frombuffer(text, np.uint8)), np.uint64(0)), grams)[::2]
+    return pd.DataFrame({"least": least, "doc": np.cumsum(np.frombuffer(data, np.int64, n, 8)), "start": start, "size": size}), text
 
 
 def _chunks(buckets: int):
     """Task that cuts documents into chunks and yields them by bucket, and what repeats within a shard at once."""
 
-    def flush(docs: list[tuple[int, int, bytes]]) -> Iterator[pd.DataFrame]:
+    def flush(docs: list[tuple[int, bytes]]) -> Iterator[pd.DataFrame]:
         parts = []
-        for k, (doc, row, data) in enumerate(docs):
+        for k, (doc, data) in enumerate(docs):
             least, start, end = cut(data)
             if len(least):
                 same = np.fromiter((hash_of(data[s:e]) for s, e in zip(start.tolist(), end.tolist())), np.uint64, len(start))
-                parts.append(pd.DataFrame({"least": least, "same": same, "doc": doc, "row": row, "start": start, "size": end - start, "at": k}))
+                parts.append(pd.DataFrame({"least": least, "same": same, "doc": doc, "start": start, "size": end - start, "at": k}))
         if not parts:
             return
         table = pd.concat(parts, ignore_index=True)
         smallest = table.groupby(["least", "same", "size"])["doc"].transform("min")
         covered = table[table["doc"] > smallest]
         if len(covered):
-            yield pd.DataFrame({"bucket": (covered["row"] % buckets).astype(int), "block": None, "row": covered["row"],
+            yield pd.DataFrame({"bucket": (covered["doc"] % buckets).astype(int), "block": None, "doc": covered["doc"],
                                 "start": covered["start"], "end": covered["start"] + covered["size"]})
         own = table[table["doc"] == smallest]
-        own = own.assign(bucket=(own["least"] % np.uint64(buckets)).astype(int)).sort_values("bucket", kind="stable")
+        own = own.assign(bucket=(own["least"] % np.uint64(buckets)).astype(int)).sort_values(["bucket", "doc", "start"])
         edges = np.flatnonzero(np.diff(own["bucket"].to_numpy(), prepend=-1, append=-1))
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
             group = own.iloc[a:b]
-            texts = [docs[k][2][s : s + n] for k, s, n in zip(group["at"].tolist(), group["start"].tolist(), group["size"].tolist())]
-            yield pd.DataFrame({"bucket": [int(group["bucket"].iat[0])], "block": [_pack(group, texts)], "row": 0, "start": 0, "end": 0})
+            texts = [docs[k][1][s : s + n] for k, s, n in zip(group["at"].tolist(), group["start"].tolist(), group["size"].tolist())]
+            yield pd.DataFrame({"bucket": [int(group["bucket"].iat[0])], "block": [_pack(group, texts)], "doc": 0, "start": 0, "end": 0})
 
     from xxhash import xxh3_64_intdigest as hash_of
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         docs, size = [], 0
         for frame in frames:
-            for doc, row, data in zip(frame["doc"].tolist(), frame["row"].tolist(), frame["data"]):
-                docs.append((doc, row, bytes(data)))
+            for doc, data in zip(frame["doc"].tolist(), frame["data"]):
+                docs.append((doc, bytes(data)))
                 size += len(data)
                 if size >= SHARD_BYTES:
                     yield from flush(docs)
@@ -157,7 +161,7 @@ def _chunks(buckets: int):
 
 def _match(group: pd.DataFrame) -> pd.DataFrame:
     """Byte ranges of a bucket's chunks that also start in a smaller document."""
-    done = group.loc[group["block"].isna(), ["row", "start", "end"]]
+    done = group.loc[group["block"].isna(), ["doc", "start", "end"]]
     tables, texts = [], []
     for shard, block in enumerate(group["block"].dropna()):
         table, text = _unpack(block)
@@ -173,7 +177,7 @@ def _match(group: pd.DataFrame) -> pd.DataFrame:
     table = table.assign(text=[texts[k] for k in table.index])
     smallest = table.groupby("text")["doc"].transform("min")
     whole = table[table["doc"] > smallest]
-    found = [done, pd.DataFrame({"row": whole["row"], "start": whole["start"], "end": whole["start"] + whole["size"]})]
+    found = [done, pd.DataFrame({"doc": whole["doc"], "start": whole["start"], "end": whole["start"] + whole["size"]})]
     table = table[table["doc"] == smallest].sort_values("shard", kind="stable")
     if len(table):
         first = ~table["text"].duplicated()
@@ -194,8 +198,8 @@ def _match(group: pd.DataFrame) -> pd.DataFrame:
         repeated[positions[owners > least[interval]]] = True
         start, end = _runs(repeated)
         spans = pd.DataFrame({"text": once["text"].to_numpy()[chunk[start]], "from": start - starts[chunk[start]], "to": end - starts[chunk[start]]})
-        hit = table[["text", "row", "start"]].merge(spans, on="text")
-        found.append(pd.DataFrame({"row": hit["row"], "start": hit["start"] + hit["from"], "end": hit["start"] + hit["to"] + LENGTH - 1}))
+        hit = table[["text", "doc", "start"]].merge(spans, on="text")
+        found.append(pd.DataFrame({"doc": hit["doc"], "start": hit["start"] + hit["from"], "end": hit["start"] + hit["to"] + LENGTH - 1}))
     return pd.concat(found, ignore_index=True).astype("int64")
 
 
@@ -207,8 +211,8 @@ def _keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             spans = []
             if starts is not None:
                 depth = np.zeros(len(data) + 1, np.int32)
-                np.add.at(depth, starts, 1)
-                np.subtract.at(depth, ends, 1)
+                np.add.at(depth, np.minimum(starts, len(data)), 1)
+                np.subtract.at(depth, np.minimum(ends, len(data)), 1)
                 gone = np.cumsum(depth[:-1]) > 0
                 spans = [{"start": int(s), "end": int(e)} for s, e in zip(*_runs(gone))]
             kept = (data[~gone] if len(gone) else data).tobytes()
@@ -221,16 +225,17 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     starts in a document with a smaller doc_id. All strings are judged on the input, as UTF-8 bytes.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_bytes``, ``removed`` (array of maximal spans, in bytes),
-    ``kept`` (the remaining bytes) and ``kept_sha256``. A null text is empty. Repeated rows of one document don't
-    count as other documents; documents without an id come after all others.
+    ``kept`` (the remaining bytes) and ``kept_sha256``. A null text is empty. An id names one text: its rows may
+    repeat, but where they differ in text, each also loses the spans of the others. Documents without an id come
+    after all others, in the order of a fingerprint of their text.
     """
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    own = own.withColumns({"doc": F.coalesce("doc_id", F.lit(LAST)), "row": F.xxhash64("doc_id", "data")})
+    own = own.withColumn("doc", F.coalesce("doc_id", F.lit(LAST) - F.pmod(F.xxhash64("data"), F.lit(1 << 40))))
     size = own.agg(F.coalesce(F.sum(F.octet_length("data")), F.lit(0))).first()[0]
-    chunks = own.select("doc", "row", "data").mapInPandas(
-        _chunks(int(size // BUCKET_BYTES) + 1), "bucket int, block binary, row long, start long, end long")
-    ranges = chunks.groupBy("bucket").applyInPandas(_match, "row long, start long, end long")
-    changes = ranges.distinct().groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("r")).select(
-        F.col("row").alias("changed"), F.col("r.start").alias("starts"), F.col("r.end").alias("ends"))
-    return own.join(changes, F.col("row") == F.col("changed"), "left").select("doc_id", "data", "starts", "ends").mapInPandas(
+    chunks = own.select("doc", "data").mapInPandas(
+        _chunks(int(size // BUCKET_BYTES) + 1), "bucket int, block binary, doc long, start long, end long")
+    ranges = chunks.groupBy("bucket").applyInPandas(_match, "doc long, start long, end long")
+    changes = ranges.distinct().groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("r")).select(
+        F.col("doc").alias("changed"), F.col("r.start").alias("starts"), F.col("r.end").alias("ends"))
+    return own.join(changes, F.col("doc") == F.col("changed"), "left").select("doc_id", "data", "starts", "ends").mapInPandas(
         _keep, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, kept_sha256 string")
