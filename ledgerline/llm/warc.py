@@ -19,6 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.staging import staged
+from ledgerline.operators.joins import bounded_broadcast
+
 # Compressed bytes after which a file is closed.
 FILE_BYTES = 64 << 20
 # Uncompressed payload bytes of one task's range.
@@ -73,7 +76,8 @@ def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("sha", F.sha2("payload", 256))
     first = rows.where(F.octet_length("payload") >= least_bytes).groupBy("sha").agg(F.max("page_id").alias("last_page"), F.count("*").alias("n"))
-    shared = first.where("n > 1").select(F.col("sha").alias("shared_sha"), "last_page")
+    # Few payloads repeat; while their list is small, no page has to be shuffled for it.
+    shared = bounded_broadcast(staged(first.where("n > 1").select(F.col("sha").alias("shared_sha"), "last_page"), "shared_payloads"))
     joined = rows.join(shared, F.col("sha") == F.col("shared_sha"), "left")
     return joined.select("page_id", "url", "payload", F.when(F.col("page_id") != F.col("last_page"), F.col("last_page")).alias("refers_to"))
 
