@@ -31,7 +31,7 @@ TOXIC_FROM = 0.7
 # Most tokens that a prior counts for.
 PRIOR = 10.0
 # Cost of each token inside a segment, so that segments end where toxic words end.
-DRIFT = 0.15
+DRIFT = 0.5
 # Words whose weights a task remembers at a time.
 _REMEMBERED = 500_000
 _PUNCTUATION = b".,;:!?\"'()[]*#$%&|"
@@ -39,10 +39,13 @@ _PUNCTUATION = b".,;:!?\"'()[]*#$%&|"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Labelled texts by class and bucket (row 1: toxic), texts by class, and the calibration of segment scores."""
+    """Words by class and bucket (row 1: toxic), all words by class, and the calibration of segment scores.
+
+    A word counts once for each labelled text that has it, however often it is repeated there.
+    """
 
     counts: np.ndarray
-    texts: np.ndarray
+    words: np.ndarray
     location: float = 0.0
     scale: float = 1.0
     slope: float = 0.0
@@ -54,8 +57,8 @@ class WordWeights(dict):
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
-        self.model, self.prior = model, float(model.texts[1] / model.texts.sum())
-        self.balance = float(np.log(model.texts[0] / model.texts[1]))
+        self.model, self.prior = model, float(model.words[1] / model.words.sum())
+        self.balance = float(np.log(model.words[0] / model.words[1]))
 
     def __missing__(self, word: bytes) -> float:
         if len(self) >= _REMEMBERED:
@@ -127,17 +130,18 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLA
         "text", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("calibrates"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, BUCKETS + 1), np.int32)
+        totals = np.zeros((2, BUCKETS + 1), np.int64)
         for frame in frames:
             for text, toxic in zip(frame["text"], frame["toxic"]):
-                found = {bucket for word in set(tokens(text)) for bucket in word_buckets(word)}
-                totals[toxic, [BUCKETS, *found]] += 1
+                words = set(tokens(text))
+                totals[toxic, BUCKETS] += len(words)
+                np.add.at(totals[toxic], [bucket for word in words for bucket in word_buckets(word)], 1)
         used = np.flatnonzero(totals.any(axis=0))
         yield pd.DataFrame({"bucket": used, "other": totals[0, used], "toxic": totals[1, used]})
 
     rows = sample.where("not calibrates").select("text", "toxic").mapInPandas(count, "bucket int, other long, toxic long").groupBy(
         "bucket").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toPandas()
-    counts = np.zeros((2, BUCKETS + 1), np.int32)
+    counts = np.zeros((2, BUCKETS + 1), np.int64)
     counts[:, rows["bucket"]] = rows["other"], rows["toxic"]
     model = ToxicityModel(counts[:, :BUCKETS], counts[:, BUCKETS] + 0.5)
     shared = SparkSession.active().sparkContext.broadcast(model)
@@ -174,10 +178,13 @@ def _calibration(held: pd.DataFrame, odds: float) -> dict[str, float]:
     x = np.log1p(_surprise(best, words, location, scale))
     features = np.stack([x, np.ones_like(x)], axis=1)
     curve = np.zeros(2)
+    # Toxic labels on the calmer half of the texts are mostly mistakes, which must not flatten the curve.
+    mistaken = float(toxic[x <= np.median(x)].mean())
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(features @ curve, -30, 30)))
+        believed = toxic * chance / (chance + mistaken * (1 - chance))
         hessian = (features * (chance * (1 - chance))[:, None]).T @ features + 0.01 * np.eye(2)
-        curve = curve + np.linalg.solve(hessian, features.T @ (toxic - chance) - 0.01 * curve)
+        curve = curve + np.linalg.solve(hessian, features.T @ (believed - chance) - 0.01 * curve)
     shift = np.log(odds) - np.log(toxic.sum() / (len(toxic) - toxic.sum()))
     return {"location": location, "scale": scale, "slope": max(float(curve[0]), 0.0), "offset": float(curve[1] + shift)}
 
