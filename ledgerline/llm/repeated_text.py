@@ -3,7 +3,7 @@
 A suffix order of the whole corpus never exists in one place. Every string of LENGTH bytes belongs to the bucket of
 the least hash among its substrings of GRAM bytes, so equal strings meet in one bucket. Neighbouring strings of one
 bucket travel together as a chunk of text. Within a bucket, each shard's chunks get a Burrows-Wheeler transform, and
-the transforms are merged by refining their interleave one character at a time: after LENGTH steps, suffixes that
+the transforms are merged by refining their interleave two bytes at a time: after LENGTH / 2 steps, suffixes that
 share LENGTH bytes form one interval, and no suffix has been sorted again. An interval's smallest document keeps the
 string.
 
@@ -33,15 +33,15 @@ LAST = (1 << 63) - 1
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the GRAM bytes from each position on, by doubling the length."""
-    out, size, factor = data.astype(np.uint64) + np.uint64(1), 1, _HASH
-    while size < GRAM:
-        out = out[:-size] * factor + out[size:]
-        factor, size = np.uint64((int(factor) ** 2 + 2) % (1 << 64)), 2 * size
+def _gram_hashes(data: bytes) -> np.ndarray:
+    """Hash of the GRAM bytes (two words of eight) from each position on."""
+    words = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+    out = words[:-8] * _HASH
+    out += words[8:]
     out ^= out >> np.uint64(31)
     out *= _HASH
-    return out ^ (out >> np.uint64(29))
+    out ^= out >> np.uint64(29)
+    return out
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,7 +59,7 @@ def cut(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     if len(data) < LENGTH:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    least = _window_minima(_gram_hashes(np.frombuffer(data, np.uint8)), LENGTH - GRAM + 1)
+    least = _window_minima(_gram_hashes(data), LENGTH - GRAM + 1)
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     return least[first], first, np.append(first[1:], len(least)) + LENGTH - 1
 
@@ -67,9 +67,10 @@ def cut(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def merge_transforms(shards: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all suffixes of the joined shards in merged order, and the interval of ``length`` bytes of each.
 
-    Each shard is text whose parts end in a zero byte. Its transform comes from its own sorted suffixes. The merge
-    starts with one shard after the other. Each step deals the suffixes out by the character before them, which
-    puts those that agree in one more character next to each other, and splits the intervals that differ in it.
+    Each shard is text whose parts end in a zero byte. Its transform comes from its own sorted suffixes, with two
+    bytes as one character. The merge starts with one shard after the other. Each step deals the suffixes out by the
+    character before them, which puts those that agree in one more character next to each other, and splits the
+    intervals that differ in it. ``length`` is even.
     """
     orders, before, begin = [], [], 0
     for shard in shards:
@@ -78,17 +79,18 @@ def merge_transforms(shards: list[bytes], length: int = LENGTH) -> tuple[np.ndar
         windows = np.lib.stride_tricks.sliding_window_view(around, length)[: len(text)]
         order = np.argsort(np.ascontiguousarray(windows).view(f"V{length}").ravel().view(f"S{length}"), kind="stable")
         orders.append(order + begin)
-        before.append(text[order - 1])
+        before.append(text[order - 2].astype(np.uint16) << 8 | text[order - 1])
         begin += len(text)
-    owner = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(order) for order in orders])
+    owner = np.repeat(np.arange(len(shards), dtype=np.min_scalar_type(len(shards))), [len(order) for order in orders])
     transforms, interval = np.concatenate(before), np.zeros(begin, np.int32)
-    merged = np.empty(begin, np.uint8)
-    for _ in range(length):
+    merged = np.empty(begin, np.uint16)
+    for _ in range(length // 2):
         merged[np.argsort(owner, kind="stable")] = transforms
         dealt = np.argsort(merged, kind="stable")
-        owner, character, interval = owner[dealt], merged[dealt], interval[dealt]
+        owner, character, interval = owner.take(dealt), merged.take(dealt), interval.take(dealt)
         new = (character[1:] != character[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([[0], np.cumsum(new)]).astype(np.int32)
+        interval[0] = 0
+        np.cumsum(new, out=interval[1:])
     positions = np.empty(begin, np.int64)
     positions[np.argsort(owner, kind="stable")] = np.concatenate(orders)
     return positions, interval
@@ -100,41 +102,58 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _joined(ranges: pd.DataFrame) -> pd.DataFrame:
+    """Ranges (doc, start, end) of equal coverage, with those that touch joined into one."""
+    if ranges.empty:
+        return ranges
+    ranges = ranges.sort_values(["doc", "start"])
+    doc, start, end = (ranges[name].to_numpy(np.int64) for name in ("doc", "start", "end"))
+    first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])]))
+    return pd.DataFrame({"doc": doc[first], "start": start[first], "end": np.maximum.reduceat(end, first)})
+
+
 def _pack(frame: pd.DataFrame, texts: list[bytes]) -> bytes:
     """Chunks as one compressed block; sorted documents as differences take little room."""
     columns = [np.diff(frame["doc"].to_numpy(np.int64), prepend=0), frame["start"].to_numpy(np.uint32), frame["size"].to_numpy(np.uint32)]
     return zstandard.compress(b"".join([len(frame).to_bytes(8, "little"), *(c.tobytes() for c in columns), *texts]), 3)
 
 
-def _unpack(block: bytes) -> tuple[pd.DataFrame, bytes]:
-    """The chunks of a block with the hash that named their bucket, and their joined text."""
+def _unpack(block: bytes) -> tuple[pd.DataFrame, bytes, np.ndarray, np.ndarray]:
+    """The chunks of a block, their joined text, and keys with the chunk of each.
+
+    A string of LENGTH bytes holds the GRAM bytes that named its bucket, and as many more right before or after
+    them. The keys are hashes of both, so chunks that share a string share a key.
+    """
     data = zstandard.decompress(block)
     n = int.from_bytes(data[:8], "little")
     start, size = (np.frombuffer(data, np.uint32, n, 8 + at * n).astype(np.int64) for at in (8, 12))
     text, ends = data[8 + 16 * n :], np.cumsum(size)
-    grams = np.stack([ends - size, ends - GRAM + 1], axis=1).ravel()
-    least = np.minimum.reduceat(np.append(_gram_hashes(np.frombuffer(text, np.uint8)), np.uint64(0)), grams)[::2]
-    return pd.DataFrame({"least": least, "doc": np.cumsum(np.frombuffer(data, np.int64, n, 8)), "start": start, "size": size}), text
+    grams = _gram_hashes(text)
+    least = np.minimum.reduceat(np.append(grams, np.uint64(0)), np.stack([ends - size, ends - GRAM + 1], axis=1).ravel())[::2]
+    named = np.flatnonzero(grams == np.repeat(least, size)[: len(grams)])
+    chunk = np.searchsorted(ends, named, side="right")
+    before, after = named >= (ends - size)[chunk] + GRAM, named + 2 * GRAM <= ends[chunk]
+    first = np.concatenate([named[before] - GRAM, named[after]])
+    keys = grams[first] * _HASH + grams[first + GRAM]
+    return pd.DataFrame({"doc": np.cumsum(np.frombuffer(data, np.int64, n, 8)), "start": start, "size": size}), text, keys, np.concatenate([chunk[before], chunk[after]])
 
 
 def _chunks(buckets: int):
     """Task that cuts documents into chunks and yields them by bucket, and what repeats within a shard at once."""
 
     def flush(docs: list[tuple[int, bytes]]) -> Iterator[pd.DataFrame]:
-        parts = []
-        for k, (doc, data) in enumerate(docs):
-            least, start, end = cut(data)
-            if len(least):
-                same = np.fromiter((hash_of(data[s:e]) for s, e in zip(start.tolist(), end.tolist())), np.uint64, len(start))
-                parts.append(pd.DataFrame({"least": least, "same": same, "doc": doc, "start": start, "size": end - start, "at": k}))
-        if not parts:
+        parts = [cut(data) for _, data in docs]
+        least, start, end = (np.concatenate(column) for column in zip(*parts)) if parts else cut(b"")
+        if not len(least):
             return
-        table = pd.concat(parts, ignore_index=True)
+        at = np.repeat(np.arange(len(docs)), [len(part[0]) for part in parts])
+        same = np.fromiter((hash_of(docs[k][1][s:e]) for k, s, e in zip(at.tolist(), start.tolist(), end.tolist())), np.uint64, len(at))
+        table = pd.DataFrame({"least": least, "same": same, "doc": np.array([doc for doc, _ in docs])[at], "start": start, "size": end - start, "at": at})
         smallest = table.groupby(["least", "same", "size"])["doc"].transform("min")
         covered = table[table["doc"] > smallest]
         if len(covered):
-            yield pd.DataFrame({"bucket": (covered["doc"] % buckets).astype(int), "block": None, "doc": covered["doc"],
-                                "start": covered["start"], "end": covered["start"] + covered["size"]})
+            done = _joined(covered.assign(end=covered["start"] + covered["size"]))
+            yield pd.DataFrame({"bucket": (done["doc"] % buckets).astype(int), "block": None, "doc": done["doc"], "start": done["start"], "end": done["end"]})
         own = table[table["doc"] == smallest]
         own = own.assign(bucket=(own["least"] % np.uint64(buckets)).astype(int)).sort_values(["bucket", "doc", "start"])
         edges = np.flatnonzero(np.diff(own["bucket"].to_numpy(), prepend=-1, append=-1))
@@ -162,18 +181,21 @@ def _chunks(buckets: int):
 def _match(group: pd.DataFrame) -> pd.DataFrame:
     """Byte ranges of a bucket's chunks that also start in a smaller document."""
     done = group.loc[group["block"].isna(), ["doc", "start", "end"]]
-    tables, texts = [], []
+    tables, texts, keys, holders = [], [], [], []
     for shard, block in enumerate(group["block"].dropna()):
-        table, text = _unpack(block)
+        table, text, key, chunk = _unpack(block)
+        keys.append(key)
+        holders.append(chunk + len(texts))
         ends = np.cumsum(table["size"].to_numpy())
         texts += [text[e - n : e] for e, n in zip(ends.tolist(), table["size"].tolist())]
         tables.append(table.assign(shard=shard))
     if not tables:
         return done
     table = pd.concat(tables, ignore_index=True)
-    # A string whose bucket hash no other document has can't repeat.
-    spread = table.groupby("least")["doc"].agg(["min", "max"])
-    table = table[table["least"].isin(spread.index[spread["min"] < spread["max"]])]
+    # A chunk whose keys no other document has holds nothing that repeats.
+    holder = np.concatenate(holders)
+    docs_of_key = pd.Series(table["doc"].to_numpy()[holder]).groupby(np.concatenate(keys))
+    table = table.loc[np.unique(holder[(docs_of_key.transform("min") < docs_of_key.transform("max")).to_numpy()])]
     table = table.assign(text=[texts[k] for k in table.index])
     smallest = table.groupby("text")["doc"].transform("min")
     whole = table[table["doc"] > smallest]
@@ -200,7 +222,7 @@ def _match(group: pd.DataFrame) -> pd.DataFrame:
         spans = pd.DataFrame({"text": once["text"].to_numpy()[chunk[start]], "from": start - starts[chunk[start]], "to": end - starts[chunk[start]]})
         hit = table[["text", "doc", "start"]].merge(spans, on="text")
         found.append(pd.DataFrame({"doc": hit["doc"], "start": hit["start"] + hit["from"], "end": hit["start"] + hit["to"] + LENGTH - 1}))
-    return pd.concat(found, ignore_index=True).astype("int64")
+    return _joined(pd.concat(found, ignore_index=True).astype("int64"))
 
 
 def _keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -235,7 +257,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     chunks = own.select("doc", "data").mapInPandas(
         _chunks(int(size // BUCKET_BYTES) + 1), "bucket int, block binary, doc long, start long, end long")
     ranges = chunks.groupBy("bucket").applyInPandas(_match, "doc long, start long, end long")
-    changes = ranges.distinct().groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("r")).select(
+    changes = ranges.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("r")).select(
         F.col("doc").alias("changed"), F.col("r.start").alias("starts"), F.col("r.end").alias("ends"))
     return own.join(changes, F.col("doc") == F.col("changed"), "left").select("doc_id", "data", "starts", "ends").mapInPandas(
         _keep, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, kept_sha256 string")
