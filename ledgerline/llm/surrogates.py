@@ -19,12 +19,13 @@ from ledgerline.llm.staging import staged
 EMAIL, ADDRESS, CARD, PHONE, ACCESS_KEY, SECRET, WOMAN, MAN = "email", "ip", "card", "phone", "access_key", "secret", "woman", "man"
 _WOMEN = "Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа|г-жа|Κυρία"
 _MEN = "Mr|Monsieur|Herr|Señor|Sr|Господин|г-н|Κύριος"
+_SECRETS = "password|passwd|token|secret|api_key"
 _NAME = r")\.? \p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?"
 # Kind of entity -> pattern. Where two fit at one place, the earlier one counts.
 PATTERNS = {
     EMAIL: r"(?<![\w.+-])[A-Za-z0-9_](?:[\w.+-]{0,62}[\w+-])?@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
     ACCESS_KEY: r"\bAKIA[0-9A-Z]{16}\b",
-    SECRET: r"(?<=\b(?i:password|passwd|token|secret|api_key) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9+/_-]{8,128}",
+    SECRET: rf"(?<=\b(?i:{_SECRETS}) {{0,2}}[=:] {{0,2}}[\"']?)[A-Za-z0-9+/_-]{{8,128}}",
     ADDRESS: r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     PHONE: r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)",
     CARD: r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,4}(?!\d)",
@@ -32,7 +33,7 @@ PATTERNS = {
     MAN: r"(?<!\p{L})(?:" + _MEN + _NAME,
 }
 # Texts without any of these signs hold no entity; the check is much cheaper than the patterns.
-_HINT = rf"@|\d|(?:{_WOMEN}|{_MEN})[. ]"
+_HINT = rf"@|\d|AKIA|(?i:{_SECRETS})|(?:{_WOMEN}|{_MEN})[. ]"
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # After so many draws, the format has hardly a free value left, and the number of the draw is added to it.
 _DRAWS = 8
