@@ -20,12 +20,16 @@ EMAIL, ADDRESS, CARD, PHONE, ACCESS_KEY, SECRET, WOMAN, MAN = "email", "ip", "ca
 _WOMEN = "Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа|г-жа|Κυρία"
 _MEN = "Mr|Monsieur|Herr|Señor|Sr|Господин|г-н|Κύριος"
 _SECRETS = "password|passwd|token|secret|api_key"
-_NAME = r")\.? \p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?"
+# Initials with a full stop, perhaps with a name right after them; a name; or a bare initial before another name.
+_INITIALS = r"(?:\p{Lu}\.-?)++"
+_WORD = rf"(?:{_INITIALS}(?:\p{{Lu}}[\p{{L}}\p{{M}}'’-]++)?|\p{{Lu}}[\p{{L}}\p{{M}}'’-]++|\p{{Lu}}(?= \p{{Lu}}[\p{{L}}.]))"
+# Possessive, so that a long run of capitalised words takes no stack.
+_NAME = rf")\.? {_WORD}(?: {_WORD})*+"
 # Kind of entity -> pattern. Where two fit at one place, the earlier one counts.
 PATTERNS = {
     EMAIL: r"(?<![\w.+-])[A-Za-z0-9_](?:[\w.+-]{0,62}[\w+-])?@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
     ACCESS_KEY: r"\bAKIA[0-9A-Z]{16}\b",
-    SECRET: rf"(?<=\b(?i:{_SECRETS}) {{0,2}}[=:] {{0,2}}[\"']?)[A-Za-z0-9+/_-]{{8,128}}",
+    SECRET: rf"(?<=\b(?i:{_SECRETS}) {{0,2}}[=:] {{0,2}}[\"']?)[A-Za-z0-9+/_-]{{8,}}(?:\.[A-Za-z0-9+/_-]++)*+",
     ADDRESS: r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     PHONE: r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)",
     CARD: r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,4}(?!\d)",
@@ -63,14 +67,16 @@ def _pick(letters: str, number: Column) -> Column:
 def _same_format(text: Column, digest: Column, hexadecimal: Column | None = None) -> Column:
     """Each ASCII digit and letter replaced by another of its class; other characters stay."""
 
-    def other(at: Column) -> Column:
-        character, number = F.substring(text, at, F.lit(1)), _number(digest, at)
+    def other(character: Column, at: Column, given: Column) -> Column:
+        number = _number(given["digest"], at + 1)
         plain = (F.when(character.rlike("[0-9]"), _pick("0123456789", number))
                  .when(character.rlike("[a-z]"), _pick("abcdefghijklmnopqrstuvwxyz", number))
                  .when(character.rlike("[A-Z]"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", number)).otherwise(character))
-        return plain if hexadecimal is None else F.when(hexadecimal, _pick("0123456789abcdef", number)).otherwise(plain)
+        return plain if hexadecimal is None else F.when(given["hexadecimal"], _pick("0123456789abcdef", number)).otherwise(plain)
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), other), "")
+    # As an array's only element, the digest is worked out once and not for each character.
+    once = F.array(F.struct(digest.alias("digest"), (F.lit(False) if hexadecimal is None else hexadecimal).alias("hexadecimal")))
+    return F.transform(once, lambda given: F.array_join(F.transform(F.split(text, ""), lambda c, at: other(c, at, given)), ""))[0]
 
 
 def _card(entity: Column, digest: Column) -> Column:
@@ -93,21 +99,26 @@ def _digest(*parts: Column) -> Column:
 def _name(entity: Column, seed: Column, ending: str) -> Column:
     """The title, and for each name word a word of three syllables in the same script; given names show the gender.
 
-    A name word gets the same syllables with any title and next to any other name.
+    A name word gets the same syllables with any title and next to any other name. An initial becomes another initial.
     """
     latin, cyrillic, greek = ("bdfgklmnprstvz", "aeiou"), ("бвгдзклмнпрст", "аеиоу"), ("βγδζκλμνπρστ", "αειου")
     words = F.split(entity, " ")
 
-    def word(own: Column, at: Column) -> Column:
+    def part(own: Column, end: Column) -> Column:
         def of(script: tuple[str, str]) -> Column:
             digest = _digest(seed, own)
             syllables = [_pick(letters, _number(digest, k)) for k, letters in enumerate(script * 3)]
             return F.initcap(F.concat(*syllables))
 
-        end = F.when((at == 1) & (F.size(words) > 2), F.lit(ending)).otherwise("")
-        other = (F.when(own.rlike(r"\p{IsCyrillic}"), F.concat(of(cyrillic), F.translate(end, "an", "ан")))
+        whole = (F.when(own.rlike(r"\p{IsCyrillic}"), F.concat(of(cyrillic), F.translate(end, "an", "ан")))
                  .when(own.rlike(r"\p{IsGreek}"), F.concat(of(greek), F.translate(end, "an", "αν"))).otherwise(F.concat(of(latin), end)))
-        return F.when(at == 0, own).otherwise(other)
+        initial = F.concat(F.regexp_extract(own, "^-?", 0), F.left(whole, F.lit(1)), F.regexp_extract(own, r"\.?$", 0))
+        return F.when(own.rlike(r"^-?\p{Lu}\.?$"), initial).otherwise(whole)
+
+    def word(own: Column, at: Column) -> Column:
+        end = F.when((at == 1) & (F.size(words) > 2), F.lit(ending)).otherwise("")
+        parts = F.split(own, r"(?<=\.)(?=.)")
+        return F.when(at == 0, own).otherwise(F.array_join(F.transform(parts, lambda own_part: part(own_part, end)), ""))
 
     return F.array_join(F.transform(words, word), " ")
 
