@@ -74,7 +74,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of all documents packed into windows of 1,024 tokens, each document closed by id 0.
 
-    ``tokenizer_dir`` holds the vocabulary ``byte_bpe_50k.tiktoken``; by default TOKENIZER_DIR names it.
+    ``tokenizer_dir`` holds the vocabulary ``byte_bpe_50k.tiktoken`` and the tokenizer ``byte_bpe_50k.json``; by default TOKENIZER_DIR names it.
     """
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack(docs, lambda: tokens.encoder(ranks).encode)

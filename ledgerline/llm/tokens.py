@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import re
 from functools import cache
 
@@ -21,12 +22,14 @@ class Encoder(dict):
     """Ids of a text as little-endian unsigned 32-bit integers.
 
     A text may be cut before any space between two words without changing its ids, so the ids of each such
-    piece are remembered; texts repeat most of their words.
+    piece are remembered; texts repeat most of their words. An added token, such as the end-of-text marker, has one
+    id wherever a text holds it; a text with one is never cut.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         super().__init__()
-        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self.added = list(added)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _REMEMBERED:
@@ -35,10 +38,10 @@ class Encoder(dict):
         return ids
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if _WIDE_SPACE.search(text):
+        if _WIDE_SPACE.search(text) or any(token in text for token in self.added):
             return self._encode(text)
         first, *rest = text.split(" ")
         return b"".join([self[first], *[self[" " + piece] for piece in rest]]) if rest else self._encode(first)
@@ -46,7 +49,12 @@ class Encoder(dict):
 
 @cache
 def encoder(ranks_file: str) -> Encoder:
-    """Encoder for a file of ``base64(token) rank`` lines; one per process."""
+    """Encoder for a file of ``base64(token) rank`` lines; one per process.
+
+    The added tokens are those of the tokenizer's ``.json`` file of the same name beside it.
+    """
     filesystem, path = pyarrow.fs.FileSystem.from_uri(ranks_file)
     lines = filesystem.open_input_stream(path).read().splitlines()
-    return Encoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    tokenizer = json.loads(filesystem.open_input_stream(path.removesuffix(".tiktoken") + ".json").read())
+    return Encoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)},
+                   {token["content"]: token["id"] for token in tokenizer["added_tokens"]})
