@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.training import bounded_per_class
+from ledgerline.llm.training import bounded_per_class, class_sizes
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -53,27 +53,26 @@ def ngram_buckets(codes: np.ndarray) -> Iterator[np.ndarray]:
 def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``doc_id``, ``text`` and ``lang`` of ``docs``, over whole texts.
 
-    Rows with a null text or language teach nothing. With no row left, the model knows no language and
-    every prediction is undetermined.
+    Rows with a null id, text or language teach nothing. With no row left, the model knows no language and
+    every prediction is undetermined. The prior of a language is its share of all rows, not of the bounded sample.
     """
-    docs = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    docs = docs.select("doc_id", "text", "lang").where("doc_id is not null and text is not null and lang is not null")
     chosen = bounded_per_class(docs.select("doc_id", "lang"), "lang", "doc_id", docs_per_language)
     sample = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
-        texts: dict[str, int] = {}
         for frame in frames:
             for text, lang in zip(frame["text"], frame["lang"]):
                 total = totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
-                texts[lang] = texts.get(lang, 0) + 1
                 codes = _codes(text)
                 for start in range(0, len(codes), _STEP):
                     for found in ngram_buckets(codes[start : start + _STEP + LONGEST_NGRAM - 1]):
                         total += np.bincount(found[:_STEP], minlength=BUCKETS)
         for lang, total in totals.items():
             used = np.flatnonzero(total)
-            yield pd.DataFrame({"lang": lang, "bucket": np.append(used, -1), "n": np.append(total[used], texts[lang])})
+            # The row of bucket -1 names the language even where its texts are empty.
+            yield pd.DataFrame({"lang": lang, "bucket": np.append(used, -1), "n": np.append(total[used], 0)})
 
     counts = sample.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
@@ -81,7 +80,8 @@ def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Langua
     table = np.zeros((BUCKETS, len(languages)))
     seen = counts[counts["bucket"] >= 0]
     table[seen["bucket"], seen["lang"].map(column).astype(int)] = seen["n"]
-    texts = counts[counts["bucket"] < 0].set_index("lang")["n"].reindex(languages).to_numpy(float)
+    sizes = class_sizes(docs, "lang")
+    texts = np.array([sizes[lang] for lang in languages], float)
     smoothed = table + 0.5
     return LanguageModel(languages, np.log(texts / texts.sum()), np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32))
 

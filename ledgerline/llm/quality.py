@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.boosting import Forest, fit
-from ledgerline.llm.training import bounded_per_class
+from ledgerline.llm.training import bounded_per_class, class_sizes
 
 # Labelled documents of each quality class that the trees learn from at most.
 DOCS_PER_CLASS = 10_000
@@ -89,13 +90,20 @@ def statistics(text: Column) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> Forest:
-    """Fit the trees on documents labelled ``quality`` 1 (good) or 0, at most ``docs_per_class`` of each."""
+    """Fit the trees on documents labelled ``quality`` 1 (good) or 0, at most ``docs_per_class`` of each.
+
+    The shares of both classes among all labels set the level of the probability, whatever the sample's balance.
+    """
     known = labels.select("doc_id", "quality").where("doc_id is not null and quality is not null")
     chosen = bounded_per_class(known, "quality", "doc_id", docs_per_class).withColumnRenamed("doc_id", "labelled_id")
     sample = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id"))
     table = sample.select("quality", "doc_id", statistics(F.col("text")).alias("s")).select("quality", "doc_id", "s.*").toPandas()
     table = table.sort_values(["doc_id", "quality", *COUNTS])
-    return fit(features(table), table["quality"].to_numpy(float), np.array(list(FEATURES.values())))
+    forest = fit(features(table), table["quality"].to_numpy(float), np.array(list(FEATURES.values())))
+    labelled, learnt = class_sizes(known, "quality"), class_sizes(chosen, "quality")
+    if not {0, 1} <= learnt.keys():
+        return forest
+    return replace(forest, start=forest.start + float(np.log(labelled[1] / learnt[1]) - np.log(labelled[0] / learnt[0])))
 
 
 def judged(text: Column, forest: Forest) -> Column:

@@ -19,6 +19,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(fold(doc_id) == HELD_OUT_FOLD, F.lit(False))
 
 
+def class_sizes(rows: DataFrame, label: str) -> dict:
+    """Number of rows of each value of ``label``."""
+    return {row[label]: row["count"] for row in rows.groupBy(label).count().collect()}
+
+
 def bounded_per_class(rows: DataFrame, label: str, key: str, most: int) -> DataFrame:
     """About ``most`` rows of each value of ``label`` at most, chosen evenly by a hash of ``key``.
 

@@ -81,6 +81,14 @@ def test_quality_of_labelled_documents(spark, tables_dir):
     assert not (found["base_failed"] & found["kept"]).any()
 
 
+def test_bounded_samples_keep_the_balance_of_all_labels(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("same words").alias("text"), F.when(F.col("id") % 10 == 0, "de").otherwise("en").alias("lang"))
+    labels = docs.select("doc_id", (F.col("lang") == "en").cast("int").alias("quality"))
+    good = quality.train(docs, labels, docs_per_class=100).probability(np.zeros((1, len(quality.FEATURES))))
+    assert np.allclose(good, 0.9, atol=0.01)
+    assert np.allclose(np.exp(language_id.train(docs, docs_per_language=100).log_prior), [0.1, 0.9])
+
+
 def test_segments_against_brute_force():
     def maximal(weights):
         """Best run of the whole, then the same on both sides of it."""
