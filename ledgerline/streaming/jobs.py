@@ -119,13 +119,17 @@ def _written(rows: DataFrame, out: str, batch_id: int) -> DataFrame:
 
 
 def windowed_totals_log(log_stream: DataFrame, out: str, checkpoint: str, lateness: str | None = None,
-                        available_now: bool = True, customer_key: bool = False) -> StreamingQuery:
+                        available_now: bool = True, customer_key: bool = False, ordered_partitions: int | None = None) -> StreamingQuery:
     """Window total after every record, written as the rolling totals log
     (key = customer + 8-byte window start, value = 8-byte total).
 
     With ``lateness`` (e.g. "1 day"), records whose window ended that long before their
     own broker time are dropped. With ``customer_key`` the key is the customer alone, so
     compacting the log keeps only each customer's most recently updated window.
+
+    ``ordered_partitions`` is the number of partitions of a log that brings each of them in order of broker time;
+    windows that no record can reach any more then leave the state. Files may come in any order, so without it
+    every window stays.
     """
     state = f"{checkpoint}/balances"
     late_ms = None if lateness is None else stream_totals.lateness_ms(log_stream.sparkSession, lateness)
@@ -135,7 +139,8 @@ def windowed_totals_log(log_stream: DataFrame, out: str, checkpoint: str, latene
         key = F.encode(F.col("customer"), "UTF-8") if customer_key else windowed_key(F.col("customer"), F.col("window_start"))
         log = updates.select(*POSITION, "log_time", "customer", "window", "window_start", "window_end", "total", key.alias("key"),
                              long_to_be8(F.col("total")).alias("value"))
-        reached = progress.horizon(records.sparkSession, f"{checkpoint}/passed_on", batch_id) if late_ms is not None else None
+        evicts = late_ms is not None and ordered_partitions is not None
+        reached = progress.horizon(records.sparkSession, f"{checkpoint}/passed_on", batch_id, ordered_partitions) if evicts else None
         stream_totals.keep_window_totals(_written(log, out, batch_id), state, batch_id, late_ms=late_ms, reached_ms=reached)
 
     return _start_new(log_stream, write_batch, checkpoint, "windowed_totals_log", available_now)

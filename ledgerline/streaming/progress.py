@@ -67,10 +67,14 @@ def unseen(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
     return new.select(*batch.columns)
 
 
-def horizon(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """Broker time in epoch milliseconds that every partition of the log had reached before a batch."""
+def horizon(spark: SparkSession, path: str, batch_id: int, partitions: int) -> int | None:
+    """Broker time in epoch milliseconds that all ``partitions`` of the log had reached before a batch.
+
+    None while a partition has not been seen. Holds only for a log that brings each partition in order of broker time.
+    """
     last = earlier_state(spark, path, SEEN, batch_id).groupBy("partition").agg(F.max("last_log_time").alias("t"))
-    return last.agg(F.unix_millis(F.min("t"))).first()[0]
+    seen, reached = last.agg(F.count("t"), F.unix_millis(F.min("t"))).first()
+    return reached if seen >= partitions else None
 
 
 def carried(spark: SparkSession, path: str, schema: str, keys: list[str], batch_id: int) -> DataFrame:

@@ -7,7 +7,7 @@ then includes what was counted in earlier batches.
 
 With a lateness bound, a record whose window ended that long before the record's own broker time is dropped. No other
 record has a say in it, so neither batch cuts nor event times in the future change the result. Windows that no
-record can reach any more leave the state.
+record can reach any more leave the state where the log is known to come in order.
 """
 
 from __future__ import annotations

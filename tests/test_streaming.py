@@ -79,10 +79,10 @@ def _deliver(spark, folder, records):
     spark.createDataFrame(records, LOG).coalesce(1).write.parquet(f"{folder}/part-{uuid.uuid4().hex}")
 
 
-def _run_totals(spark, folder, run, windowed=False, lateness=None):
+def _run_totals(spark, folder, run, windowed=False, lateness=None, ordered_partitions=None):
     stream = file_log_stream(spark, f"{folder}/*", max_files_per_trigger=1)
     if windowed:
-        q = jobs.windowed_totals_log(stream, f"{run}/out", f"{run}/ckpt", lateness=lateness)
+        q = jobs.windowed_totals_log(stream, f"{run}/out", f"{run}/ckpt", lateness=lateness, ordered_partitions=ordered_partitions)
     else:
         q = jobs.customer_totals_log(stream, f"{run}/out", f"{run}/ckpt")
     jobs.await_all([q])
@@ -172,6 +172,34 @@ def test_state_survives_snapshots(spark, tmp_path, monkeypatch):
     assert _updates(spark, run, ("customer", "total")) == [("dean", 1), ("alice", 1), ("dean", 2), ("alice", 2), ("dean", 3)]
 
 
+def test_windows_stay_for_files_out_of_time_order(spark, tmp_path, monkeypatch):
+    """A file with earlier records, or with the first ones of another partition, adds to what its window had before."""
+    monkeypatch.setattr("ledgerline.streaming.progress.SNAPSHOT_EVERY", 2)
+    size = model.WINDOW_MS
+    start = T - T % size
+    later = start + 5 * size
+    records = [_at(0, 0, 10, start, start + 1), _at(0, 2, 1, later, later + 1), _at(0, 3, 1, later, later + 2), _at(0, 1, 5, start, start + 2),
+               _at(1, 0, 7, start, start + 3)]
+    for name, partitions, expected in (("files", None, [10, 15, 22, 1, 2]), ("two", 2, [10, 15, 22, 1, 2])):
+        src, run = str(tmp_path / f"src-{name}"), str(tmp_path / f"run-{name}")
+        for record in records:
+            _deliver(spark, src, [record])
+        _run_totals(spark, src, run, windowed=True, lateness="1 day", ordered_partitions=partitions)
+        assert _updates(spark, run) == [(total,) for total in expected]
+
+
+def test_ended_windows_leave_the_state_of_an_ordered_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerline.streaming.progress.SNAPSHOT_EVERY", 2)
+    size = model.WINDOW_MS
+    start = T - T % size
+    later = start + 5 * size
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    for k, at in enumerate([start, later, later]):
+        _deliver(spark, src, [_at(0, k, 1, at, at + k)])
+    _run_totals(spark, src, run, windowed=True, lateness="1 day", ordered_partitions=1)
+    assert [row["window"] for row in spark.read.parquet(f"{run}/ckpt/balances/batch_id=2").collect()] == [later // size]
+
+
 def test_table_of_part_files_is_read_like_one_file(spark, odd, tmp_path):
     tables = tmp_path / "tables"
     spark.read.parquet(f"{odd}/txn_log.parquet").repartition(3).write.parquet(f"{tables}/txn_log.parquet")
