@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language_id, near_duplicates, packing, quality, repeated_text, surrogates, tokens, toxicity, url_rules, warc
+from ledgerline.llm import (
+    chat, decontamination, language_id, merkle, near_duplicates, packing, periodic_runs, quality, repeated_text, surrogates, tokens, toxicity,
+    url_rules, warc,
+)
+from ledgerline.llm.staging import staged
 from ledgerline.llm.training import held_out
 from ledgerline.session import fresh_dir
 from ledgerline.sources.tables import table_path
@@ -111,3 +115,34 @@ def documents_without_repeated_text(spark: SparkSession, tables_dir: str) -> Dat
     found = repeated_text.remove_repeated_text(_table(spark, tables_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def proven_documents(docs: DataFrame) -> DataFrame:
+    """Every document with its digests in the dataset's manifest, and whether it still is what the manifest recorded.
+
+    ``docs`` has the columns of documents as recorded, and ``received_n_chars``, the length that came with the text later.
+    """
+    leaf = lambda length: merkle.digest(*(F.col(name) for name in ("doc_id", "source", "lang", length, "text")))
+    proofs = merkle.prove(docs.select("doc_id", "lang", leaf("n_chars").alias("leaf"), leaf("received_n_chars").alias("received")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("path")).alias("proof_sha256"), "folded_root", "verified")
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """How often each document (``doc_id``, ``text``) goes round in circles, its longest such run, and digests of all runs and of the rest."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("r"))
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    lines = F.array_join(F.transform("r.runs", lambda run: F.concat(line(run), F.lit("\n"))), "")
+    known = found.select("doc_id", F.size("r.runs").cast("long").alias("n_runs"), periodic_runs.longest(F.col("r.runs")).alias("top"),
+                         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("r.collapsed", 256).alias("collapsed_sha256"))
+    return known.select("doc_id", "n_runs", "top.start", "top.length", "top.period",
+                        F.expr("1000 * top.length div top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def formatted_conversations(events: DataFrame) -> DataFrame:
+    """Sizes and digests of all conversations, read back from the training text that their events were formatted to."""
+    written = staged(chat.render(chat.final_messages(events)), "conversations")
+    read = written.select("conv_id", chat.read_turns(F.col("formatted")).alias("turns"),
+                          chat.learnt_text(F.col("formatted"), F.col("loss")).alias("learnt"), F.length("formatted").cast("long").alias("formatted_chars"))
+    said = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                       F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"), "formatted_chars")
