@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.training import bounded_per_class, class_sizes
+from ledgerline.operators.joins import bounded_broadcast
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -58,7 +59,7 @@ def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Langua
     """
     docs = docs.select("doc_id", "text", "lang").where("doc_id is not null and text is not null and lang is not null")
     chosen = bounded_per_class(docs.select("doc_id", "lang"), "lang", "doc_id", docs_per_language)
-    sample = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    sample = docs.join(bounded_broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -121,7 +122,7 @@ def classify(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
     """``lang`` and ``score`` (posterior probability) of each text; undetermined with score 0 without a letter."""
     langs = np.full(len(texts), UNDETERMINED, object)
     scores = np.zeros(len(texts))
-    rows = np.flatnonzero(texts.str.contains(r"[^\W\d_]", regex=True).fillna(False).to_numpy(bool))
+    rows = np.flatnonzero([text is not None and any(map(str.isalpha, text)) for text in texts])
     if len(rows) and model.languages:
         logs = _log_likelihoods([texts.iat[k] for k in rows], model) + model.log_prior
         shares = np.exp(logs - logs.max(axis=1, keepdims=True))

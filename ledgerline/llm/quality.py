@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.boosting import Forest, fit
 from ledgerline.llm.training import bounded_per_class, class_sizes
+from ledgerline.operators.joins import bounded_broadcast
 
 # Labelled documents of each quality class that the trees learn from at most.
 DOCS_PER_CLASS = 10_000
@@ -96,7 +97,7 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLA
     """
     known = labels.select("doc_id", "quality").where("doc_id is not null and quality is not null")
     chosen = bounded_per_class(known, "quality", "doc_id", docs_per_class).withColumnRenamed("doc_id", "labelled_id")
-    sample = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id"))
+    sample = docs.select("doc_id", "text").join(bounded_broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
     table = sample.select("quality", "doc_id", statistics(F.col("text")).alias("s")).select("quality", "doc_id", "s.*").toPandas()
     table = table.sort_values(["doc_id", "quality", *COUNTS])
     forest = fit(features(table), table["quality"].to_numpy(float), np.array(list(FEATURES.values())))

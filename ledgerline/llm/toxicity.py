@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.training import bounded_per_class
+from ledgerline.operators.joins import bounded_broadcast
 
 # Hash buckets of words and of word beginnings; the model has a fixed size.
 BUCKETS = 1 << 20
@@ -126,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLA
         share = (labelled.get(1, 0) + 0.5) / (sum(labelled.values()) + 1)
         return ToxicityModel(np.zeros((2, BUCKETS), np.int32), np.ones(2), offset=float(np.log(share / (1 - share))))
     chosen = bounded_per_class(known, "toxic", "doc_id", docs_per_class).withColumnRenamed("doc_id", "labelled_id")
-    sample = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id")).select(
+    sample = docs.select("doc_id", "text").join(bounded_broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select(
         "text", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("calibrates"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
