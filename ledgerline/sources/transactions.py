@@ -83,12 +83,24 @@ def decode_transactions(log: DataFrame, keep=()) -> DataFrame:
     return first_per_key(rows).where(F.col("_ok")).select(*POSITION, *FIELDS, *keep)
 
 
+def rejected(log: DataFrame) -> DataFrame:
+    """Position, raw payload and reason of the records that do not decode, each position once.
+
+    Payloads of good records are blanked before copies are removed, so only rejected ones are shuffled.
+    """
+    rows = classify(log).select(
+        *POSITION, "_ok",
+        F.when(~F.col("_ok"), F.col("payload")).alias("payload"),
+        F.when(~F.col("_ok"), F.col("reason")).alias("reason"),
+    )
+    return first_per_key(rows).where(~F.col("_ok")).drop("_ok")
+
+
 def quarantine_malformed(log: DataFrame) -> DataFrame:
     """One row per distinct log position whose value does not decode, with the raw
     bytes and a reason. Together with :func:`decode_transactions` it partitions the
     distinct positions of the log."""
-    rows = classify(spread(log)).select(*POSITION, "_ok", "payload", "reason")
-    return first_per_key(rows).where(~F.col("_ok")).select(*POSITION, "payload", "reason")
+    return rejected(spread(log))
 
 
 def quarantine_summary(log: DataFrame) -> DataFrame:

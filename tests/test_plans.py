@@ -47,3 +47,18 @@ def test_payload_is_parsed_once(spark, sf):
 def test_running_totals_scan_the_log_once(spark, sf, name):
     plan = _final_plan(getattr(batch, name)(spark, sf))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_quarantine_shuffles_rejected_payloads_only(spark, tmp_path):
+    """Long payloads of good records stay where they were read."""
+    import datetime
+
+    from ledgerline.sources import transactions
+    note = "n" * 1000
+    good = f'{{"customer": "a", "amount": 1, "category": "", "occurred": 1, "note": "{note}"}}'.encode()
+    rows = [(0, k, b"a", good if k else b"broken", datetime.datetime(2026, 1, 1)) for k in range(50)]
+    log = spark.createDataFrame(rows, "partition int, offset long, key binary, value binary, log_time timestamp")
+    found = transactions.quarantine_malformed(log)
+    assert [(r["offset"], bytes(r["payload"])) for r in found.collect()] == [(0, b"broken")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN NOT _ok" in plan
