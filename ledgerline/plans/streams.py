@@ -44,8 +44,8 @@ def stream_windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_windowed_totals_with_lateness(spark: SparkSession, tables_dir: str, lateness: str = "1 day") -> DataFrame:
-    """Live window totals with a lateness bound: too-late records are dropped. The table's
-    files may come in any order, so ended windows stay in the state."""
+    """Live window totals with a lateness bound: too-late records are dropped, and ended
+    windows leave the active state."""
     run = fresh_dir(spark, "stream_windowed_totals_with_lateness")
     jobs.await_all([jobs.windowed_totals_log(_txn_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint",
                                              lateness=lateness)])

@@ -127,21 +127,26 @@ def windowed_totals_log(log_stream: DataFrame, out: str, checkpoint: str, latene
     own broker time are dropped. With ``customer_key`` the key is the customer alone, so
     compacting the log keeps only each customer's most recently updated window.
 
-    ``ordered_partitions`` is the number of partitions of a log that brings each of them in order of broker time;
-    windows that no record can reach any more then leave the state. Files may come in any order, so without it
-    every window stays.
+    Windows that ended longer ago then leave the active state. Files may come in any order, so their totals are put
+    away, and only batches with records of such windows read them. ``ordered_partitions`` is the number of partitions
+    of a log that brings each of them in order of broker time; there, windows that no record can reach are dropped.
     """
     state = f"{checkpoint}/balances"
     late_ms = None if lateness is None else stream_totals.lateness_ms(log_stream.sparkSession, lateness)
+    puts_away = late_ms is not None and ordered_partitions is None
 
     def write_batch(records: DataFrame, batch_id: int) -> None:
-        updates = stream_totals.batch_window_totals(_decoded(records), state, batch_id, late_ms=late_ms)
+        # The records are read twice, for their windows and for their amounts.
+        decoded = _decoded(records).persist() if puts_away else _decoded(records)
+        updates = stream_totals.batch_window_totals(decoded, state, batch_id, late_ms=late_ms, put_away=puts_away)
         key = F.encode(F.col("customer"), "UTF-8") if customer_key else windowed_key(F.col("customer"), F.col("window_start"))
         log = updates.select(*POSITION, "log_time", "customer", "window", "window_start", "window_end", "total", key.alias("key"),
                              long_to_be8(F.col("total")).alias("value"))
-        evicts = late_ms is not None and ordered_partitions is not None
-        reached = progress.horizon(records.sparkSession, f"{checkpoint}/passed_on", batch_id, ordered_partitions) if evicts else None
-        stream_totals.keep_window_totals(_written(log, out, batch_id), state, batch_id, late_ms=late_ms, reached_ms=reached)
+        written = _written(log, out, batch_id)
+        decoded.unpersist()
+        snapshot = late_ms is not None and progress.is_snapshot(batch_id)
+        reached = progress.horizon(records.sparkSession, f"{checkpoint}/passed_on", batch_id, ordered_partitions or 1) if snapshot else None
+        stream_totals.keep_window_totals(written, state, batch_id, late_ms=late_ms, reached_ms=reached, put_away=puts_away)
 
     return _start_new(log_stream, write_batch, checkpoint, "windowed_totals_log", available_now)
 
@@ -194,8 +199,7 @@ def ingest(log_stream: DataFrame, table: str, quarantine: str, checkpoints: str,
         _written(transactions.with_event_time(_decoded(records)).select(*TX_COLUMNS, "event_time", "log_time"), table, batch_id)
 
     def write_bad(records: DataFrame, batch_id: int) -> None:
-        rows = transactions.classify(records).select(*POSITION, "_ok", "payload", "reason")
-        _written(transactions.first_per_key(rows).where(~F.col("_ok")).drop("_ok"), quarantine, batch_id)
+        _written(transactions.rejected(records), quarantine, batch_id)
 
     return [
         _start_new(log_stream, write_good, f"{checkpoints}/transactions", "ingest_transactions", available_now),

@@ -4,17 +4,20 @@ Every micro-batch writes a folder of its own, named by its batch id. A batch tha
 only the folders of earlier batches and replaces its own, so its result doesn't change. Every SNAPSHOT_EVERY batches
 the folder holds the whole state instead of the changes, and later batches read from there on only.
 
+Totals of windows that have ended are put away at a snapshot, in a folder of their own. Later batches read from there
+only the buckets of windows that their records fall into, so a late record still finds its total.
+
 Log positions already passed on are bitmaps: one bit per offset, 4 KB for 32,768 offsets of a partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SNAPSHOT_EVERY = 20
+# Ended windows are spread over so many folders by their number.
+ENDED_BUCKETS = 64
 SEEN = "partition int, block long, bitmap binary, last_log_time timestamp, batch_id long"
 
 
@@ -82,9 +85,37 @@ def carried(spark: SparkSession, path: str, schema: str, keys: list[str], batch_
     return earlier_state(spark, path, schema, batch_id).groupBy(*keys).agg(F.max_by("total", "batch_id").alias("total"))
 
 
+def ended_bucket(window: Column) -> Column:
+    return F.pmod(window, F.lit(ENDED_BUCKETS)).cast("int")
+
+
+def _put_away(rows: DataFrame, path: str, batch_id: int) -> None:
+    bucketed = rows.withColumn("bucket", ended_bucket(F.col("window"))).hint("rebalance", "bucket")
+    bucketed.write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(f"{path}_ended", batch_id))
+
+
+def ended_state(rows: DataFrame, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Totals put away before a batch, from the buckets that the windows of its ``rows`` are in."""
+    spark = rows.sparkSession
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    buckets = [row[0] for row in rows.select(ended_bucket(F.col("window"))).distinct().collect()]
+    folders = [batch_folder(f"{path}_ended", k) for k in range(0, batch_id, SNAPSHOT_EVERY)]
+    table = spark.read.schema(f"{schema}, bucket int").option("basePath", f"{path}_ended").parquet(*folders)
+    return table.where(F.col("bucket").isin(buckets)).select(*spark.createDataFrame([], schema).columns)
+
+
 def write_totals(latest: DataFrame, before: DataFrame, path: str, keys: list[str], batch_id: int,
-                 keep: Callable[[DataFrame], DataFrame] = lambda state: state) -> None:
-    """Write the totals that a batch has changed; in a snapshot also the others, as far as ``keep`` keeps them."""
+                 ended: Column | None = None, put_away: bool = False) -> None:
+    """Write the totals that a batch has changed; in a snapshot also the others.
+
+    Totals that have ``ended`` leave the state at a snapshot, for good or, with ``put_away``, to where
+    :func:`ended_state` finds them.
+    """
     if is_snapshot(batch_id):
-        latest = keep(latest.select(*keys, "total").union(before.join(latest, keys, "left_anti").select(*keys, "total")))
+        latest = latest.select(*keys, "total").union(before.join(latest, keys, "left_anti").select(*keys, "total"))
+        if put_away:
+            _put_away(latest.where(F.lit(False) if ended is None else ended), path, batch_id)
+        if ended is not None:
+            latest = latest.where(~ended)
     latest.select(*keys, "total").write.mode("overwrite").parquet(batch_folder(path, batch_id))

@@ -6,8 +6,9 @@ position was passed on before, so partitions of the log may advance at different
 then includes what was counted in earlier batches.
 
 With a lateness bound, a record whose window ended that long before the record's own broker time is dropped. No other
-record has a say in it, so neither batch cuts nor event times in the future change the result. Windows that no
-record can reach any more leave the state where the log is known to come in order.
+record has a say in it, so neither batch cuts nor event times in the future change the result. Windows that ended
+longer ago leave the active state. Unless the log is known to come in order, they are put away and not forgotten: a
+record that comes late but was written in time still finds its total.
 """
 
 from __future__ import annotations
@@ -48,25 +49,29 @@ def keep_totals(updates: DataFrame, state: str, batch_id: int) -> None:
     progress.write_totals(_last_totals(updates, ["customer"]), before, state, ["customer"], batch_id)
 
 
-def batch_window_totals(tx: DataFrame, state: str, batch_id: int, size_ms: int = WINDOW_MS, late_ms: int | None = None) -> DataFrame:
-    """The total of each transaction's own window after it; ``window`` is the window's number."""
+def batch_window_totals(tx: DataFrame, state: str, batch_id: int, size_ms: int = WINDOW_MS, late_ms: int | None = None,
+                        put_away: bool = False) -> DataFrame:
+    """The total of each transaction's own window after it; ``window`` is the window's number.
+
+    With ``put_away``, ended windows are looked up where :func:`keep_window_totals` put them.
+    """
     rows = with_window(tx, size_ms).withColumn("window", window_index(F.col("occurred"), size_ms))
     if late_ms is not None:
         lag = epoch_ms(F.col("log_time")).cast("decimal(20,0)") - F.col("window_end")
         rows = rows.where(F.coalesce(lag < late_ms, F.col("window") > 0))
     keys = ["customer", "window"]
-    return _add_batch(rows, keys, progress.carried(tx.sparkSession, state, WINDOW_BALANCES, keys, batch_id))
+    if not put_away:
+        return _add_batch(rows, keys, progress.carried(tx.sparkSession, state, WINDOW_BALANCES, keys, batch_id))
+    known = progress.earlier_state(tx.sparkSession, state, WINDOW_BALANCES, batch_id).union(
+        progress.ended_state(rows, state, WINDOW_BALANCES, batch_id))
+    return _add_batch(rows, keys, known.groupBy(*keys).agg(F.max_by("total", "batch_id").alias("total")))
 
 
 def keep_window_totals(updates: DataFrame, state: str, batch_id: int, size_ms: int = WINDOW_MS, late_ms: int | None = None,
-                       reached_ms: int | None = None) -> None:
-    """As :func:`keep_totals`, by window. ``reached_ms`` is the broker time that all log partitions have reached."""
+                       reached_ms: int | None = None, put_away: bool = False) -> None:
+    """As :func:`keep_totals`, by window. ``reached_ms`` is the broker time that all log partitions have reached;
+    windows that ended ``late_ms`` before leave the active state, for good unless ``put_away``."""
     keys = ["customer", "window"]
     before = progress.carried(updates.sparkSession, state, WINDOW_BALANCES, keys, batch_id)
-
-    def reachable(rows: DataFrame) -> DataFrame:
-        if late_ms is None or reached_ms is None:
-            return rows
-        return rows.where(F.col("window") >= (reached_ms - late_ms) // size_ms)
-
-    progress.write_totals(_last_totals(updates, keys), before, state, keys, batch_id, reachable)
+    ended = None if late_ms is None or reached_ms is None else F.col("window") < (reached_ms - late_ms) // size_ms
+    progress.write_totals(_last_totals(updates, keys), before, state, keys, batch_id, ended, put_away)

@@ -188,6 +188,22 @@ def test_windows_stay_for_files_out_of_time_order(spark, tmp_path, monkeypatch):
         assert _updates(spark, run) == [(total,) for total in expected]
 
 
+def test_ended_windows_are_put_away_and_found_again(spark, tmp_path, monkeypatch):
+    """The active state holds live windows only; a record of an ended one, written in time, adds to its old total, twice over."""
+    monkeypatch.setattr("ledgerline.streaming.progress.SNAPSHOT_EVERY", 2)
+    size = model.WINDOW_MS
+    start = T - T % size
+    later = start + 5 * size
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    for record in [_at(0, 0, 10, start, start + 1), _at(0, 3, 1, later, later), _at(0, 4, 1, later, later + 1), _at(0, 1, 5, start, start + 2),
+                   _at(0, 5, 1, later, later + 2), _at(0, 6, 1, later, later + 3), _at(0, 2, 7, start, start + 3)]:
+        _deliver(spark, src, [record])
+        _run_totals(spark, src, run, windowed=True, lateness="1 day")
+    assert _updates(spark, run) == [(total,) for total in (10, 15, 22, 1, 2, 3, 4)]
+    for batch in (2, 4):
+        assert [row["window"] for row in spark.read.parquet(f"{run}/ckpt/balances/batch_id={batch}").collect()] == [later // size]
+
+
 def test_ended_windows_leave_the_state_of_an_ordered_log(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ledgerline.streaming.progress.SNAPSHOT_EVERY", 2)
     size = model.WINDOW_MS
