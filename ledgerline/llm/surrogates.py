@@ -19,7 +19,7 @@ from ledgerline.llm.staging import staged
 EMAIL, ADDRESS, CARD, PHONE, ACCESS_KEY, SECRET, WOMAN, MAN = "email", "ip", "card", "phone", "access_key", "secret", "woman", "man"
 _WOMEN = "Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа|г-жа|Κυρία"
 _MEN = "Mr|Monsieur|Herr|Señor|Sr|Господин|г-н|Κύριος"
-_SECRETS = "password|passwd|token|secret|api_key"
+_SECRETS = "password|passwd|pwd|token|secret|api_key|apikey"
 # Initials with a full stop, perhaps with a name right after them; a name; or a bare initial before another name.
 _INITIALS = r"(?:\p{Lu}\.-?)++"
 _WORD = rf"(?:{_INITIALS}(?:\p{{Lu}}[\p{{L}}\p{{M}}'’-]++)?|\p{{Lu}}[\p{{L}}\p{{M}}'’-]++|\p{{Lu}}(?= \p{{Lu}}[\p{{L}}.]))"
@@ -29,7 +29,7 @@ _NAME = rf")\.? {_WORD}(?: {_WORD})*+"
 PATTERNS = {
     EMAIL: r"(?<![\w.+-])[A-Za-z0-9_](?:[\w.+-]{0,62}[\w+-])?@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
     ACCESS_KEY: r"\bAKIA[0-9A-Z]{16}\b",
-    SECRET: rf"(?<=\b(?i:{_SECRETS}) {{0,2}}[=:] {{0,2}}[\"']?)[A-Za-z0-9+/_-]{{8,}}(?:\.[A-Za-z0-9+/_-]++)*+",
+    SECRET: rf"(?<=\b(?i:{_SECRETS})[\"']? {{0,2}}[=:] {{0,2}}[\"']?)[A-Za-z0-9+/_-]{{8,}}(?:\.[A-Za-z0-9+/_-]++)*+",
     ADDRESS: r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     PHONE: r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)",
     CARD: r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,4}(?!\d)",
