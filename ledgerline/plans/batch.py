@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from ledgerline.operators import changelog, enrich, totals
 from ledgerline.schemas import ROLLING_TOTALS_TOPIC, TOTALS_TOPIC
 from ledgerline.session import ensure_checkpoint_dir, fresh_dir
-from ledgerline.sinks import documents, logs
+from ledgerline.sinks import documents, logs, versions
 from ledgerline.sources import categories, transactions
 from ledgerline.sources import logs as replays
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import drop_copies, read_table
 
 TX_COLUMNS = ["partition", "offset", "customer", "amount", "category", "occurred"]
 
@@ -340,6 +340,33 @@ def reconcile_total_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog.reconcile_totals(published, balances.union(windows))
 
 
+def rebuild_all_outputs(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Recompute both totals logs and the enriched transactions over the whole history and replace all three together.
+
+    ``base`` holds the outputs of earlier runs, which stay in place until the new ones are complete; by default it is
+    a new folder. The log is parsed once. Returns what is published for each transaction, in one row.
+    """
+    base = base or fresh_dir(spark, "outputs")
+    out = f"{base}/runs/{uuid.uuid4().hex}"
+    clean_transactions(spark, tables_dir, keep=("log_time",)).write.parquet(f"{out}/transactions")
+    tx = spark.read.parquet(f"{out}/transactions")
+    balances = totals.running_totals(tx, keep=("amount", "category", "occurred", "log_time"))
+    both = totals.running_windowed_totals(
+        balances.withColumnRenamed("total", "balance"), keep=("amount", "category", "occurred", "log_time", "balance"))
+    enriched = enrich.enrich_categories(both, categories.category_table(_log(spark, tables_dir, "category_log")))
+    enriched.select(*TX_COLUMNS, F.col("balance").alias("total"), "window_start", "window_end",
+                    F.col("total").alias("window_total"), "log_time").write.parquet(f"{out}/history")
+    history = spark.read.parquet(f"{out}/history")
+    records = {
+        "totals": logs.total_records(history),
+        "windowed_totals": logs.windowed_total_records(history.withColumn("total", F.col("window_total"))),
+        "enriched_transactions": logs.transaction_records(history),
+    }
+    parts = {name: logs.write_log(rows, f"{out}/{name}") for name, rows in records.items()}
+    versions.commit(spark, base, parts | {"history": f"{out}/history"})
+    return spark.read.parquet(versions.latest(spark, base)[1]["history"]).drop("log_time")
+
+
 # --- documents --------------------------------------------------------------
 
 def _snapshot(spark: SparkSession, collection: DataFrame, name: str) -> DataFrame:
@@ -382,6 +409,22 @@ def shape_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.shape_documents(docs, "blocklist", ["occurred"], {"category": "label"})
 
 
+def shape_nested_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change events, each once, without their time and inner ids; codes and labels get the names of the lookup."""
+    events = drop_copies(read_table(spark, tables_dir, "category_changes"))
+    return documents.shape_nested(events, "blocklist", ["cluster_time", "fullDocument._id"], {"*._id": "code", "*.label": "name"})
+
+
+def relabel_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct the category of stored documents after label edits, writing only the buckets that hold a changed one."""
+    base = fresh_dir(spark, "relabelled_documents")
+    documents.create_buckets(read_table(spark, tables_dir, "document_store"), base)
+    changed = documents.relabelled(documents.read_buckets(spark, base), enriched_transactions(spark, tables_dir))
+    changed.write.parquet(f"{base}/changes")
+    documents.upsert_buckets(spark, base, spark.read.parquet(f"{base}/changes"))
+    return documents.read_buckets(spark, base)
+
+
 def connector_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change feed -> category lookup -> enriched transactions -> new document collection."""
     lookup = categories.sync_categories(read_table(spark, tables_dir, "category_changes"))

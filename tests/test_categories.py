@@ -154,3 +154,31 @@ def test_label_edit_impact(spark, tables):
             exp[k] = (n + 1, s + a)
     got = {r.code: (r.transactions, r.total) for r in batch.label_edit_impact(spark, tables).collect()}
     assert got == exp
+
+
+def test_labels_in_force_among_many_edits_of_one_code(spark):
+    """100,000 edits, many of them at one moment, against a sorted search; few of them are tried per transaction."""
+    from bisect import bisect_right
+
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators import enrich
+    # Edits made up for the test: two per millisecond, the first of which never holds, and a burst at the end.
+    times = [k // 2 for k in range(90_000)] + [60_000] * 10_000
+    edits = spark.createDataFrame([("A", f"L{k}" if k % 7 else None, t, times[k + 1] if k + 1 < len(times) else None) for k, t in enumerate(times)]
+                                  + [("B", "only", 10, None)], "code string, label string, from_ms long, to_ms long")
+    tx = spark.range(-50, 70_000, 7).selectExpr("id", "id as occurred", "case when id % 5 = 0 then 'B' when id % 11 = 0 then null else 'A' end as category")
+
+    def label(code, at):
+        if code == "A" and at >= 0:
+            k = bisect_right(times, at) - 1
+            return f"L{k}" if k % 7 else "A"
+        return "only" if code == "B" and at >= 10 else code
+
+    rows = enrich.enrich_categories_asof(tx, edits).collect()
+    given = {r.id: r.category for r in tx.collect()}
+    assert len(rows) == len(given)
+    assert all(r.category == label(given[r.id], r.id) for r in rows)
+    starts, placed = enrich._in_blocks(edits)
+    assert placed.groupBy("_key", "_block").count().agg(F.max("count")).first()[0] <= enrich.PERIODS_PER_BLOCK
+    assert starts.agg(F.max(F.size("_starts"))).first()[0] <= len(times) / enrich.PERIODS_PER_BLOCK + 1
