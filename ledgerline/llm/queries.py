@@ -25,13 +25,19 @@ PAGE_RULES = [
     ("net", "/fr/", url_rules.BLOCK),
 ]
 
-# Session setting with the secret key of the surrogates; without it, a key that is good for trials only.
+# Session setting with the secret key of the surrogates; only a local session may go without, for trials.
 SURROGATE_KEY_CONF = "ledgerline.surrogate.key"
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret key under which this session replaces personal data."""
-    return spark.conf.get(SURROGATE_KEY_CONF, "trial")
+    """The secret key under which this session replaces personal data.
+
+    Whoever knows the key can test guesses against the surrogates, so a cluster session must name its own.
+    """
+    key = spark.conf.get(SURROGATE_KEY_CONF, None)
+    if not key and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SURROGATE_KEY_CONF} to a secret key for the surrogates of personal data")
+    return key or "trial"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
