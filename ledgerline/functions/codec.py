@@ -26,6 +26,8 @@ _PAYLOAD_SCHEMA = (
     f"framed ARRAY<STRUCT<customer: VARIANT, amount: BIGINT, category: VARIANT, occurred: BIGINT, `{_MARK}`: BIGINT>>, "
     "_corrupt_record STRING"
 )
+# The same payload with numbers of any JSON type, for records whose numbers were sent as text.
+_LENIENT_SCHEMA = _PAYLOAD_SCHEMA.replace("amount: BIGINT", "amount: VARIANT").replace("occurred: BIGINT", "occurred: VARIANT")
 _PAYLOAD_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -79,11 +81,14 @@ def _framed(text: Column) -> Column:
     return F.concat(F.lit('{"framed":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
 
 
-def parse_payload(raw: Column) -> Column:
-    """Parse a JSON transaction payload (binary or string) into a struct; null when it is not framed as an object."""
+def parse_payload(raw: Column, lenient: bool = False) -> Column:
+    """Parse a JSON transaction payload (binary or string) into a struct; null when it is not framed as an object.
+
+    With ``lenient``, amount and occurred may have any JSON type; see :func:`numbers_from_text`.
+    """
     text = raw.cast("string")
     present, framed = _payload_checks(raw, text)
-    return F.when(present & framed, F.from_json(_framed(text), _PAYLOAD_SCHEMA, _PAYLOAD_OPTIONS))
+    return F.when(present & framed, F.from_json(_framed(text), _LENIENT_SCHEMA if lenient else _PAYLOAD_SCHEMA, _PAYLOAD_OPTIONS))
 
 
 def _transaction(parsed: Column) -> Column:
@@ -119,6 +124,24 @@ def payload_fields(parsed: Column) -> dict[str, Column]:
     }
 
 
+def numbers_from_text(parsed: Column) -> tuple[Column, dict[str, Column]]:
+    """Whether a leniently parsed payload decodes once texts are read as the integers they spell, and its fields.
+
+    A text spells an integer if it is an optional minus sign and digits 0 to 9, within signed 64 bits.
+    """
+    ok, fields = payload_ok(parsed), {}
+    for name, default in (("amount", DEFAULT_AMOUNT), ("occurred", DEFAULT_OCCURRED)):
+        value = _transaction(parsed)[name]
+        kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+        number = F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"\A-?[0-9]+\z")), text.try_cast("long"))
+        absent = value.isNull() | (kind == "VOID")
+        ok = ok & (absent | number.isNotNull())
+        fields[name] = F.coalesce(number, F.lit(default).cast("long"))
+    texts = {name: F.coalesce(F.try_variant_get(_transaction(parsed)[name], "$", "string"), F.lit(default))
+             for name, default in (("customer", DEFAULT_CUSTOMER), ("category", DEFAULT_CATEGORY))}
+    return F.coalesce(ok, F.lit(False)), texts | fields
+
+
 def _one_value(text: Column) -> Column:
     """Whether a text is exactly one JSON value: followed by 0 in an array, it leaves two elements."""
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))

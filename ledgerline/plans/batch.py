@@ -81,6 +81,34 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/transactions")
 
 
+def recover_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the log, then bring back the quarantined records whose numbers were sent as text; return these."""
+    base = fresh_dir(spark, "recover_quarantined")
+    decoded = _staged(transactions.decode_once(_log(spark, tables_dir)), f"{base}/staged")
+    decoded.where(F.col("_ok")).select(*TX_COLUMNS).write.parquet(f"{base}/transactions")
+    decoded.where(~F.col("_ok")).select("partition", "offset", "payload", "reason").write.parquet(f"{base}/quarantine")
+    versions.commit(spark, base, {"transactions": f"{base}/transactions", "quarantine": f"{base}/quarantine", "recovered": ""})
+    return recover(spark, base)
+
+
+def recover(spark: SparkSession, base: str) -> DataFrame:
+    """Move recoverable records of the parts ``quarantine`` to ``transactions`` under ``base``; return all recovered so far.
+
+    Recovered records are written to a folder of their own beside the earlier transactions. They enter the table and
+    leave the quarantine with one commit, so a record counts once however often this runs or fails.
+    """
+    parts, out = versions.latest(spark, base)[1], f"{base}/recovered/{uuid.uuid4().hex}"
+    quarantine = spark.read.parquet(parts["quarantine"])
+    transactions.recoverable(quarantine).write.parquet(f"{out}/new")
+    new = spark.read.parquet(f"{out}/new")
+    if not new.isEmpty():
+        quarantine.join(new, ["partition", "offset"], "left_anti").write.parquet(f"{out}/quarantine")
+        folders = {name: f"{parts[name]}\n{out}/new".strip() for name in ("transactions", "recovered")}
+        versions.commit(spark, base, folders | {"quarantine": f"{out}/quarantine"})
+    recovered = versions.latest(spark, base)[1]["recovered"]
+    return spark.read.parquet(*recovered.split("\n")) if recovered else new
+
+
 def _staged(decoded: DataFrame, path: str) -> DataFrame:
     """Decoded records written once, split by ``_ok``, so that each later read opens its own half only."""
     decoded.write.partitionBy("_ok").parquet(path)

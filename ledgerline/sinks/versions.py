@@ -2,7 +2,7 @@
 
 Parts are written to new folders first. The commit is one row in one small file, which appears as a whole or not at
 all, so a reader never sees some parts of a run without the others, and a run that fails leaves the earlier parts in
-place. Parts that a commit doesn't name stay as they were. One job at a time may commit to a folder.
+place. Parts that a commit doesn't name stay as they were. A part may also lie in several folders, one per line. One job at a time may commit to a folder.
 """
 
 from __future__ import annotations

@@ -103,6 +103,16 @@ def quarantine_malformed(log: DataFrame) -> DataFrame:
     return rejected(spread(log))
 
 
+def recoverable(quarantine: DataFrame) -> DataFrame:
+    """The quarantined records whose only fault is an integer sent as text, decoded.
+
+    ``quarantine`` has ``partition, offset, payload``; the result has the columns of :func:`decode_transactions`.
+    """
+    parsed = quarantine.select(*POSITION, codec.parse_payload(F.col("payload"), lenient=True).alias("_parsed"))
+    ok, fields = codec.numbers_from_text(F.col("_parsed"))
+    return parsed.where(ok).select(*POSITION, *(fields[f].alias(f) for f in FIELDS))
+
+
 def quarantine_summary(log: DataFrame) -> DataFrame:
     """Quarantined records per UTC day of broker time and reason, with the first and
     last broker time seen: a daily view of producer faults.

@@ -100,3 +100,53 @@ def test_quarantine_summary_counts_each_bad_position_once(spark, tables):
         got[r.day] = got.get(r.day, 0) + r.records
         assert r.reason and r.first_log_time <= r.last_log_time
     assert got == per_day
+
+
+def _number(text):
+    """The integer that a text spells, or the text itself."""
+    import re
+    return int(text) if isinstance(text, str) and re.fullmatch(r"-?[0-9]+", text) else text
+
+
+def _recovered(raw):
+    """The decoded fields of a value after its texts in amount and occurred were replaced by numbers."""
+    import json
+    if raw is None or model.decode_value(raw) is not None:
+        return None
+    try:
+        value = json.loads(bytes(raw).decode("utf-8"), parse_float=lambda text: [text])
+    except ValueError:
+        return None
+    if not isinstance(value, dict):
+        return None
+    for name in ("amount", "occurred"):
+        if name in value:
+            value[name] = _number(value[name])
+    return model.decode_value(json.dumps(value).encode())
+
+
+def test_recover_quarantined(spark, tables):
+    expected = {(r["partition"], r["offset"]): _recovered(r["value"]) for r in rows_of(tables, "txn_log")}
+    rows = batch.recover_quarantined(spark, tables).collect()
+    assert {(r[0], r[1]): tuple(r[2:]) for r in rows} == {k: v for k, v in expected.items() if v}
+    assert len(rows) == len({(r[0], r[1]) for r in rows}) > 0
+
+
+def test_recovery_counts_each_record_once(spark, tmp_path):
+    import datetime
+
+    from ledgerline.sinks import versions
+    # Payloads made up for the test: the first three are recoverable, the fourth is good, the others stay.
+    amounts = ['"5"', '"-007"', '"-9223372036854775808"', "4", '"9223372036854775808"', '" 5"', '"5\\n"', '""', '"+5"', '"5.0"', "5.5", "1e2", "true", "[5]", '"٣"']
+    rows = [(0, k, None, f'{{"customer": "c", "amount": {a}, "occurred": "1"}}'.encode() if k != 3 else b'{"amount": 4}', datetime.datetime(2026, 1, 1))
+            for k, a in enumerate(amounts)]
+    spark.createDataFrame(rows, "partition int, offset long, key binary, value binary, log_time timestamp").write.parquet(str(tmp_path / "txn_log.parquet"))
+    first = batch.recover_quarantined(spark, str(tmp_path))
+    expected = {0: 5, 1: -7, 2: -(2**63)}
+    assert {r.offset: r.amount for r in first.collect()} == expected
+    base = first.inputFiles()[0].split("/recovered/")[0]
+    parts = versions.latest(spark, base)
+    assert {r.offset: r.amount for r in batch.recover(spark, base).collect()} == expected and versions.latest(spark, base) == parts
+    table = spark.read.parquet(*parts[1]["transactions"].split("\n")).collect()
+    assert {r.offset: r.amount for r in table} == expected | {3: 4} and len(table) == 4
+    assert {r.offset for r in spark.read.parquet(parts[1]["quarantine"]).collect()} == set(range(4, len(amounts)))
