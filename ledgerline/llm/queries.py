@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +26,22 @@ PAGE_RULES = [
     ("net", "/fr/", url_rules.BLOCK),
 ]
 
-# Session setting with the secret key of the surrogates; only a local session may go without, for trials.
+# Session setting with the secret key of the surrogates.
 SURROGATE_KEY_CONF = "ledgerline.surrogate.key"
 
 
 def surrogate_key(spark: SparkSession) -> str:
     """The secret key under which this session replaces personal data.
 
-    Whoever knows the key can test guesses against the surrogates, so a cluster session must name its own.
+    Whoever knows the key can test guesses against the surrogates. Where none is set, a cluster session draws a random
+    one and keeps it, so its jobs agree with each other; surrogates that agree across sessions need a set key. A local
+    session takes a fixed one, for trials.
     """
     key = spark.conf.get(SURROGATE_KEY_CONF, None)
-    if not key and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {SURROGATE_KEY_CONF} to a secret key for the surrogates of personal data")
-    return key or "trial"
+    if not key:
+        key = "trial" if spark.sparkContext.master.startswith("local") else secrets.token_hex(32)
+        spark.conf.set(SURROGATE_KEY_CONF, key)
+    return key
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
