@@ -154,19 +154,15 @@ def resume_streaming_after_stop(spark: SparkSession, tables_dir: str, parts: int
 
 def run_streaming_application(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole application: one transaction stream fanned out to the customer
-    totals log, the rolling (windowed) totals log and the enriched transactions log,
-    each with its own checkpoint. Returns the three logs' records with a ``sink`` column."""
+    totals log, the rolling (windowed) totals log and the enriched transactions log.
+    Returns the three logs' records with a ``sink`` column."""
     run = fresh_dir(spark, "streaming_application")
 
     def lookup() -> DataFrame:
         return categories.category_table(read_table(spark, tables_dir, "category_log"))
 
-    stream = _txn_stream(spark, tables_dir)
-    jobs.await_all([
-        jobs.customer_totals_log(stream, f"{run}/customer_totals", f"{run}/checkpoints/customer_totals"),
-        jobs.windowed_totals_log(stream, f"{run}/rolling_totals", f"{run}/checkpoints/rolling_totals"),
-        jobs.enrich(stream, lookup, f"{run}/enriched", f"{run}/checkpoints/enriched"),
-    ])
+    jobs.await_all([jobs.application(_txn_stream(spark, tables_dir), lookup, f"{run}/customer_totals", f"{run}/rolling_totals",
+                                     f"{run}/enriched", f"{run}/checkpoint")])
     cols = ["partition", "offset", "key", "value"]
     return (
         spark.read.parquet(f"{run}/customer_totals").select(F.lit(TOTALS_TOPIC).alias("sink"), *cols)

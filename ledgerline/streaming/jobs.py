@@ -101,14 +101,15 @@ def _decoded(records: DataFrame) -> DataFrame:
 def customer_totals_log(log_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Balance after every record, written as the customer totals log
     (key = UTF-8 customer, value = 8-byte total) with the source position."""
-    state = f"{checkpoint}/balances"
+    return _start_new(log_stream, lambda records, batch_id: _write_totals(_decoded(records), out, checkpoint, batch_id), checkpoint,
+                      "customer_totals_log", available_now)
 
-    def write_batch(records: DataFrame, batch_id: int) -> None:
-        updates = stream_totals.batch_totals(_decoded(records), state, batch_id).select(*POSITION, "log_time", "customer", "total")
-        log = updates.withColumn("key", F.encode("customer", "UTF-8")).withColumn("value", long_to_be8(F.col("total")))
-        stream_totals.keep_totals(_written(log, out, batch_id), state, batch_id)
 
-    return _start_new(log_stream, write_batch, checkpoint, "customer_totals_log", available_now)
+def _write_totals(tx: DataFrame, out: str, checkpoint: str, batch_id: int) -> None:
+    state = f"{checkpoint}/balances"
+    updates = stream_totals.batch_totals(tx, state, batch_id).select(*POSITION, "log_time", "customer", "total")
+    log = updates.withColumn("key", F.encode("customer", "UTF-8")).withColumn("value", long_to_be8(F.col("total")))
+    stream_totals.keep_totals(_written(log, out, batch_id), state, batch_id)
 
 
 def _written(rows: DataFrame, out: str, batch_id: int) -> DataFrame:
@@ -139,10 +140,7 @@ def windowed_totals_log(log_stream: DataFrame, out: str, checkpoint: str, latene
         # The records are read twice, for their windows and for their amounts.
         decoded = _decoded(records).persist() if puts_away else _decoded(records)
         updates = stream_totals.batch_window_totals(decoded, state, batch_id, late_ms=late_ms, put_away=puts_away)
-        key = F.encode(F.col("customer"), "UTF-8") if customer_key else windowed_key(F.col("customer"), F.col("window_start"))
-        log = updates.select(*POSITION, "log_time", "customer", "window", "window_start", "window_end", "total", key.alias("key"),
-                             long_to_be8(F.col("total")).alias("value"))
-        written = _written(log, out, batch_id)
+        written = _written(_window_records(updates, customer_key), out, batch_id)
         decoded.unpersist()
         snapshot = late_ms is not None and progress.is_snapshot(batch_id)
         reached = progress.horizon(records.sparkSession, f"{checkpoint}/passed_on", batch_id, ordered_partitions or 1) if snapshot else None
@@ -151,6 +149,12 @@ def windowed_totals_log(log_stream: DataFrame, out: str, checkpoint: str, latene
     return _start_new(log_stream, write_batch, checkpoint, "windowed_totals_log", available_now)
 
 
+def _window_records(updates: DataFrame, customer_key: bool = False) -> DataFrame:
+    key = F.encode(F.col("customer"), "UTF-8") if customer_key else windowed_key(F.col("customer"), F.col("window_start"))
+    return updates.select(*POSITION, "log_time", "customer", "window", "window_start", "window_end", "total", key.alias("key"),
+                          long_to_be8(F.col("total")).alias("value"))
+
+
 def balances(log_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Each customer's balance, rebuilt batch by batch without an update per record; see :func:`read_balances`."""
 
@@ -228,15 +232,36 @@ def enrich(log_stream: DataFrame, lookup: Callable[[], DataFrame], out: str, che
     """Enriched transactions log: each micro-batch re-reads the category table
     through ``lookup()`` so label changes apply from the next batch on; one folder per
     batch id, overwritten if the batch is replayed."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        labels = bounded_broadcast(lookup())
-        rows = enrich_categories(_decoded(batch).select(*TX_COLUMNS, "log_time"), labels, checked=labels)
-        rows = rows.withColumn("key", F.encode("customer", "UTF-8")).withColumn(
-            "value", transaction_json(F.col("customer"), F.col("amount"), F.col("category"), F.col("occurred"))
-        )
-        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    return _start_new(log_stream, lambda records, batch_id: _write_enriched(_decoded(records), lookup, out, batch_id), checkpoint,
+                      "enriched_transactions_log", available_now)
+
+
+def _write_enriched(tx: DataFrame, lookup: Callable[[], DataFrame], out: str, batch_id: int) -> None:
+    labels = bounded_broadcast(lookup())
+    rows = enrich_categories(tx.select(*TX_COLUMNS, "log_time"), labels, checked=labels)
+    rows = rows.withColumn("key", F.encode("customer", "UTF-8")).withColumn(
+        "value", transaction_json(F.col("customer"), F.col("amount"), F.col("category"), F.col("occurred"))
+    )
+    rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+
+def application(log_stream: DataFrame, lookup: Callable[[], DataFrame], totals_out: str, windows_out: str, enriched_out: str,
+                checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """The customer totals log, the rolling totals log and the enriched transactions log from one stream.
+
+    Repeats are dropped and payloads parsed once per micro-batch; all three logs are written from the batch's decoded
+    transactions. A batch replayed after a failure replaces what it wrote to each of them.
+    """
+    totals_state, windows = f"{checkpoint}/customer_totals", f"{checkpoint}/rolling_totals/balances"
+
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        tx = _written(_decoded(records), f"{checkpoint}/transactions", batch_id)
+        _write_totals(tx, totals_out, totals_state, batch_id)
+        updates = _written(_window_records(stream_totals.batch_window_totals(tx, windows, batch_id)), windows_out, batch_id)
+        stream_totals.keep_window_totals(updates, windows, batch_id)
+        _write_enriched(tx, lookup, enriched_out, batch_id)
 
-    return _start_new(log_stream, write_batch, checkpoint, "enriched_transactions_log", available_now)
+    return _start_new(log_stream, write_batch, checkpoint, "streaming_application", available_now)
 
 
 def enriched_documents(log_stream: DataFrame, lookup: Callable[[], DataFrame], out: str, checkpoint: str,

@@ -350,6 +350,25 @@ def test_streaming_application_fans_out_to_three_logs(spark, data_root):
     assert enriched == exp
 
 
+def test_streaming_application_decodes_once_and_resumes(spark, tmp_path, monkeypatch):
+    """Two runs over a growing log, with a repeated record: each decodes its records once for all three logs."""
+    decoded = []
+    classify = jobs.transactions.classify
+    monkeypatch.setattr(jobs.transactions, "classify", lambda *args, **kwargs: decoded.append(1) or classify(*args, **kwargs))
+    value = lambda amount: json.dumps({"customer": "a", "amount": amount, "category": "x", "occurred": T}).encode()
+    time = datetime.datetime(2019, 8, 30, 8, tzinfo=UTC)
+    lookup = lambda: spark.createDataFrame([("x", "food")], "code string, label string")
+    outs = [f"{tmp_path}/{name}" for name in ("totals", "windows", "enriched")]
+    for offsets in ([0, 1], [1, 2]):
+        rows = [(0, k, b"a", value(10 ** k), time) for k in offsets]
+        spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        jobs.await_all([jobs.application(file_log_stream(spark, f"{tmp_path}/log"), lookup, *outs, f"{tmp_path}/checkpoint")])
+    assert len(decoded) == 2
+    for out in outs[:2]:
+        assert {r["offset"]: r["total"] for r in spark.read.parquet(out).collect()} == {0: 1, 1: 11, 2: 111}
+    assert sorted((r["offset"], r["category"]) for r in spark.read.parquet(outs[2]).collect()) == [(0, "food"), (1, "food"), (2, "food")]
+
+
 def test_stream_label_totals_equal_batch(spark, odd):
     exp = sorted(tuple(r) for r in batch.label_totals(spark, odd).collect())
     got = sorted(tuple(r) for r in streams.stream_label_totals(spark, odd).collect())
