@@ -172,6 +172,16 @@ def _recurring_names(found: DataFrame) -> DataFrame:
     return single.where(F.col("entity").rlike(r"^\p{Lu}[\p{L}\p{M}'’-]+$"))
 
 
+def found_entities(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The distinct entities of each text, as ``fingerprint, entity``.
+
+    Texts without an entity are left out last: a condition on the array would run the patterns over every text again.
+    """
+    whole = F.when(F.col(text).rlike(_HINT), F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0)))
+    found = docs.select(F.xxhash64(text).alias("fingerprint"), F.explode_outer(whole).alias("entity"))
+    return found.where("entity is not null").distinct()
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every entity in column ``text`` replaced by its surrogate; all other columns stay.
 
@@ -179,9 +189,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     gives the same surrogates for the same corpus. Null and empty texts and texts without an entity stay as they are,
     and rows that repeat are treated alike.
     """
-    whole = F.when(F.col(text).rlike(_HINT), F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0)))
-    found = docs.select(F.xxhash64(text).alias("fingerprint"), F.array_distinct(whole).alias("entities")).where(F.size("entities") > 0)
-    pairs = staged(found.select("fingerprint", F.explode("entities").alias("entity")).distinct(), "entities")
+    pairs = staged(found_entities(docs, text), "entities")
     made = distinct_surrogates(staged(pairs.select("entity").distinct(), "distinct_entities"), key)
     known = staged(pairs.join(made, "entity").select("fingerprint", "entity", "surrogate"), "known_entities")
     names = _recurring_names(known).groupBy("fingerprint", "entity").agg(F.min("surrogate").alias("surrogate"))
