@@ -6,11 +6,11 @@ customer holding a third of all rows costs one partial row per task, not a third
 of the shuffle.
 
 Running totals need an order within a customer, which a plain window function
-would satisfy by sending each customer to one task. :func:`prefix_sum` instead
-splits each key's rows into nested time buckets (hour, second), sums each bucket
-(partially aggregated), carries the earlier buckets' sums with windows over the
-small bucket tables, and sums rows only within a (key, second) group. A hot key
-is thus spread over as many tasks as it has active seconds.
+would satisfy by sending each customer to one task. :func:`prefix_sum` does so for
+customers with few rows. It splits the rows of the others into nested time buckets
+(hour, and second where an hour is crowded), sums each bucket (partially aggregated)
+and carries the earlier buckets' sums with windows over the small bucket tables. A
+hot key is thus spread over as many tasks as it has active hours or seconds.
 
 Every sum is exact: only a total outside signed 64 bits raises an error, in whatever
 order its amounts come and whatever the session's ANSI setting.
@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from ledgerline.functions.codec import LONG_MAX, checked_long
 from ledgerline.functions.timefn import DAY_MS, WINDOW_MS, epoch_ms, statement_month, utc_month, window_index, window_start
 
-# Widths of the two levels of time buckets that split a key's rows for prefix sums:
-# an hour, then a second. A key's rows in one second are summed by one task; the
-# carry windows see at most 3,600 seconds of one hour, or the hours of the span.
+# Widths of the two levels of time buckets that split a crowded key's rows for prefix
+# sums: an hour, then a second. The carry windows see at most 3,600 seconds of one
+# hour, or the hours of the span.
 BUCKET_MS = 3_600_000
 FINE_BUCKET_MS = 1_000
+# Most rows of a key, or of a key's hour, that one task sums without splitting them.
+CROWDED_ROWS = 100_000
 
 ARRIVAL = ["log_time", "partition", "offset"]
 
@@ -114,12 +116,31 @@ def category_totals(tx: DataFrame) -> DataFrame:
     return tx.groupBy("customer", "category").agg(_sum_checked("amount", "category total").alias("total"))
 
 
+def _in_buckets(df: DataFrame, keys: Sequence[str], buckets: Sequence[Column]) -> DataFrame:
+    """``df`` with the bucket of every row at each level as ``_b0, _b1, ...``, and ``_split``, whether its key has several.
+
+    A group of more than CROWDED_ROWS rows is split by the next level; in any other the bucket is 0.
+    """
+    rows, group = df, list(keys)
+    for level, bucket in enumerate(buckets):
+        inside = rows if level == 0 else rows.where("_crowded")
+        # At most one group for every CROWDED_ROWS rows, so the list is small.
+        crowded = inside.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > CROWDED_ROWS)
+        rows = rows.drop("_crowded").join(F.broadcast(crowded.select(*group, F.lit(True).alias("_found"))), group, "left")
+        rows = rows.withColumn("_crowded", F.col("_found").isNotNull()).drop("_found")
+        rows = rows.withColumn(f"_b{level}", F.when(F.col("_crowded"), F.coalesce(bucket, F.lit(0))).otherwise(0).cast("long"))
+        if level == 0:
+            rows = rows.withColumn("_split", F.col("_crowded"))
+        group.append(f"_b{level}")
+    return rows.drop("_crowded")
+
+
 def prefix_sum(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     buckets: Sequence[Column],
-    value: str,
+    value: str | None,
     out: str = "total",
     initial: str | None = None,
 ) -> DataFrame:
@@ -127,25 +148,19 @@ def prefix_sum(
 
     ``buckets`` are longs from coarse to fine (for example hour, then second of a
     time) that never decrease along ``order``; ``order`` must be unique within a key.
-    Sums per finest bucket are aggregated (partially, on the map side), each level's
-    carry (the sum of all earlier buckets) is a window over a small block table
-    partitioned by the coarser levels, and rows are summed only within their finest
-    bucket. No task sees more than one finest bucket of one key, or more than the
-    buckets of one coarser bucket, so a hot key spreads over many tasks. The result
-    has the columns of ``df`` plus ``out``. ``initial`` names a column with the key's
-    sum before the first row (null: 0).
+    Only a key with more than CROWDED_ROWS rows is split by them, and each of its
+    buckets is split further only if it is crowded too. Rows are summed within their
+    piece; what came before it is carried from a window over the sums of the pieces,
+    level by level. So a hot key spreads over many tasks, and all other keys cost
+    one window. The result has the columns of ``df`` plus ``out``. ``initial`` names
+    a column with the key's sum before the first row (null: 0). Without a ``value``,
+    rows are counted.
     """
     keys, order = list(keys), list(order)
     names = [f"_b{i}" for i in range(len(buckets))]
-    rows = df
-    for name, bucket in zip(names, buckets):
-        # A non-null bucket keeps the optimizer from adding a not-null filter to one
-        # branch only; all branches then share one plan for ``df`` and Spark computes
-        # its shuffle once and reuses it.
-        rows = rows.withColumn(name, F.coalesce(bucket, F.lit(0).cast("long")))
-    # One shuffle by finest bucket serves both the bucket sums and the row sums.
-    rows = rows.repartition(*keys, *names)
-    finest = rows.groupBy(*keys, *names).agg(F.sum(_exact(value)).cast("decimal(38,0)").alias("_s"))
+    rows = _in_buckets(df, keys, buckets)
+    # The map side adds up each bucket before the shuffle; keys in one piece have nothing to carry.
+    finest = rows.where("_split").groupBy(*keys, *names).agg((F.sum(_exact(value)) if value else F.count(F.lit(1))).cast("decimal(38,0)").alias("_s"))
     carry = None
     for level in range(len(names)):
         outer, here = names[:level], names[level]
@@ -158,16 +173,17 @@ def prefix_sum(
             step = step.join(carry, on=[*keys, *outer]).select(
                 *keys, *outer, here, (F.col("_c") + F.col("_carry")).alias("_c"))
         carry = step.withColumnRenamed("_c", "_carry")
-    upto = (
-        Window.partitionBy(*keys, *names).orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = rows.withColumn("_within", F.sum(_exact(value)).over(upto))
-    joined = within.join(carry, on=[*keys, *names], how="inner")
-    total = F.col("_carry").cast("decimal(38,0)") + F.col("_within").cast("decimal(38,0)")
+    upto = Window.partitionBy(*keys, *names).orderBy(*order)
+    here = F.sum(_exact(value)).over(upto.rowsBetween(Window.unboundedPreceding, Window.currentRow)) if value else F.row_number().over(upto)
+    within = rows.withColumn("_within", here)
+    joined = within.join(carry, on=[*keys, *names], how="left")
+    if not value and not initial:
+        number = F.coalesce(F.col("_carry").cast("long"), F.lit(0)) + F.col("_within")
+        return joined.withColumn(out, number).drop(*names, "_split", "_carry", "_within")
+    total = F.coalesce(F.col("_carry"), F.lit(0)).cast("decimal(38,0)") + F.col("_within").cast("decimal(38,0)")
     if initial:
         total = total + F.coalesce(F.col(initial), F.lit(0)).cast("decimal(38,0)")
-    return joined.withColumn(out, checked_long(total, out)).drop(*names, "_carry", "_within")
+    return joined.withColumn(out, checked_long(total, out)).drop(*names, "_split", "_carry", "_within")
 
 
 def time_buckets(ms: Column) -> list[Column]:

@@ -379,8 +379,10 @@ def rebuild_all_outputs(spark: SparkSession, tables_dir: str, base: str | None =
     clean_transactions(spark, tables_dir, keep=("log_time",)).write.parquet(f"{out}/transactions")
     tx = spark.read.parquet(f"{out}/transactions")
     balances = totals.running_totals(tx, keep=("amount", "category", "occurred", "log_time"))
+    # Window totals read their rows several times, so the balances are worked out once before.
+    balances.withColumnRenamed("total", "balance").write.parquet(f"{out}/balances")
     both = totals.running_windowed_totals(
-        balances.withColumnRenamed("total", "balance"), keep=("amount", "category", "occurred", "log_time", "balance"))
+        spark.read.parquet(f"{out}/balances"), keep=("amount", "category", "occurred", "log_time", "balance"))
     enriched = enrich.enrich_categories(both, categories.category_table(_log(spark, tables_dir, "category_log")))
     enriched.select(*TX_COLUMNS, F.col("balance").alias("total"), "window_start", "window_end",
                     F.col("total").alias("window_total"), "log_time").write.parquet(f"{out}/history")

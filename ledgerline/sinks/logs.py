@@ -56,10 +56,9 @@ def assign_positions(records: DataFrame, partitions: int = LOG_PARTITIONS) -> Da
     """Adds ``partition`` (hash of the key) and ``offset`` (0, 1, ... in arrival order
     within the partition). ``records`` has key, value, log_time, src_partition, src_offset."""
     rows = records.withColumn("partition", F.pmod(F.xxhash64(F.col("key")), F.lit(partitions)).cast("int"))
-    rows = rows.withColumn("_one", F.lit(1).cast("long"))
     numbered = prefix_sum(
         rows.withColumnRenamed("partition", "_p"),
-        ["_p"], ["log_time", "src_partition", "src_offset"], arrival_buckets(), "_one", out="_n",
+        ["_p"], ["log_time", "src_partition", "src_offset"], arrival_buckets(), None, out="_n",
     )
     return numbered.select(
         F.col("_p").alias("partition"), (F.col("_n") - 1).alias("offset"),

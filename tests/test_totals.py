@@ -1,10 +1,13 @@
 """Totals and running totals against plain-Python versions of the same rules."""
 
 import datetime
+import itertools
 
 import model
 from conftest import rows_of
+from pyspark.sql import functions as F
 
+from ledgerline.operators import totals
 from ledgerline.plans import batch
 
 
@@ -119,3 +122,21 @@ def test_daily_closing_balances(spark, tables):
         exp[(v[0], day)] = running[pos][1]
     got = {(r.customer, r.day): r.balance for r in batch.daily_closing_balances(spark, tables).collect()}
     assert got == exp
+
+
+def test_only_crowded_keys_are_split(spark, monkeypatch):
+    """Keys with few rows stay in one piece; crowded ones are split by hour, and by second where an hour is crowded."""
+    monkeypatch.setattr(totals, "CROWDED_ROWS", 5)
+    hour = totals.BUCKET_MS
+    times = {"few": [k * hour for k in range(5)], "hours": [k * hour // 2 for k in range(9)], "burst": [*range(0, 9000, 700), hour, 3 * hour]}
+    rows = [(key, t, 10**k if k % 3 else -(k + 1)) for key, at in times.items() for k, t in enumerate(at)]
+    df = spark.createDataFrame(rows[::-1], "key string, t long, amount long")
+    pieces = totals._in_buckets(df, ["key"], totals.time_buckets(F.col("t"))).groupBy("key").agg(F.countDistinct("_b0", "_b1").alias("n"))
+    assert {r.key: r.n for r in pieces.collect()} == {"few": 1, "hours": 5, "burst": 11}
+    for value, own in (("amount", lambda row: row[2]), (None, lambda row: 1)):
+        found = totals.prefix_sum(df, ["key"], ["t"], totals.time_buckets(F.col("t")), value)
+        assert sorted(found.columns) == ["amount", "key", "t", "total"]
+        for key in times:
+            mine = [row for row in rows if row[0] == key]
+            expected = dict(zip((row[1] for row in mine), itertools.accumulate(map(own, mine))))
+            assert {r.t: r.total for r in found.where(F.col("key") == key).collect()} == expected
