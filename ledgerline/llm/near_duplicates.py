@@ -106,6 +106,16 @@ def _links(pairs: DataFrame, minima: DataFrame, docs: DataFrame, percent: int) -
     return staged(sized.where(shared * 100 >= union * percent).select("u", "v"), "links")
 
 
+def _fewest_edges(pairs: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes as ``pairs`` (u, v, linked): u and its other partners with the smallest partner.
+
+    No u has more than BANDS partners. The members of a large group share theirs, so nearly one edge a member is left.
+    """
+    stars = pairs.groupBy("linked", "u").agg(F.array_sort(F.collect_set("v")).alias("partners"))
+    others = F.concat(F.array("u"), F.slice("partners", 2, BANDS))
+    return stars.select("linked", F.explode(others).alias("u"), F.col("partners")[0].alias("v")).distinct()
+
+
 def _common(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
     """Number of shingles that each set of ``first`` shares with each of ``second``."""
     sets = [*first, *second]
@@ -172,10 +182,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     buckets = members.groupBy("band").agg(F.min(turned).alias("least"), F.count("*").alias("size")).where("size > 1").select(
         F.col("band").alias("bucket"), F.col("least").bitwiseXOR(F.col("band")).alias("centre"))
     met = members.join(buckets, F.col("band") == F.col("bucket")).where("node != centre")
-    pairs = staged(met.select(F.greatest("node", "centre").alias("u"), F.least("node", "centre").alias("v")).distinct(), "met")
+    # Each pair once. The centre of one of its buckets is v, so no u has more than BANDS pairs.
+    ends = met.groupBy(F.least("node", "centre").alias("low"), F.greatest("node", "centre").alias("high")).agg(F.min("node").alias("u"))
+    pairs = staged(ends.select("u", F.when(F.col("u") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("v")), "met")
     links = _links(pairs, minima, docs, percent)
     # Documents that met, directly or through others, and those that links connect.
-    reached = connected_components(pairs.withColumn("linked", F.lit(False)).union(links.withColumn("linked", F.lit(True))), ["linked"])
+    edges = _fewest_edges(pairs.withColumn("linked", F.lit(False)).union(links.withColumn("linked", F.lit(True))))
+    reached = connected_components(edges, ["linked"])
     families, found = reached.where("not linked").drop("linked"), bounded_broadcast(reached.where("linked").drop("linked"))
     joined = bounded_broadcast(_joined_components(families, found, docs, percent))
 
