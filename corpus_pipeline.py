@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import decontamination, language_id, near_duplicates, surrogates
 from ledgerline.llm.queries import pack_documents, surrogate_key
 from ledgerline.llm.staging import staged
+from ledgerline.session import bound_batches
 from ledgerline.sources.tables import table_path
 
 
@@ -20,6 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     The model learns from the documents' own ``lang`` values. Where none is known, nothing is dropped.
     """
+    bound_batches(spark)
     model = language_id.train(docs)
     if not model.languages:
         return docs
@@ -31,6 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Repeated rows of one document count once. Documents without an id stay, once per text.
     """
+    bound_batches(spark)
     removed = near_duplicates.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("removed_id")).distinct()
     kept = docs.join(removed, docs["doc_id"] == removed["removed_id"], "left_anti")
     nameless = "_text_of_nameless"
@@ -39,6 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold at least half of the words of an item of table ``benchmark``."""
+    bound_batches(spark)
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
     # Texts are told apart by fingerprint, so documents without an id are judged as well.
     leaks = decontamination.leaks(docs.select(F.xxhash64("text").alias("doc_id"), "text"), benchmark)
@@ -53,6 +57,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' tokens into windows of 1,024; one row per piece, with its ids."""
+    bound_batches(spark)
     return pack_documents(docs)
 
 

@@ -26,10 +26,10 @@ class Encoder(dict):
     id wherever a text holds it; a text with one is never cut.
     """
 
-    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
+    def __init__(self, encoding: tiktoken.Encoding):
         super().__init__()
-        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
-        self.added = list(added)
+        self.encoding = encoding
+        self.added = list(encoding.special_tokens_set)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _REMEMBERED:
@@ -48,13 +48,19 @@ class Encoder(dict):
 
 
 @cache
-def encoder(ranks_file: str) -> Encoder:
-    """Encoder for a file of ``base64(token) rank`` lines; one per process.
+def _encoding(ranks_file: str) -> tiktoken.Encoding:
+    """Vocabulary of a file of ``base64(token) rank`` lines; one per process.
 
     The added tokens are those of the tokenizer's ``.json`` file of the same name beside it.
     """
     filesystem, path = pyarrow.fs.FileSystem.from_uri(ranks_file)
     lines = filesystem.open_input_stream(path).read().splitlines()
     tokenizer = json.loads(filesystem.open_input_stream(path.removesuffix(".tiktoken") + ".json").read())
-    return Encoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)},
-                   {token["content"]: token["id"] for token in tokenizer["added_tokens"]})
+    return tiktoken.Encoding("bytes", pat_str=PATTERN,
+                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)},
+                             special_tokens={token["content"]: token["id"] for token in tokenizer["added_tokens"]})
+
+
+def encoder(ranks_file: str) -> Encoder:
+    """A new encoder for a vocabulary file. What it remembers goes with it, so a process that is reused stays small."""
+    return Encoder(_encoding(ranks_file))

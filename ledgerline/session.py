@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 # Session setting naming the shared folder for the tables a job writes.
 OUTPUT_DIR_CONF = "ledgerline.output.dir"
+# Spark's limit on the rows that are sent to Python at a time, by default 64 MB, and the one for whole texts.
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
 
 def local_session(app: str = "ledgerline", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -64,6 +67,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python tasks take at most BATCH_BYTES of rows at a time, so that long texts don't fill an executor's memory."""
+    spark.conf.set(BATCH_BYTES_CONF, BATCH_BYTES)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, never-used folder for one run of a job (so a run never overwrites what it reads)."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
